@@ -106,6 +106,24 @@ def scan_key_counts(lines: DataFrame, key: str = "ip", count: str = "visits") ->
     )
 
 
+def traffic_reject_reason(line: Column | str = "line") -> Column:
+    """NULL for a valid traffic line, else why :func:`scan_traffic` rejects it."""
+    c = F.col(line) if isinstance(line, str) else line
+    return _reason(fields(c), TRAFFIC_MIN_FIELDS, list(TRAFFIC_MEASURES.values()))
+
+
+def pair_reject_reason(line: Column | str = "line") -> Column:
+    """NULL for a valid pair line, else why :func:`scan_pairs` rejects it."""
+    c = F.col(line) if isinstance(line, str) else line
+    return _reason(fields(c), 2, [0, 1])
+
+
+def key_count_reject_reason(line: Column | str = "line") -> Column:
+    """NULL for a valid saved count line, else why :func:`scan_key_counts` rejects it."""
+    c = F.col(line) if isinstance(line, str) else line
+    return _reason(fields(c), 2, [1])
+
+
 def _line_check(lines: DataFrame, min_fields: int, long_fields: Sequence[int]) -> DataFrame:
     parts = lines.select("path", "offset", fields("line").alias("_f"))
     rejected = parts.select("path", "offset", _reason(F.col("_f"), min_fields, long_fields).alias("reason"))
