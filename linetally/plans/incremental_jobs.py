@@ -51,7 +51,10 @@ def merge_batches(
     """Validate and atomically commit every batch of ``lines`` not yet in ``store``.
 
     One pass computes a verdict per pending batch (checkpointed: one row per
-    batch); a second builds the commit from the valid batches only.
+    batch); a second builds the commit from the valid batches only. Rows of
+    valid batches passed ``reject_reason`` in the first pass, so the second
+    pass parses them without raising: a raising check could otherwise be
+    evaluated below the join that removes rejected batches.
     """
     tagged = lines.withColumn("batch_id", batch_id)
     pending = store.pending(tagged)
@@ -85,7 +88,7 @@ def merge_visit_counts(store: BatchStore, lines: DataFrame) -> MergeReport:
     """Upsert each pending run folder: add visits per client and count the run."""
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
-        kc = records.scan_key_counts(good.select("path", "offset", "line"))
+        kc = records.scan_key_counts(good.select("path", "offset", "line"), validate=False)
         per_run = kc.groupBy(parent_folder("path").alias("run"), "ip").agg(checked_sum("visits"))
         return {"data": per_run.groupBy("ip").agg(checked_sum("visits"), F.count(F.lit(1)).alias("runs"))}
 
@@ -114,7 +117,7 @@ def merge_traffic_files(store: BatchStore, lines: DataFrame) -> MergeReport:
     """Add each pending traffic file's sums per subscriber."""
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
-        return {"data": traffic.traffic_totals(records.scan_traffic(good.select("path", "offset", "line")))}
+        return {"data": traffic.traffic_totals(records.scan_traffic(good.select("path", "offset", "line"), validate=False))}
 
     return merge_batches(store, lines, F.col("path"), records.traffic_reject_reason("line"), parts)
 
@@ -135,7 +138,7 @@ def merge_routed_traffic_files(store: BatchStore, lines: DataFrame) -> MergeRepo
     """Add each pending file's sums, kept in one part per route."""
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
-        routed = traffic.routed_traffic_totals(records.scan_traffic(good.select("path", "offset", "line")))
+        routed = traffic.routed_traffic_totals(records.scan_traffic(good.select("path", "offset", "line"), validate=False))
         return {f"route={r}": routed.where(F.col("route") == r).drop("route") for r in (0, 1)}
 
     return merge_batches(store, lines, F.col("path"), records.traffic_reject_reason("line"), parts)
@@ -221,7 +224,7 @@ def merge_pair_batches(store: BatchStore, lines: DataFrame) -> MergeReport:
     """Fold each pending pair folder's per-key minima into the store."""
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
-        return {"data": pairs.group_min(records.scan_pairs(good.select("line")))}
+        return {"data": pairs.group_min(records.scan_pairs(good.select("line"), validate=False))}
 
     return merge_batches(store, lines, parent_folder("path"), records.pair_reject_reason("line"), parts)
 
@@ -251,7 +254,7 @@ def append_pair_batches(store: BatchStore, lines: DataFrame) -> MergeReport:
     """
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
-        new = records.scan_pairs(good.select("line")).select("k", "v")
+        new = records.scan_pairs(good.select("line"), validate=False).select("k", "v")
         both = store.latest_part(PAIRS, "pairs").unionByName(new)
         return {"pairs": pairs.sort_distinct_pairs(both)}
 

@@ -5,7 +5,8 @@ them. The check sits in a filter whose condition raises on a bad row, so it
 survives column pruning: even a bare ``count()`` of the typed table
 evaluates it, and a malformed line fails the job instead of being dropped.
 The companion ``*_line_check`` functions return the same verdicts as a
-report instead of failing.
+report instead of failing. ``validate=False`` is only for rows that already
+passed the same check in an earlier pass (see the incremental jobs).
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def _keep(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [c for c in names if c in df.columns]
 
 
-def scan_traffic(lines: DataFrame) -> DataFrame:
+def scan_traffic(lines: DataFrame, validate: bool = True) -> DataFrame:
     """Mobile traffic lines as typed records.
 
     ``msisdn`` is field 1 as exact text; ``up_packets``, ``down_packets``,
@@ -64,7 +65,7 @@ def scan_traffic(lines: DataFrame) -> DataFrame:
     keep = _keep(lines, ["path", "offset"])
     parts = lines.select(*keep, fields("line").alias("_f"))
     reason = _reason(F.col("_f"), TRAFFIC_MIN_FIELDS, list(TRAFFIC_MEASURES.values()))
-    checked = _fail_on(parts, reason, "malformed traffic record")
+    checked = _fail_on(parts, reason, "malformed traffic record") if validate else parts
     return checked.select(
         *keep,
         field(F.col("_f"), TRAFFIC_MSISDN).alias("msisdn"),
@@ -72,7 +73,7 @@ def scan_traffic(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_pairs(lines: DataFrame) -> DataFrame:
+def scan_pairs(lines: DataFrame, validate: bool = True) -> DataFrame:
     """Integer-pair lines as ``k`` and ``v``, two signed 64-bit integers.
 
     Fields 0 and 1 must each match ``[+-]?[0-9]+`` in full and fit a long;
@@ -81,7 +82,7 @@ def scan_pairs(lines: DataFrame) -> DataFrame:
     """
     keep = _keep(lines, ["path", "offset"])
     parts = lines.select(*keep, fields("line").alias("_f"))
-    checked = _fail_on(parts, _reason(F.col("_f"), 2, [0, 1]), "malformed pair line")
+    checked = _fail_on(parts, _reason(F.col("_f"), 2, [0, 1]), "malformed pair line") if validate else parts
     return checked.select(
         *keep,
         parse_long(field(F.col("_f"), 0)).alias("k"),
@@ -89,7 +90,7 @@ def scan_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_key_counts(lines: DataFrame, key: str = "ip", count: str = "visits") -> DataFrame:
+def scan_key_counts(lines: DataFrame, key: str = "ip", count: str = "visits", validate: bool = True) -> DataFrame:
     """Saved ``key<TAB>count`` lines of earlier count jobs, not merged.
 
     The key is field 0 as exact text, possibly empty; the count is field 1 as
@@ -98,7 +99,7 @@ def scan_key_counts(lines: DataFrame, key: str = "ip", count: str = "visits") ->
     """
     keep = _keep(lines, ["path", "offset"])
     parts = lines.select(*keep, fields("line").alias("_f"))
-    checked = _fail_on(parts, _reason(F.col("_f"), 2, [1]), "malformed count line")
+    checked = _fail_on(parts, _reason(F.col("_f"), 2, [1]), "malformed count line") if validate else parts
     return checked.select(
         *keep,
         field(F.col("_f"), 0).alias(key),
