@@ -28,6 +28,11 @@ def scan_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 SCAN_KEY_COUNTS_SQL = KEY_COUNTS_SQL
 
 
+def count_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved count lines that the count readers would reject, with the reason."""
+    return records.key_count_line_check(read_line_table(spark, tables_dir, VISIT_COUNTS))
+
+
 def top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The K greatest saved lines by visits (ties: greater client)."""
     return ranking.top_k(_key_counts(spark, tables_dir), k)

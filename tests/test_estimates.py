@@ -103,3 +103,19 @@ def test_sample(spark, medium, log):
     assert abs(total - 0.01 * n) <= 5 * math.sqrt(0.01 * n)
     for r in a:
         assert r["sampled"] <= exact[r["ip"]] and r["est_visits"] == 100 * r["sampled"]
+
+
+def test_traffic_clusters_cover_every_subscriber(spark, medium):
+    from linetally.plans import traffic_jobs
+
+    got = traffic_jobs.subscriber_traffic_clusters(spark, medium)
+    rows = got.collect()
+    totals = traffic.traffic_totals(records.scan_traffic(read_line_table(spark, medium, "traffic_log")))
+    assert len(rows) == totals.count() == len({r["msisdn"] for r in rows})
+    assert {r["cluster"] for r in rows} <= set(range(4))
+    # Clusters are numbered by payload: the mean bytes rise with the id.
+    means = {}
+    for r in rows:
+        means.setdefault(r["cluster"], []).append(math.log1p(r["up_bytes"]) + math.log1p(r["down_bytes"]))
+    avg = [sum(v) / len(v) for _, v in sorted(means.items())]
+    assert avg == sorted(avg)
