@@ -9,6 +9,7 @@ from linetally.functions.columns import (
     long_field_error,
     is_long_text,
     parse_long,
+    request_hour,
     request_time,
     route_of,
     server_of,
@@ -26,6 +27,7 @@ __all__ = [
     "long_field_error",
     "is_long_text",
     "parse_long",
+    "request_hour",
     "request_time",
     "route_of",
     "server_of",

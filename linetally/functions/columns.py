@@ -114,19 +114,11 @@ def strip_bom(line: Column | str = "line") -> Column:
     return F.regexp_replace(_col(line), "^\ufeff", "")
 
 
-def request_time(line: Column | str = "line") -> Column:
-    """UTC request time from the first ``[dd/Mon/yyyy:HH:MM:SS +0000]`` of a line.
+def _request_parts(c: Column) -> list[Column]:
+    return [F.regexp_extract(c, REQUEST_TIME_PATTERN, i) for i in range(1, 7)]
 
-    NULL when the line has none, the month is not an English abbreviation or
-    the date does not exist.
-    """
-    c = _col(line)
-    day = F.regexp_extract(c, REQUEST_TIME_PATTERN, 1)
-    mon = F.regexp_extract(c, REQUEST_TIME_PATTERN, 2)
-    year = F.regexp_extract(c, REQUEST_TIME_PATTERN, 3)
-    hh = F.regexp_extract(c, REQUEST_TIME_PATTERN, 4)
-    mi = F.regexp_extract(c, REQUEST_TIME_PATTERN, 5)
-    ss = F.regexp_extract(c, REQUEST_TIME_PATTERN, 6)
+
+def _utc_stamp(day, mon, year, hh, mi, ss) -> Column:
     month_number = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mon).cast("int")
     stamp = F.try_make_timestamp(
         year.try_cast("int"),
@@ -138,3 +130,19 @@ def request_time(line: Column | str = "line") -> Column:
         F.lit("UTC"),
     )
     return F.when(month_number > 0, stamp)
+
+
+def request_time(line: Column | str = "line") -> Column:
+    """UTC request time from the first ``[dd/Mon/yyyy:HH:MM:SS +0000]`` of a line.
+
+    NULL when the line has none, the month is not an English abbreviation or
+    the date does not exist.
+    """
+    return _utc_stamp(*_request_parts(_col(line)))
+
+
+def request_hour(line: Column | str = "line") -> Column:
+    """The request time truncated to its UTC hour, independent of the session time zone."""
+    day, mon, year, hh, mi, ss = _request_parts(_col(line))
+    full = _utc_stamp(day, mon, year, hh, mi, ss)
+    return F.when(full.isNotNull(), _utc_stamp(day, mon, year, hh, F.lit("0"), F.lit("0")))

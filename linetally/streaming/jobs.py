@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions.columns import client_key, contains_term, line_tokens, request_time, route_of
+from linetally.functions.columns import client_key, contains_term, line_tokens, request_hour, route_of
 from linetally.operators.aggregates import checked_sum
 from linetally.operators.ranking import top_k
 from linetally.operators.text import DEFAULT_TERM
@@ -250,8 +250,7 @@ def hourly_visits(lines: DataFrame) -> DataFrame:
     on arrival order. A watermark on the hour lets Spark drop the state of
     hours that can no longer change.
     """
-    t = request_time("line")
-    hour = F.date_trunc("hour", t)
+    hour = request_hour("line")
     counted = lines.select(hour.alias("hour"), "received").where(
         F.col("hour").isNotNull()
         & F.col("received").isNotNull()

@@ -196,3 +196,16 @@ def test_request_time(spark):
     got = [r["t"] for r in df.orderBy("offset").select(request_time("line").alias("t")).collect()]
     assert str(got[0]) == "2024-03-05 13:45:01"
     assert got[1:] == [None, None, None]
+
+
+def test_request_hour_ignores_session_zone(spark):
+    from linetally.functions.columns import request_hour
+
+    df = lines_df(spark, ['1.2.3.4 - - [05/Mar/2024:13:45:01 +0000] "GET / HTTP/1.1" 200 1'])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = df.select(F.date_format(request_hour("line"), "yyyy-MM-dd HH:mm").alias("h")).first()["h"]
+        assert got == "2024-03-05 18:30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
