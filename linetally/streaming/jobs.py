@@ -269,7 +269,7 @@ def hourly_visits_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     return latest_per_key(spark, f"{out}/changes", HOURS, ["hour"])
 
 
-# Reference SQL for the final tables (DuckDB) --------------------------------
+# Expected-result SQL for the final tables (DuckDB) -------------------------
 
 HOURLY_VISITS_STREAM_SQL = (
     "SELECT hour, count(*) AS visits FROM (SELECT date_trunc('hour', "
