@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.operators import counts, ranking
+from linetally.plans.readback import split_last_tab
+from linetally.sinks.text import write_tsv
+from linetally.sinks.workspace import new_output_dir
 from linetally.sources import records
 from linetally.sources.lines import read_line_table
 
@@ -33,9 +37,17 @@ def count_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.key_count_line_check(read_line_table(spark, tables_dir, VISIT_COUNTS))
 
 
-def top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The K greatest saved lines by visits (ties: greater client)."""
-    return ranking.top_k(_key_counts(spark, tables_dir), k)
+def top_k(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The K greatest saved lines by visits (ties: greater client).
+
+    Saves the result as ``ip<TAB>visits`` lines in result order into a new
+    folder and returns the K rows in that order.
+    """
+    out = out_dir or new_output_dir(spark, "top_k")
+    best = ranking.top_k(_key_counts(spark, tables_dir), k)
+    order = [F.desc("visits"), F.desc("ip")]
+    written = write_tsv(best, out, ["ip", "visits"], order_by=order)
+    return split_last_tab(written, "ip", "visits").orderBy(*order)
 
 
 TOP_K_SQL = "SELECT ip, visits FROM (" + KEY_COUNTS_SQL + ") ORDER BY visits DESC, ip DESC LIMIT 10"

@@ -101,3 +101,12 @@ def test_word_count_job_writes_counter(spark, small, out_dir):
     c = text_jobs.read_counters(spark, out_dir).collect()[0]
     expect = text.sensitive_line_count(read_line_table(spark, small, "text_lines")).first()["n_lines"]
     assert (c["group"], c["name"], c["value"]) == ("Sensitive Words:", "never", expect)
+
+
+def test_top_k_job_writes_result_order(spark, small, out_dir):
+    from linetally.plans import count_jobs
+
+    ret = [tuple(r) for r in count_jobs.top_k(spark, small, 10, out_dir).collect()]
+    lines = part_lines(out_dir)
+    assert [(x.rsplit("\t", 1)[0], int(x.rsplit("\t", 1)[1])) for x in lines] == ret
+    assert [v for _, v in ret] == sorted((v for _, v in ret), reverse=True)
