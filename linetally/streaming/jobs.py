@@ -240,6 +240,10 @@ def dedupe_lines_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 # Hourly visits with a lateness limit ----------------------------------------
 
+PROGRESS = "high_water timestamp"
+# An hour can still gain lines until this long after its start (1 h + lateness).
+HOUR_OPEN_FOR = "INTERVAL 3 HOURS"
+
 
 def hourly_visits(lines: DataFrame) -> DataFrame:
     """Visits per request hour, counting a line only if it arrived in time.
@@ -247,8 +251,8 @@ def hourly_visits(lines: DataFrame) -> DataFrame:
     A line counts for its hour when its ``received`` time is at most two hours
     after the hour ends; lines without a request time or a receive time are
     left out. The rule uses the row's own values, so the counts do not depend
-    on arrival order. A watermark on the hour lets Spark drop the state of
-    hours that can no longer change.
+    on arrival order. ``last_received`` feeds the closing of hours, and a
+    watermark on the hour lets Spark drop the state of long-closed hours.
     """
     hour = request_hour("line")
     counted = lines.select(hour.alias("hour"), "received").where(
@@ -256,11 +260,53 @@ def hourly_visits(lines: DataFrame) -> DataFrame:
         & F.col("received").isNotNull()
         & (F.col("received") <= F.col("hour") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATE_LIMIT}"))
     )
-    return counted.withWatermark("hour", "4 hours").groupBy("hour").agg(F.count(F.lit(1)).alias("visits"))
+    return counted.withWatermark("hour", "4 hours").groupBy("hour").agg(
+        F.count(F.lit(1)).alias("visits"), F.max("received").alias("last_received")
+    )
+
+
+def hourly_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """Changelog of hourly counts, plus each hour appended once to ``closed/`` when final.
+
+    The high-water mark is the latest receive time seen so far. Lines reach
+    the collector in receive order, so once the mark is past an hour's end
+    plus the lateness limit, no later line can count for that hour, and the
+    hour is written to ``closed/`` exactly once with its count. The changelog
+    keeps every update, so the final table is complete even for hours that
+    never close before the input ends.
+    """
+    changes, progress, closed = f"{out}/changes", f"{out}/progress", f"{out}/closed"
+
+    def write(changed: DataFrame, epoch: int) -> None:
+        spark = changed.sparkSession
+        write_epoch(changed.select("hour", "visits"), changes, epoch)
+        before = latest_epoch(spark, progress, PROGRESS, before=epoch)
+        mark = before.unionByName(changed.select(F.col("last_received").alias("high_water"))).agg(
+            F.max("high_water").alias("high_water")
+        )
+        write_epoch(mark, progress, epoch)
+        prev = before.first()
+        now = spark.read.schema(PROGRESS).parquet(f"{progress}/epoch={epoch:012d}").first()
+        if now is None or now["high_water"] is None:
+            return
+        current = latest_per_key(spark, changes, "hour timestamp, visits long", ["hour"])
+        closing = F.col("hour") + F.expr(HOUR_OPEN_FOR) < F.lit(now["high_water"])
+        if prev is not None and prev["high_water"] is not None:
+            closing = closing & (F.col("hour") + F.expr(HOUR_OPEN_FOR) >= F.lit(prev["high_water"]))
+        write_epoch(current.where(closing), closed, epoch)
+
+    return write
 
 
 def start_hourly_visits(lines: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    return _start(hourly_visits(lines), out, "update", changelog_writer(f"{out}/changes"), trigger, "hourly")
+    return _start(hourly_visits(lines), out, "update", hourly_writer(out), trigger, "hourly")
+
+
+def closed_hours(spark: SparkSession, out: str) -> DataFrame:
+    """Hours emitted once as final, with the micro-batch that closed them."""
+    from linetally.streaming.sinks import read_changelog
+
+    return read_changelog(spark, f"{out}/closed", HOURS)
 
 
 def hourly_visits_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:

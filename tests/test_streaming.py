@@ -130,3 +130,28 @@ def test_bad_traffic_line_stops_stream(spark, tmp_path):
     q = jobs.start_traffic_totals(read_line_stream(spark, str(folder), LINE_SCHEMA), str(tmp_path / "o"))
     with pytest.raises(Exception):
         jobs._finish(q)
+
+
+def test_hourly_visits_close_each_hour_once(spark, small, tmp_path):
+    import pyarrow.compute as pc
+
+    table = pq.read_table(f"{small}/access_log.parquet")
+    table = table.filter(pc.is_valid(table.column("received")))
+    order = pc.sort_indices(table, sort_keys=[("received", "ascending")])
+    table = table.take(order)
+    folder = tmp_path / "in"
+    folder.mkdir()
+    step = -(-table.num_rows // 6)
+    for i in range(6):
+        pq.write_table(table.slice(i * step, step), str(folder / f"part-{i:03d}.parquet"))
+    out = str(tmp_path / "o")
+    stream = lambda n: read_line_stream(spark, str(folder), ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
+    run_in_two_legs(jobs.start_hourly_visits, stream, out)
+    from linetally.streaming.sinks import latest_per_key
+
+    final = {r["hour"]: r["visits"] for r in latest_per_key(spark, f"{out}/changes", jobs.HOURS, ["hour"]).collect()}
+    closed = jobs.closed_hours(spark, out).collect()
+    hours = [r["hour"] for r in closed]
+    assert closed and len(hours) == len(set(hours))
+    for r in closed:
+        assert r["visits"] == final[r["hour"]]
