@@ -37,6 +37,11 @@ def count_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.key_count_line_check(read_line_table(spark, tables_dir, VISIT_COUNTS))
 
 
+COUNT_LINE_CHECK_SQL = (
+    "SELECT DISTINCT path, \"offset\", CASE WHEN len(string_split(line, chr(9))) < 2 THEN 'too_few_fields' ELSE 'bad_number' END AS reason FROM visit_counts WHERE len(string_split(line, chr(9))) < 2 OR NOT regexp_full_match(split_part(line, chr(9), 2), '[+-]?[0-9]+') OR TRY_CAST(split_part(line, chr(9), 2) AS BIGINT) IS NULL"
+)
+
+
 def top_k(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """The K greatest saved lines by visits (ties: greater client).
 

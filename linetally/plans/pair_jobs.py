@@ -36,6 +36,11 @@ def pair_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.pair_line_check(read_line_table(spark, tables_dir, INT_PAIRS))
 
 
+PAIR_LINE_CHECK_SQL = (
+    "SELECT DISTINCT path, \"offset\", CASE WHEN len(string_split(line, chr(9))) < 2 THEN 'too_few_fields' ELSE 'bad_number' END AS reason FROM int_pairs WHERE len(string_split(line, chr(9))) < 2 OR NOT regexp_full_match(split_part(line, chr(9), 1), '[+-]?[0-9]+') OR TRY_CAST(split_part(line, chr(9), 1) AS BIGINT) IS NULL OR NOT regexp_full_match(split_part(line, chr(9), 2), '[+-]?[0-9]+') OR TRY_CAST(split_part(line, chr(9), 2) AS BIGINT) IS NULL"
+)
+
+
 def sort_distinct_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct pairs in numeric order, saved as ``k<TAB>v`` lines in that order.
 
