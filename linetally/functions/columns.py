@@ -17,12 +17,10 @@ SPACE = " "
 # than ``$`` so that a trailing line terminator inside a field does not match.
 LONG_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
-# English month abbreviations as they appear in access-log timestamps.
-MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-
 # The bracketed request time of a combined-format access-log line,
-# ``[dd/Mon/yyyy:HH:MM:SS +0000]``.
-REQUEST_TIME_PATTERN = r"\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) \+0000\]"
+# ``[dd/Mon/yyyy:HH:MM:SS +0000]``, and its datetime format (English months).
+REQUEST_TIME_PATTERN = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} \+0000)\]"
+REQUEST_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def _col(c: Column | str) -> Column:
@@ -114,35 +112,18 @@ def strip_bom(line: Column | str = "line") -> Column:
     return F.regexp_replace(_col(line), "^\ufeff", "")
 
 
-def _request_parts(c: Column) -> list[Column]:
-    return [F.regexp_extract(c, REQUEST_TIME_PATTERN, i) for i in range(1, 7)]
-
-
-def _utc_stamp(day, mon, year, hh, mi, ss) -> Column:
-    month_number = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mon).cast("int")
-    stamp = F.try_make_timestamp(
-        year.try_cast("int"),
-        month_number,
-        day.try_cast("int"),
-        hh.try_cast("int"),
-        mi.try_cast("int"),
-        ss.try_cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(month_number > 0, stamp)
-
-
 def request_time(line: Column | str = "line") -> Column:
     """UTC request time from the first ``[dd/Mon/yyyy:HH:MM:SS +0000]`` of a line.
 
     NULL when the line has none, the month is not an English abbreviation or
-    the date does not exist.
+    the date does not exist. The offset is parsed with the time, so the
+    result does not depend on the session time zone.
     """
-    return _utc_stamp(*_request_parts(_col(line)))
+    text = F.regexp_extract(_col(line), REQUEST_TIME_PATTERN, 1)
+    return F.try_to_timestamp(text, F.lit(REQUEST_TIME_FORMAT))
 
 
 def request_hour(line: Column | str = "line") -> Column:
     """The request time truncated to its UTC hour, independent of the session time zone."""
-    day, mon, year, hh, mi, ss = _request_parts(_col(line))
-    full = _utc_stamp(day, mon, year, hh, mi, ss)
-    return F.when(full.isNotNull(), _utc_stamp(day, mon, year, hh, F.lit("0"), F.lit("0")))
+    secs = F.unix_seconds(request_time(line))
+    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))

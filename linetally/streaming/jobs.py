@@ -24,7 +24,7 @@ from linetally.operators.ranking import top_k
 from linetally.operators.text import DEFAULT_TERM
 from linetally.sinks.workspace import new_output_dir
 from linetally.sources import records
-from linetally.streaming.sinks import changelog_writer, latest_epoch, latest_per_key, write_epoch
+from linetally.streaming.sinks import changelog_writer, latest_epoch, latest_per_key, reused, write_epoch
 from linetally.streaming.sources import ACCESS_LOG_SCHEMA, LINE_SCHEMA, table_stream
 
 VISITS = "ip string, visits long"
@@ -101,7 +101,7 @@ def top_ten_writer(root: str, k: int = 10) -> Callable[[DataFrame, int], None]:
 
 
 def start_top_visitors(lines: DataFrame, out: str, k: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    return _start(visit_counts(lines), out, "update", top_ten_writer(f"{out}/top", k), trigger, "top")
+    return _start(visit_counts(lines), out, "update", reused(top_ten_writer(f"{out}/top", k)), trigger, "top")
 
 
 def current_top_visitors(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
@@ -183,7 +183,7 @@ def routed_writer(out: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_routed_traffic_totals(lines: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    return _start(_totals(lines), out, "update", routed_writer(out), trigger, "routed")
+    return _start(_totals(lines), out, "update", reused(routed_writer(out)), trigger, "routed")
 
 
 def current_routed_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -299,7 +299,7 @@ def hourly_writer(out: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_hourly_visits(lines: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    return _start(hourly_visits(lines), out, "update", hourly_writer(out), trigger, "hourly")
+    return _start(hourly_visits(lines), out, "update", reused(hourly_writer(out)), trigger, "hourly")
 
 
 def closed_hours(spark: SparkSession, out: str) -> DataFrame:

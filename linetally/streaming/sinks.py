@@ -37,6 +37,24 @@ def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
         fs.delete_own(spark, staging)
 
 
+def reused(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Run a multi-write ``foreachBatch`` function on a persisted micro-batch.
+
+    Without it, every action on the micro-batch DataFrame recomputes the
+    batch: the scan and the stateful aggregation. The persisted rows are
+    the keys that changed in the batch, and are released afterwards.
+    """
+
+    def run(df: DataFrame, epoch: int) -> None:
+        df.persist()
+        try:
+            fn(df, epoch)
+        finally:
+            df.unpersist()
+
+    return run
+
+
 def changelog_writer(root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch to a changelog."""
 
