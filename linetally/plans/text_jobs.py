@@ -94,8 +94,7 @@ def word_count_with_counter(spark: SparkSession, tables_dir: str, out_dir: str |
     counts, counter = text.word_count_with_counter(_lines(spark, tables_dir), TERM)
     written = write_tsv(counts, out, ["word", "n"], order_by=["word"])
     c = counter.as_dict()
-    record = spark.createDataFrame([(f"{c['group']}\t{c['name']}\t{c['value']}",)], "line string")
-    record.coalesce(1).write.mode("errorifexists").text(f"{out}/_counters")
+    fs.write_small_text(spark, f"{out}/_counters/part-00000", f"{c['group']}\t{c['name']}\t{c['value']}\n")
     return split_last_tab(written, "word", "n")
 
 

@@ -53,12 +53,17 @@ class BatchStore:
         staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
         try:
             write(staging)
-            while True:
+            fs.mkdirs(self.spark, f"{self.root}/{kind}")
+            for _ in range(100):
                 seqs = self._seqs(kind)
                 seq = (seqs[-1] + 1) if seqs else 1
-                fs.mkdirs(self.spark, f"{self.root}/{kind}")
-                if fs.rename(self.spark, staging, f"{self.root}/{kind}/{seq:08d}"):
+                target = f"{self.root}/{kind}/{seq:08d}"
+                if fs.rename(self.spark, staging, target):
                     return seq
+                if not fs.exists(self.spark, target):
+                    raise OSError(f"could not publish {staging} as {target}")
+                # Another writer took this number first; try the next one.
+            raise OSError(f"could not publish {staging}: too many concurrent commits")
         finally:
             fs.delete_own(self.spark, staging)
 

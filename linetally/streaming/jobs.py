@@ -12,6 +12,7 @@ an available-now trigger and return the final table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ LATE_LIMIT = "2 hours"
 
 def _start(df: DataFrame, out: str, mode: str, batch_fn: Callable | None, trigger: dict | None, name: str) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", f"{out}/_checkpoint").queryName(
-        f"{name}_{abs(hash(out)) % 10**8}"
+        f"{name}_{uuid.uuid4().hex[:8]}"
     )
     w = w.trigger(**(trigger or {"availableNow": True}))
     if batch_fn is not None:
