@@ -303,3 +303,31 @@ def file_inventory_refresh(spark: SparkSession, tables_dir: str, store_dir: str
     store = _store(spark, "file_inventory_refresh", store_dir)
     refresh_inventory(store, read_table(spark, tables_dir, "fs_entries"))
     return store.latest_part(INVENTORY, "files")
+
+
+# Compaction -----------------------------------------------------------------
+
+
+def compact_traffic_totals(store: BatchStore) -> int | None:
+    """Write the merged per-subscriber sums once, so later reads skip old commits."""
+    return store.compact({"data": stored_traffic_totals(store)})
+
+
+def compact_visit_totals(store: BatchStore) -> int | None:
+    return store.compact({"data": stored_visit_totals(store)})
+
+
+def compact_visits(store: BatchStore) -> int | None:
+    return store.compact({"data": stored_visits(store)})
+
+
+def compact_minima(store: BatchStore) -> int | None:
+    return store.compact({"data": stored_minima(store)})
+
+
+def compact_word_counts(store: BatchStore) -> int | None:
+    return store.compact({"words": stored_word_counts(store), "counter": stored_counter(store)})
+
+
+def compact_routed_totals(store: BatchStore) -> int | None:
+    return store.compact({f"route={r}": stored_traffic_totals(store, f"route={r}") for r in (0, 1)})

@@ -4,6 +4,7 @@ Layout under the store's root::
 
     commits/<seq>/<part>/    rows contributed by the commit, per named part (Parquet)
     commits/<seq>/batches/   ids of the input batches the commit applied
+    compactions/<seq>/       merged parts and batch ids of commits 1..seq
     snapshots/<seq>/         full rewrites, for stores that must stay sorted
 
 A commit is written into a hidden staging folder and published with one
@@ -11,6 +12,8 @@ folder rename, so a stop or a failed task leaves either the whole commit or
 nothing. Batch ids recorded with a commit make re-applying a batch a no-op.
 Readers merge the committed rows (for example, summing counts per key), so
 a commit costs work in proportion to its own batches, not to the store.
+Compaction writes the merged rows once; readers then take the newest
+compaction and only the commits after it.
 Rename is atomic on HDFS and local file systems; object stores need a
 committer that provides the same guarantee.
 """
@@ -38,11 +41,22 @@ class BatchStore:
     def _seqs(self, kind: str) -> list[int]:
         return sorted(int(n) for n in fs.list_names(self.spark, f"{self.root}/{kind}") if n.isdigit())
 
+    def _base(self) -> int:
+        """Sequence number covered by the newest compaction (0 if none)."""
+        seqs = self._seqs("compactions")
+        return seqs[-1] if seqs else 0
+
+    def _sources(self, part: str) -> list[str]:
+        base = self._base()
+        paths = [f"{self.root}/compactions/{base:08d}/{part}"] if base else []
+        return paths + [f"{self.root}/commits/{s:08d}/{part}" for s in self._seqs("commits") if s > base]
+
     def applied_batches(self) -> DataFrame:
         """One row per batch id already committed."""
-        if not self._seqs("commits"):
+        paths = self._sources("batches")
+        if not paths:
             return self.spark.createDataFrame([], BATCH_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/commits/*/batches").select("batch_id").distinct()
+        return self.spark.read.schema(BATCH_SCHEMA).parquet(*paths).distinct()
 
     def pending(self, df: DataFrame, batch_col: str = "batch_id") -> DataFrame:
         """Rows of ``df`` whose batch has not been committed yet."""
@@ -84,10 +98,37 @@ class BatchStore:
         return self._publish("commits", write)
 
     def committed_rows(self, schema: str, part: str = "data") -> DataFrame:
-        """All rows committed so far to the part ``part``."""
-        if not self._seqs("commits"):
+        """All rows committed so far to the part ``part`` (newest compaction plus later commits)."""
+        paths = [p for p in self._sources(part) if fs.exists(self.spark, p)]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/commits/*/{part}")
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(self, merged: dict[str, DataFrame]) -> int | None:
+        """Publish merged parts covering every commit so far; returns the covered sequence.
+
+        ``merged`` maps each part to its merged rows, computed by the caller
+        from :meth:`committed_rows` with the store's merge rule. Commits that
+        arrive later are read on top of the compaction. Run it from the
+        store's single writer, between commits: a commit landing while the
+        merged rows are computed would be covered without being included.
+        """
+        seqs = self._seqs("commits")
+        if not seqs or seqs[-1] == self._base():
+            return None
+        upto = seqs[-1]
+        batches = self.applied_batches()
+        staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
+        try:
+            for name, df in merged.items():
+                df.write.mode("errorifexists").parquet(f"{staging}/{name}")
+            batches.coalesce(1).write.parquet(f"{staging}/batches")
+            fs.mkdirs(self.spark, f"{self.root}/compactions")
+            if not fs.rename(self.spark, staging, f"{self.root}/compactions/{upto:08d}"):
+                return None
+        finally:
+            fs.delete_own(self.spark, staging)
+        return upto
 
     def latest_part(self, schema: str, part: str) -> DataFrame:
         """Rows of ``part`` in the newest commit only (for stores rewritten whole)."""

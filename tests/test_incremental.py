@@ -117,3 +117,38 @@ def test_inventory_refresh_actions(spark, small, tmp_path):
     assert acts[some[0]] == "update" and acts[some[1]] == "delete" and acts[some[2]] == "keep"
     stored = store.latest_part(inc.INVENTORY, "files")
     assert bag(stored) == bag(listing.data_files(changed, with_modified=True))
+
+
+def test_compaction_keeps_results_and_idempotence(spark, small, tmp_path):
+    lines = read_line_table(spark, small, "traffic_log")
+    paths = sorted(r["path"] for r in lines.select("path").distinct().collect())
+    store = BatchStore(spark, str(tmp_path / "s"))
+    third = len(paths) // 3
+    inc.merge_traffic_files(store, lines.where(F.col("path").isin(paths[:third])))
+    inc.merge_traffic_files(store, lines.where(F.col("path").isin(paths[third : 2 * third])))
+    assert inc.compact_traffic_totals(store) == 2
+    assert inc.compact_traffic_totals(store) is None
+    assert inc.merge_traffic_files(store, lines.where(F.col("path").isin(paths[:third]))).merged == 0
+    inc.merge_traffic_files(store, lines)
+    expect = traffic.traffic_totals(records.scan_traffic(lines))
+    assert bag(inc.stored_traffic_totals(store)) == bag(expect)
+    assert inc.compact_traffic_totals(store) == 3
+    assert bag(inc.stored_traffic_totals(store)) == bag(expect)
+    assert inc.merge_traffic_files(store, lines).merged == 0
+
+
+def test_compaction_of_routed_and_word_stores(spark, small, tmp_path):
+    t = read_line_table(spark, small, "traffic_log")
+    r = BatchStore(spark, str(tmp_path / "r"))
+    inc.merge_routed_traffic_files(r, t.where(F.col("path").contains("probe000")))
+    inc.compact_routed_totals(r)
+    inc.merge_routed_traffic_files(r, t)
+    expect = traffic.routed_traffic_totals(records.scan_traffic(t))
+    assert bag(inc.stored_routed_totals(r).select(*expect.columns)) == bag(expect)
+    lines = read_line_table(spark, small, "text_lines")
+    w = BatchStore(spark, str(tmp_path / "w"))
+    inc.merge_text_files(w, lines.where(F.col("path").contains("shard0000")))
+    inc.compact_word_counts(w)
+    inc.merge_text_files(w, lines)
+    assert bag(inc.stored_word_counts(w)) == bag(text.word_count(lines))
+    assert bag(inc.stored_counter(w)) == bag(text.sensitive_line_count(lines))
