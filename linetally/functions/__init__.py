@@ -6,7 +6,6 @@ from linetally.functions.columns import (
     field,
     fields,
     line_tokens,
-    long_field_error,
     is_long_text,
     parse_long,
     request_hour,
@@ -24,7 +23,6 @@ __all__ = [
     "field",
     "fields",
     "line_tokens",
-    "long_field_error",
     "is_long_text",
     "parse_long",
     "request_hour",

@@ -78,11 +78,6 @@ def parse_long(text: Column) -> Column:
     return text.try_cast("bigint")
 
 
-def long_field_error(text: Column) -> Column:
-    """NULL when ``text`` is a valid long, else a short reason string."""
-    return F.when(is_long_text(text), F.lit(None).cast("string")).otherwise(F.lit("bad_number"))
-
-
 def route_of(key: Column | str = "msisdn", length: int = 11) -> Column:
     """Route 0 for keys of exactly ``length`` code points, 1 for anything else.
 

@@ -5,7 +5,6 @@ Layout under the store's root::
     commits/<seq>/<part>/    rows contributed by the commit, per named part (Parquet)
     commits/<seq>/batches/   ids of the input batches the commit applied
     compactions/<seq>/       merged parts and batch ids of commits 1..seq
-    snapshots/<seq>/         full rewrites, for stores that must stay sorted
 
 A commit is written into a hidden staging folder and published with one
 folder rename, so a stop or a failed task leaves either the whole commit or
@@ -136,18 +135,3 @@ class BatchStore:
         if not seqs:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/commits/{seqs[-1]:08d}/{part}")
-
-    def write_snapshot(self, data: DataFrame) -> int:
-        """Atomically publish a full new version of the stored rows."""
-        return self._publish("snapshots", lambda staging: data.write.mode("errorifexists").parquet(staging))
-
-    def latest_snapshot(self, schema: str) -> DataFrame:
-        """The newest published snapshot (empty before the first one)."""
-        seqs = self._seqs("snapshots")
-        if not seqs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/snapshots/{seqs[-1]:08d}")
-
-    def latest_snapshot_path(self) -> str | None:
-        seqs = self._seqs("snapshots")
-        return f"{self.root}/snapshots/{seqs[-1]:08d}" if seqs else None

@@ -50,12 +50,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of ``path``."""
-    fs, p = _fs_path(spark, path)
-    return str(fs.makeQualified(p).toString())
-
-
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file from the driver; fails if it exists."""
     fs, p = _fs_path(spark, path)
