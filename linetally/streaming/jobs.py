@@ -25,7 +25,16 @@ from linetally.operators.ranking import top_k
 from linetally.operators.text import DEFAULT_TERM
 from linetally.sinks.workspace import new_output_dir
 from linetally.sources import records
-from linetally.streaming.sinks import changelog_writer, latest_epoch, latest_per_key, reused, write_epoch
+from linetally.streaming.sinks import (
+    changelog_writer,
+    compact_changelog,
+    latest_epoch,
+    latest_per_key,
+    reused,
+    write_epoch,
+)
+
+COMPACT_EVERY = 100
 from linetally.streaming.sources import ACCESS_LOG_SCHEMA, LINE_SCHEMA, table_stream
 
 VISITS = "ip string, visits long"
@@ -66,7 +75,7 @@ def visit_counts(lines: DataFrame) -> DataFrame:
 
 def start_visits_per_ip(lines: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Running visits per client key; changed counts go to the changelog."""
-    return _start(visit_counts(lines), out, "update", changelog_writer(f"{out}/changes"), trigger, "visits")
+    return _start(visit_counts(lines), out, "update", changelog_writer(f"{out}/changes", VISITS, ["ip"]), trigger, "visits")
 
 
 def current_visits(spark: SparkSession, out: str) -> DataFrame:
@@ -121,7 +130,7 @@ def top_visitors_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def start_word_count(lines: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     words = lines.select(F.explode(line_tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start(words, out, "update", changelog_writer(f"{out}/changes"), trigger, "words")
+    return _start(words, out, "update", changelog_writer(f"{out}/changes", WORDS, ["word"]), trigger, "words")
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -135,7 +144,7 @@ def start_sensitive_line_count(lines: DataFrame, out: str, term: str = DEFAULT_T
     counted = lines.agg(F.count_if(contains_term("line", term)).alias("n_lines")).select(
         F.lit(term).alias("term"), F.col("n_lines").cast("bigint")
     )
-    return _start(counted, out, "update", changelog_writer(f"{out}/changes"), trigger, "sensitive")
+    return _start(counted, out, "update", changelog_writer(f"{out}/changes", COUNTER, ["term"]), trigger, "sensitive")
 
 
 def current_sensitive_line_count(spark: SparkSession, out: str, term: str = DEFAULT_TERM) -> DataFrame:
@@ -163,7 +172,7 @@ def _totals(lines: DataFrame) -> DataFrame:
 
 def start_traffic_totals(lines: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Running per-subscriber sums; a malformed line fails the micro-batch and stops the query."""
-    return _start(_totals(lines), out, "update", changelog_writer(f"{out}/changes"), trigger, "traffic")
+    return _start(_totals(lines), out, "update", changelog_writer(f"{out}/changes", TOTALS, ["msisdn"]), trigger, "traffic")
 
 
 def traffic_totals_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -179,6 +188,8 @@ def routed_writer(out: str) -> Callable[[DataFrame, int], None]:
         routed = changed.withColumn("route", route_of("msisdn"))
         for r in (0, 1):
             write_epoch(routed.where(F.col("route") == r).drop("route"), f"{out}/route={r}", epoch)
+            if (epoch + 1) % COMPACT_EVERY == 0:
+                compact_changelog(changed.sparkSession, f"{out}/route={r}", TOTALS, ["msisdn"], epoch)
 
     return write
 
@@ -206,7 +217,7 @@ def routed_traffic_totals_stream(spark: SparkSession, tables_dir: str, out_dir:
 
 def start_group_min(lines: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     minima = records.scan_pairs(lines.select("line")).groupBy("k").agg(F.min("v").alias("min_v"))
-    return _start(minima, out, "update", changelog_writer(f"{out}/changes"), trigger, "minima")
+    return _start(minima, out, "update", changelog_writer(f"{out}/changes", MINIMA, ["k"]), trigger, "minima")
 
 
 def group_min_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -281,6 +292,8 @@ def hourly_writer(out: str) -> Callable[[DataFrame, int], None]:
     def write(changed: DataFrame, epoch: int) -> None:
         spark = changed.sparkSession
         write_epoch(changed.select("hour", "visits"), changes, epoch)
+        if (epoch + 1) % COMPACT_EVERY == 0:
+            compact_changelog(spark, changes, "hour timestamp, visits long", ["hour"], epoch)
         before = latest_epoch(spark, progress, PROGRESS, before=epoch)
         mark = before.unionByName(changed.select(F.col("last_received").alias("high_water"))).agg(
             F.max("high_water").alias("high_water")

@@ -155,3 +155,25 @@ def test_hourly_visits_close_each_hour_once(spark, small, tmp_path):
     assert closed and len(hours) == len(set(hours))
     for r in closed:
         assert r["visits"] == final[r["hour"]]
+
+
+def test_changelog_compaction(spark, small, access_parts, tmp_path):
+    from linetally.streaming.sinks import changelog_writer, latest_per_key
+
+    out = str(tmp_path / "o")
+    lines = read_line_stream(spark, access_parts, ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
+    q = (
+        jobs.visit_counts(lines)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .foreachBatch(changelog_writer(f"{out}/changes", jobs.VISITS, ["ip"], compact_every=2))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    import os
+
+    names = os.listdir(f"{out}/changes")
+    assert any(n.startswith("base=") for n in names)
+    expect = weblog.visits_per_ip(read_line_table(spark, small, "access_log"))
+    assert bag(latest_per_key(spark, f"{out}/changes", jobs.VISITS, ["ip"])) == bag(expect)
