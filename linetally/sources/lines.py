@@ -79,10 +79,59 @@ def glob_regex(pattern: str) -> str:
     return "^" + "".join(out) + r"\z"
 
 
+def glob_literals(pattern: str) -> tuple[str, list[str]]:
+    """The literal prefix of a glob and the literal runs that any match must contain.
+
+    Text inside ``{...}`` or ``[...]`` is not literal; a run ends at any
+    wildcard.
+    """
+    runs, cur, prefix, depth, seen_wild = [], [], None, 0, False
+    i = 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if depth == 0 and ch not in "*?[{\\":
+            cur.append(ch)
+        elif ch == "\\" and i + 1 < len(pattern) and depth == 0:
+            i += 1
+            cur.append(pattern[i])
+        else:
+            if cur:
+                runs.append("".join(cur))
+                cur = []
+            if not seen_wild:
+                prefix = runs[0] if runs else ""
+                seen_wild = True
+            if ch == "{":
+                depth += 1
+            elif ch == "}" and depth:
+                depth -= 1
+            elif ch == "[":
+                j = pattern.find("]", i + 1)
+                i = j if j >= 0 else i
+        i += 1
+    if cur:
+        runs.append("".join(cur))
+    if not seen_wild:
+        prefix = pattern
+    return prefix or "", [r for r in runs if len(r) >= 2]
+
+
 def path_matches(pattern: str, path: Column | str = "path") -> Column:
-    """True for rows whose ``path`` matches a glob over the whole URI."""
+    """True for rows whose ``path`` matches a glob over the whole URI.
+
+    Besides the anchored regex, the glob's literal prefix and literal runs are
+    added as ``startswith``/``contains`` tests. They are implied by the match,
+    so the result is the same, and Parquet filter pushdown can use them to
+    skip row groups, which it cannot do with a regex.
+    """
     c = F.col(path) if isinstance(path, str) else path
-    return c.rlike(glob_regex(pattern))
+    prefix, runs = glob_literals(pattern)
+    cond = c.rlike(glob_regex(pattern))
+    hints = [c.startswith(prefix)] if prefix else []
+    hints += [c.contains(r) for r in runs]
+    for h in hints:
+        cond = h & cond
+    return cond
 
 
 def select_paths(lines: DataFrame, pattern: str) -> DataFrame:

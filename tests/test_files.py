@@ -90,3 +90,18 @@ def test_flagged_lines_match_counter(spark):
 
     flagged = text.flag_lines(lines).where("flagged").count()
     assert flagged == text.sensitive_line_count(lines).first()["n_lines"] == 3
+
+
+def test_glob_literals_are_implied_by_the_pattern():
+    from linetally.sources.lines import glob_literals
+
+    assert glob_literals("*://*/data/weblogs/*/access.log-20240305") == ("", ["://", "/data/weblogs/", "/access.log-20240305"])
+    assert glob_literals("hdfs://nn/logs/{a,b}/x-[0-9].log") == ("hdfs://nn/logs/", ["hdfs://nn/logs/", "/x-", ".log"])
+    assert glob_literals("file:/plain/path.txt") == ("file:/plain/path.txt", ["file:/plain/path.txt"])
+
+
+def test_union_patterns_push_literal_hints(spark, small):
+    from linetally.plans import weblog_jobs
+
+    plan = weblog_jobs.scan_union(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "StringContains(path,/access.log-20240305)" in plan
