@@ -13,6 +13,7 @@ from linetally.functions.columns import (
     route_of,
     server_of,
     parent_folder,
+    receive_day,
     file_name,
     strip_bom,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "route_of",
     "server_of",
     "parent_folder",
+    "receive_day",
     "file_name",
     "strip_bom",
 ]

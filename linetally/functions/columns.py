@@ -102,6 +102,11 @@ def server_of(path: Column | str = "path", marker: str = "/data/weblogs/") -> Co
     return F.when(_col(path).contains(marker), F.substring_index(after, "/", 1))
 
 
+def receive_day(path: Column | str = "path", prefix: str = "access.log-") -> Column:
+    """The ``yyyymmdd`` receive day in a log file named ``<prefix><yyyymmdd>``, else ''."""
+    return F.regexp_extract(file_name(path), "^" + prefix.replace(".", "\\.") + r"([0-9]{8})$", 1)
+
+
 def strip_bom(line: Column | str = "line") -> Column:
     """The line with one leading byte-order mark (U+FEFF) removed."""
     return F.regexp_replace(_col(line), "^\ufeff", "")

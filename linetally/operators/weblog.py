@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.columns import client_key, server_of
+from linetally.functions.columns import client_key, receive_day, server_of
 from linetally.operators.aggregates import checked_sum
 from linetally.operators.ranking import top_k, top_k_per_group
 from linetally.sources.lines import scan_union
@@ -100,3 +100,14 @@ def lines_per_file(lines: DataFrame) -> DataFrame:
 def union_visits_per_ip(inputs: Sequence[DataFrame]) -> DataFrame:
     """Visits per client key over the bag union of several line inputs."""
     return visits_per_ip(scan_union([i.select("line") for i in inputs]))
+
+
+def visit_count_runs(lines: DataFrame, marker: str = "/data/weblogs/") -> DataFrame:
+    """Visits per client key within each count run: one run per receive day and server.
+
+    ``run`` is ``<yyyymmdd>-<server>``, from the log file's name and folder,
+    the layout in which saved count runs are kept. Returns run, ip, visits.
+    """
+    run = F.concat_ws("-", receive_day("path"), server_of("path", marker))
+    keyed = lines.select(run.alias("run"), client_key("line").alias("ip"))
+    return keyed.groupBy("run", "ip").agg(F.count(F.lit(1)).alias("visits"))

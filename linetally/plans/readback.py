@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def split_last_tab(lines: DataFrame, key: str, value: str, value_type: str = "bigint") -> DataFrame:
+def split_last_tab(
+    lines: DataFrame, key: str, value: str, value_type: str = "bigint", keep: Sequence[str] = ()
+) -> DataFrame:
     """``key<TAB>value`` lines split at the last TAB, so a key may itself hold tabs."""
     v = F.substring_index(F.col("line"), "\t", -1)
     k = F.expr("substring(line, 1, length(line) - length(substring_index(line, '\t', -1)) - 1)")
-    return lines.select(k.alias(key), v.cast(value_type).alias(value))
+    return lines.select(*keep, k.alias(key), v.cast(value_type).alias(value))
 
 
 def split_fields(lines: DataFrame, names: Sequence[str], types: Sequence[str]) -> DataFrame:

@@ -189,3 +189,23 @@ def write_tsv(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 WRITE_TSV_SQL = (
     "SELECT concat(split_part(line, ' ', 1), chr(9), CAST(count(*) AS VARCHAR)) AS line FROM access_log GROUP BY split_part(line, ' ', 1)"
 )
+
+
+def visit_count_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Saved count runs from the raw log: ``ip<TAB>visits`` lines under ``run=<day>-<server>/``.
+
+    Each run folder holds its clients in ascending byte order, as a count
+    job's reducer output does, so the saved runs can be merged later like any
+    other count runs. Returns run, ip, visits read back from the output.
+    """
+    out = out_dir or new_output_dir(spark, "visit_count_runs")
+    runs = weblog.visit_count_runs(_log(spark, tables_dir))
+    written = sink.write_routed(runs, out, ["ip", "visits"], route="run", key="ip", route_type="string")
+    return split_last_tab(written, "ip", "visits", keep=["run"])
+
+
+VISIT_COUNT_RUNS_SQL = (
+    "SELECT regexp_extract(regexp_extract(path, '[^/]*$'), '^access\\.log-([0-9]{8})$', 1) || '-' || "
+    "split_part(split_part(path, '/data/weblogs/', 2), '/', 1) AS run, split_part(line, ' ', 1) AS ip, "
+    "count(*) AS visits FROM access_log GROUP BY 1, 2"
+)

@@ -85,6 +85,7 @@ def write_routed(
     columns: Sequence[str],
     route: str = "route",
     key: str = "msisdn",
+    route_type: str = "int",
 ) -> DataFrame:
     """Write each route's rows as TSV lines under ``path/<route>=<value>/``.
 
@@ -99,4 +100,4 @@ def write_routed(
     out = checked.select(tsv_line(cols).alias("line"), F.col(route))
     _publish(lambda p: out.write.mode("errorifexists").partitionBy(route).text(p), spark, path)
     back = spark.read.text(path)
-    return back.select(F.col("value").alias("line"), F.col(route).cast("int").alias(route))
+    return back.select(F.col("value").alias("line"), F.col(route).cast(route_type).alias(route))

@@ -110,3 +110,22 @@ def test_top_k_job_writes_result_order(spark, small, out_dir):
     lines = part_lines(out_dir)
     assert [(x.rsplit("\t", 1)[0], int(x.rsplit("\t", 1)[1])) for x in lines] == ret
     assert [v for _, v in ret] == sorted((v for _, v in ret), reverse=True)
+
+
+def test_saved_count_runs_round_trip(spark, small, out_dir):
+    from linetally.operators import counts, weblog
+    from linetally.plans import weblog_jobs
+    from linetally.sources import scan_lines
+    from linetally.sources.lines import read_line_table
+
+    weblog_jobs.visit_count_runs(spark, small, out_dir)
+    runs = [n for n in os.listdir(out_dir) if n.startswith("run=")]
+    assert runs
+    for r in runs:
+        keys = [x.rsplit("\t", 1)[0] for x in part_lines(os.path.join(out_dir, r))]
+        assert keys == sorted(keys, key=lambda s: s.encode("utf-8")) and len(keys) == len(set(keys))
+    saved = records.scan_key_counts(scan_lines(spark, out_dir))
+    merged = {r["ip"]: (r["visits"], r["runs"]) for r in counts.merged_visit_counts(saved).collect()}
+    direct = {r["ip"]: r["visits"] for r in weblog.visits_per_ip(read_line_table(spark, small, "access_log")).collect()}
+    assert {k: v for k, (v, _) in merged.items()} == direct
+    assert all(1 <= n <= len(runs) for _, n in merged.values())
