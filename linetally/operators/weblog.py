@@ -63,13 +63,13 @@ def top_visitors_per_server(lines: DataFrame, k: int = 10, marker: str = "/data/
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per (path, offset): repeated deliveries of a line count once.
 
-    Copies of a position carry the same line and receive time, so a hash
-    ``distinct`` over the row gives one row per position. Unlike keeping the
-    first row per key, it needs no sort-based aggregate over string buffers,
-    and duplicates are dropped per task before the shuffle.
+    Keyed on the position only, so the law "one row per distinct (path,
+    offset)" holds whatever the copies carry. Spark keeps a partial phase
+    before the shuffle, dropping copies within each task; comparing short
+    keys is also cheaper than hashing whole lines.
     """
     cols = [c for c in ("path", "offset", "line", "received") if c in lines.columns]
-    return lines.select(*cols).distinct()
+    return lines.select(*cols).dropDuplicates(["path", "offset"])
 
 
 def visits_per_ip_deduped(lines: DataFrame) -> DataFrame:
