@@ -32,13 +32,22 @@ class BatchRejected(RuntimeError):
     """Some batches held malformed lines and were not merged."""
 
 
+# At most this many rejected batch ids are listed in a report; the count is exact.
+REPORTED_REJECTS = 1000
+
+
 @dataclass
 class MergeReport:
-    """What one run of an incremental job did."""
+    """What one run of an incremental job did.
+
+    ``rejected`` lists the first rejected batch ids in id order (at most
+    ``REPORTED_REJECTS``); ``n_rejected`` counts all of them.
+    """
 
     commit: int | None
     merged: int
     rejected: list[str]
+    n_rejected: int = 0
 
 
 def merge_batches(
@@ -61,13 +70,15 @@ def merge_batches(
     bad = F.count_if(reject_reason.isNotNull()) if reject_reason is not None else F.lit(0)
     verdict = pending.groupBy("batch_id").agg(bad.alias("bad")).checkpoint(eager=True)
     good_ids = verdict.where(F.col("bad") == 0).select("batch_id")
-    rejected = [r["batch_id"] for r in verdict.where(F.col("bad") > 0).select("batch_id").collect()]
+    bad_ids = verdict.where(F.col("bad") > 0).select("batch_id")
+    n_rejected = bad_ids.count()
+    rejected = [r["batch_id"] for r in bad_ids.orderBy("batch_id").limit(REPORTED_REJECTS).collect()]
     merged = good_ids.count()
     seq = None
     if merged:
         good = pending.join(good_ids, "batch_id", "left_semi")
         seq = store.commit(build_parts(good), good_ids)
-    return MergeReport(seq, merged, sorted(rejected))
+    return MergeReport(seq, merged, rejected, n_rejected)
 
 
 def _store(spark: SparkSession, name: str, store_dir: str | None) -> BatchStore:
@@ -75,8 +86,8 @@ def _store(spark: SparkSession, name: str, store_dir: str | None) -> BatchStore:
 
 
 def _raise_rejected(report: MergeReport) -> None:
-    if report.rejected:
-        raise BatchRejected(f"{len(report.rejected)} batches rejected, first: {report.rejected[0]}")
+    if report.n_rejected:
+        raise BatchRejected(f"{report.n_rejected} batches rejected, first: {report.rejected[0]}")
 
 
 # Saved visit counts, one batch per run folder ------------------------------
