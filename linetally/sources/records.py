@@ -27,13 +27,16 @@ MEASURES = list(TRAFFIC_MEASURES)
 
 
 def _reason(parts: Column, min_fields: int, long_fields: Sequence[int]) -> Column:
-    """NULL for a good line, otherwise 'too_few_fields' or 'bad_number'."""
+    """NULL for a good line, otherwise 'too_few_fields' or 'bad_number'.
+
+    A NULL line has no fields, so it is rejected as 'too_few_fields'.
+    """
     ok_numbers = None
     for i in long_fields:
-        ok = is_long_text(field(parts, i))
+        ok = F.coalesce(is_long_text(field(parts, i)), F.lit(False))
         ok_numbers = ok if ok_numbers is None else (ok_numbers & ok)
     return (
-        F.when(F.size(parts) < min_fields, F.lit("too_few_fields"))
+        F.when(parts.isNull() | (F.size(parts) < min_fields), F.lit("too_few_fields"))
         .when(~ok_numbers, F.lit("bad_number"))
         .otherwise(F.lit(None).cast("string"))
     )

@@ -209,3 +209,10 @@ def test_request_hour_ignores_session_zone(spark):
         assert got == "2024-03-05 18:30"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_null_line_is_malformed(spark):
+    df = spark.createDataFrame([("f", 0, "1\t2"), ("f", 1, None)], "path string, offset long, line string")
+    with pytest.raises(Exception):
+        records.scan_pairs(df).count()
+    assert [r["reason"] for r in records.pair_line_check(df).collect()] == ["too_few_fields"]
