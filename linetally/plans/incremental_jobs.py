@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.columns import parent_folder
-from linetally.operators import files, pairs, text, traffic, weblog
+from linetally.operators import pairs, text, traffic, weblog
+from linetally.plans import file_jobs
 from linetally.operators.aggregates import checked_sum
 from linetally.sinks.batch_store import BatchStore
 from linetally.sinks.workspace import new_output_dir
@@ -309,6 +310,12 @@ def refresh_inventory(store: BatchStore, entries: DataFrame, root: str | None =
     return seq, changes.select("path", "action")
 
 
+# After a refresh the store equals the data files of the listing, with their modification times.
+FILE_INVENTORY_REFRESH_SQL = file_jobs.FILE_INVENTORY_SQL.replace(
+    "SELECT path, length FROM", "SELECT path, length, modified FROM"
+)
+
+
 def file_inventory_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Refresh the stored data-file table from the listing; returns the stored table."""
     store = _store(spark, "file_inventory_refresh", store_dir)

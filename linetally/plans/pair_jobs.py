@@ -56,6 +56,9 @@ def sort_distinct_pairs(spark: SparkSession, tables_dir: str, out_dir: str | Non
 SORT_DISTINCT_PAIRS_SQL = "SELECT DISTINCT k, v FROM (" + PAIRS_SQL + ") ORDER BY k, v"
 
 
+DISTINCT_PAIRS_SQL = "SELECT DISTINCT k, v FROM (" + PAIRS_SQL + ")"
+
+
 def group_min(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Least v per k, saved as ``k<TAB>min_v`` lines in k order."""
     out = out_dir or new_output_dir(spark, "group_min")
