@@ -25,10 +25,13 @@ def tsv_line(cols: Sequence[str]) -> Column:
 
 
 def _checked(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Raise on a NULL in any column, or a line break in a string column."""
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     bad = None
     for c in cols:
-        text = F.col(c).cast("string")
-        cond = text.isNull() | text.contains("\n") | text.contains("\r")
+        cond = F.col(c).isNull()
+        if types.get(c) == "string":
+            cond = cond | F.col(c).contains("\n") | F.col(c).contains("\r")
         bad = cond if bad is None else (bad | cond)
     check = F.when(bad, F.raise_error(F.lit("text sink: NULL value or line break in a field")))
     return df.where(check.isNull())
