@@ -129,3 +129,17 @@ def test_saved_count_runs_round_trip(spark, small, out_dir):
     direct = {r["ip"]: r["visits"] for r in weblog.visits_per_ip(read_line_table(spark, small, "access_log")).collect()}
     assert {k: v for k, (v, _) in merged.items()} == direct
     assert all(1 <= n <= len(runs) for _, n in merged.values())
+
+
+def test_counter_exact_without_adaptive_execution(spark, small, out_dir):
+    from linetally.operators import text
+    from linetally.plans import text_jobs
+    from linetally.sources.lines import read_line_table
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text_jobs.word_count_with_counter(spark, small, out_dir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    got = text_jobs.read_counters(spark, out_dir).first()["value"]
+    assert got == text.sensitive_line_count(read_line_table(spark, small, "text_lines")).first()["n_lines"]
