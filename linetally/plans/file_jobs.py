@@ -17,9 +17,9 @@ def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FS_ENTRIES)
 
 
-def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data files of the whole namespace: path and length."""
-    return files.file_inventory(_entries(spark, tables_dir))
+def file_inventory(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Data files below ``root`` (default: the whole namespace): path and length."""
+    return files.file_inventory(_entries(spark, tables_dir), root)
 
 
 # A path is hidden when any segment after the authority starts with '.' or
@@ -31,9 +31,9 @@ FILE_INVENTORY_SQL = (
 )
 
 
-def list_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every entry below the listing root, hidden and empty ones included."""
-    return listing.list_entries(_entries(spark, tables_dir), LISTING_ROOT)
+def list_entries(spark: SparkSession, tables_dir: str, root: str = LISTING_ROOT) -> DataFrame:
+    """Every entry below ``root``, hidden and empty ones included."""
+    return listing.list_entries(_entries(spark, tables_dir), root)
 
 
 LIST_ENTRIES_SQL = (

@@ -144,9 +144,9 @@ LINES_PER_FILE_SQL = (
 )
 
 
-def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lines of one receive day's files from every server."""
-    return lines_of_day(_log(spark, tables_dir), SAMPLE_DAY)
+def scan_lines(spark: SparkSession, tables_dir: str, day: str = SAMPLE_DAY) -> DataFrame:
+    """The lines of one receive day's files (``access.log-<day>``) from every server."""
+    return lines_of_day(_log(spark, tables_dir), day)
 
 
 SCAN_LINES_SQL = (
@@ -154,14 +154,14 @@ SCAN_LINES_SQL = (
 )
 
 
-def _union_inputs(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+def _union_inputs(spark: SparkSession, tables_dir: str, patterns: tuple[str, ...]) -> list[DataFrame]:
     log = _log(spark, tables_dir).select("path", "offset", "line")
-    return [select_paths(log, PATTERN_DAY), select_paths(log, PATTERN_SERVER)]
+    return [select_paths(log, p) for p in patterns]
 
 
-def scan_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bag union of one day's files and one server's files; overlaps read twice."""
-    return bag_union(_union_inputs(spark, tables_dir))
+def scan_union(spark: SparkSession, tables_dir: str, patterns: tuple[str, ...] = (PATTERN_DAY, PATTERN_SERVER)) -> DataFrame:
+    """Bag union of the files matched by each glob, in order; overlaps are read twice."""
+    return bag_union(_union_inputs(spark, tables_dir, patterns))
 
 
 SCAN_UNION_SQL = (
@@ -170,9 +170,11 @@ SCAN_UNION_SQL = (
 )
 
 
-def union_visits_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visits per client over the two-pattern union."""
-    return weblog.union_visits_per_ip(_union_inputs(spark, tables_dir))
+def union_visits_per_ip(
+    spark: SparkSession, tables_dir: str, patterns: tuple[str, ...] = (PATTERN_DAY, PATTERN_SERVER)
+) -> DataFrame:
+    """Visits per client over the bag union of the globs' files."""
+    return weblog.union_visits_per_ip(_union_inputs(spark, tables_dir, patterns))
 
 
 UNION_VISITS_PER_IP_SQL = (
