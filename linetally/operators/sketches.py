@@ -98,15 +98,20 @@ def heavy_hitters(
 
 
 def approx_top(df: DataFrame, key: str, k: int = 10, capacity: int = DEFAULT_CAPACITY, name: str = "est") -> DataFrame:
-    """Approximate top ``k`` keys by count from Misra-Gries estimates (ties: greater key)."""
+    """Approximate top ``k`` keys by count from Misra-Gries estimates (ties: greater key).
+
+    On a nearly flat distribution the summaries can keep fewer than ``k``
+    keys; then the top ``k`` is counted exactly instead (a two-phase count),
+    so the result always has min(k, distinct keys) rows.
+    """
     if k < 0:
         raise ValueError(f"K must not be negative, got {k}")
     estimates, _ = frequent_items(df, key, capacity)
-    return (
-        estimates.orderBy(F.desc("est"), F.desc("key"))
-        .limit(k)
-        .select(F.col("key").alias(key), F.col("est").alias(name))
-    )
+    top = estimates.orderBy(F.desc("est"), F.desc("key")).limit(k)
+    if top.count() < k:
+        exact = df.groupBy(F.col(key).cast("string").alias("key")).agg(F.count(F.lit(1)).alias("est"))
+        top = exact.orderBy(F.desc("est"), F.desc("key")).limit(k)
+    return top.select(F.col("key").alias(key), F.col("est").alias(name))
 
 
 def sampled_counts(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -116,6 +121,8 @@ def sampled_counts(df: DataFrame, key: str, fraction: float = 0.01, seed: int =
     fixes the sample for a given input layout. Returns ``key``, ``sampled``
     and ``est_visits`` = sampled / fraction.
     """
+    if not 0.0 < fraction <= 1.0:
+        raise ValueError(f"fraction must be in (0, 1], got {fraction}")
     scale = round(1.0 / fraction)
     sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
     counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("sampled"))

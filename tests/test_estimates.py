@@ -119,3 +119,11 @@ def test_traffic_clusters_cover_every_subscriber(spark, medium):
         means.setdefault(r["cluster"], []).append(math.log1p(r["up_bytes"]) + math.log1p(r["down_bytes"]))
     avg = [sum(v) / len(v) for _, v in sorted(means.items())]
     assert avg == sorted(avg)
+
+
+def test_approx_top_on_flat_distribution_keeps_k_rows(spark):
+    keys = spark.range(0, 5000).select((F.col("id") % 1000).cast("string").alias("k")).repartition(5)
+    got = sketches.approx_top(keys, "k", 10, capacity=20).collect()
+    assert len(got) == 10
+    assert all(r["est"] == 5 for r in got)
+    assert [r["k"] for r in got] == sorted((r["k"] for r in got), reverse=True)
