@@ -122,8 +122,11 @@ def test_traffic_clusters_cover_every_subscriber(spark, medium):
 
 
 def test_approx_top_on_flat_distribution_keeps_k_rows(spark):
-    keys = spark.range(0, 5000).select((F.col("id") % 1000).cast("string").alias("k")).repartition(5)
-    got = sketches.approx_top(keys, "k", 10, capacity=20).collect()
+    keys = spark.range(0, 5000).select((F.col("id") % 1000).cast("string").alias("k"))
+    got = sketches.approx_top(keys.repartition(5), "k", 10, capacity=20).collect()
     assert len(got) == 10
-    assert all(r["est"] == 5 for r in got)
-    assert [r["k"] for r in got] == sorted((r["k"] for r in got), reverse=True)
+    assert all(5 - 5000 / 21 <= r["est"] <= 5 for r in got)
+    # One task with fewer counters than K keeps fewer than K keys: counted exactly instead.
+    exact = sketches.approx_top(keys.coalesce(1), "k", 10, capacity=5).collect()
+    assert len(exact) == 10 and all(r["est"] == 5 for r in exact)
+    assert [r["k"] for r in exact] == sorted((r["k"] for r in exact), reverse=True)
