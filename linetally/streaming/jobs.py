@@ -176,6 +176,7 @@ def start_traffic_totals(lines: DataFrame, out: str, trigger: dict | None = None
 
 
 def traffic_totals_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream traffic records into running per-subscriber totals; returns the final totals."""
     out = out_dir or new_output_dir(spark, "traffic_totals_stream")
     _finish(start_traffic_totals(table_stream(spark, tables_dir, "traffic_log", LINE_SCHEMA, max_files), out))
     return latest_per_key(spark, f"{out}/changes", TOTALS, ["msisdn"])
@@ -207,6 +208,7 @@ def current_routed_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def routed_traffic_totals_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream traffic records into running totals kept per route; returns both routes' final totals."""
     out = out_dir or new_output_dir(spark, "routed_traffic_totals_stream")
     _finish(start_routed_traffic_totals(table_stream(spark, tables_dir, "traffic_log", LINE_SCHEMA, max_files), out))
     return current_routed_totals(spark, out)
@@ -221,6 +223,7 @@ def start_group_min(lines: DataFrame, out: str, trigger: dict | None = None) ->
 
 
 def group_min_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream the pairs into running minima per first number; returns the final minima."""
     out = out_dir or new_output_dir(spark, "group_min_stream")
     _finish(start_group_min(table_stream(spark, tables_dir, "int_pairs", LINE_SCHEMA, max_files), out))
     return latest_per_key(spark, f"{out}/changes", MINIMA, ["k"])
@@ -233,6 +236,7 @@ def start_distinct_pairs(lines: DataFrame, out: str, trigger: dict | None = None
 
 
 def distinct_pairs_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream the pairs, emitting each distinct (k, v) once; returns the emitted pairs."""
     out = out_dir or new_output_dir(spark, "distinct_pairs_stream")
     _finish(start_distinct_pairs(table_stream(spark, tables_dir, "int_pairs", LINE_SCHEMA, max_files), out))
     return spark.read.schema(PAIRS).parquet(f"{out}/rows")
@@ -245,6 +249,7 @@ def start_dedupe_lines(lines: DataFrame, out: str, trigger: dict | None = None)
 
 
 def dedupe_lines_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream the access log, passing each (path, offset) once; returns the emitted rows."""
     out = out_dir or new_output_dir(spark, "dedupe_lines_stream")
     _finish(start_dedupe_lines(table_stream(spark, tables_dir, "access_log", ACCESS_LOG_SCHEMA, max_files), out))
     return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(f"{out}/rows")
@@ -324,6 +329,7 @@ def closed_hours(spark: SparkSession, out: str) -> DataFrame:
 
 
 def hourly_visits_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream the access log into visits per request hour with the lateness rule; returns the final counts."""
     out = out_dir or new_output_dir(spark, "hourly_visits_stream")
     _finish(start_hourly_visits(table_stream(spark, tables_dir, "access_log", ACCESS_LOG_SCHEMA, max_files), out))
     return latest_per_key(spark, f"{out}/changes", HOURS, ["hour"])

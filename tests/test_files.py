@@ -105,3 +105,11 @@ def test_union_patterns_push_literal_hints(spark, small):
 
     plan = weblog_jobs.scan_union(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(path,/access.log-20240305)" in plan
+
+
+def test_command_line_lists_every_job():
+    from linetally.__main__ import jobs
+
+    found = jobs()
+    assert {"top_visitors", "visits_per_ip", "traffic_totals_upsert", "hourly_visits_stream"} <= set(found)
+    assert all((fn.__doc__ or "").strip() for fn in found.values())
