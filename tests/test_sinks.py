@@ -143,3 +143,22 @@ def test_counter_exact_without_adaptive_execution(spark, small, out_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     got = text_jobs.read_counters(spark, out_dir).first()["value"]
     assert got == text.sensitive_line_count(read_line_table(spark, small, "text_lines")).first()["n_lines"]
+
+
+def test_routed_output_spans_files_in_key_order(spark, out_dir):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 6000).select(
+            F.format_string("%011d", F.col("id") * 7919 % 6000).alias("msisdn"),
+            F.when(F.col("id") % 3 == 0, 1).otherwise(0).alias("route"),
+            F.lit(1).alias("n"),
+        )
+        write_routed(df, out_dir, ["msisdn", "n"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for r in ("route=0", "route=1"):
+        folder = os.path.join(out_dir, r)
+        assert len([n for n in os.listdir(folder) if n.startswith("part-")]) > 1
+        keys = [x.split("\t")[0] for x in part_lines(folder)]
+        assert keys == sorted(keys) and len(keys) == len(set(keys))
+    assert len(part_lines(os.path.join(out_dir, "route=0"))) == 4000
