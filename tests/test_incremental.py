@@ -6,7 +6,6 @@ import collections
 
 from pyspark.sql import functions as F
 
-from linetally.functions.columns import parent_folder
 from linetally.operators import counts, pairs, text, traffic, weblog
 from linetally.plans import incremental_jobs as inc
 from linetally.sinks.batch_store import BatchStore
