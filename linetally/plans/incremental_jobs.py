@@ -22,7 +22,7 @@ from linetally.functions.columns import parent_folder
 from linetally.operators import pairs, text, traffic, weblog
 from linetally.plans import file_jobs
 from linetally.operators.aggregates import checked_sum
-from linetally.sinks.batch_store import BatchStore
+from linetally.sinks.batch_store import BatchStore, with_batch_ids
 from linetally.sinks.workspace import new_output_dir
 from linetally.sources import listing, records
 from linetally.sources.lines import read_line_table
@@ -77,7 +77,7 @@ def merge_batches(
     merged = good_ids.count()
     seq = None
     if merged:
-        good = pending.join(good_ids, "batch_id", "left_semi")
+        good = with_batch_ids(pending, good_ids, "left_semi", n=merged)
         seq = store.commit(build_parts(good), good_ids)
     return MergeReport(seq, merged, rejected, n_rejected)
 

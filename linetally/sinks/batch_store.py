@@ -29,6 +29,22 @@ from linetally.sinks import fs
 
 BATCH_SCHEMA = "batch_id string"
 
+# Batch-id lists up to this many rows are broadcast to the input scan (a few
+# tens of MB at most); larger lists are joined with a shuffle, where
+# adaptive execution splits skewed batches.
+BROADCAST_BATCH_IDS = 200_000
+
+
+def with_batch_ids(df: DataFrame, ids: DataFrame, how: str, col: str = "batch_id", n: int | None = None) -> DataFrame:
+    """Semi- or anti-join rows to a batch-id list, broadcasting the list when its size is checked small.
+
+    Broadcasting keeps the (large, possibly skewed) input from being
+    shuffled by batch id.
+    """
+    count = ids.count() if n is None else n
+    side = F.broadcast(ids) if count <= BROADCAST_BATCH_IDS else ids
+    return df.join(side, col, how)
+
 
 class BatchStore:
     """Committed batches of rows under ``root``."""
@@ -60,7 +76,7 @@ class BatchStore:
     def pending(self, df: DataFrame, batch_col: str = "batch_id") -> DataFrame:
         """Rows of ``df`` whose batch has not been committed yet."""
         done = self.applied_batches().withColumnRenamed("batch_id", batch_col)
-        return df.join(done, batch_col, "left_anti")
+        return with_batch_ids(df, done, "left_anti", batch_col)
 
     def _publish(self, kind: str, write: Callable[[str], None]) -> int:
         staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
