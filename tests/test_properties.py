@@ -71,3 +71,38 @@ def test_long_fields_match_python(spark, values):
         assert bool(r["ok"]) == long_ok(v)
         if long_ok(v):
             assert r["n"] == int(v)
+
+
+def glob_brute(pattern: str, path: str) -> bool:
+    """Reference matcher for '*' and '?' that never cross '/'."""
+    if not pattern:
+        return not path
+    head = pattern[0]
+    if head == "*":
+        for i in range(len(path) + 1):
+            if "/" in path[:i]:
+                break
+            if glob_brute(pattern[1:], path[i:]):
+                return True
+        return False
+    if not path:
+        return False
+    if head == "?":
+        return path[0] != "/" and glob_brute(pattern[1:], path[1:])
+    return head == path[0] and glob_brute(pattern[1:], path[1:])
+
+
+PATH_CHARS = st.sampled_from(list("ab/.-_x"))
+
+
+@settings(max_examples=200, deadline=None)
+@given(pattern=st.text(st.sampled_from(list("ab/*?.")), max_size=8), path=st.text(PATH_CHARS, max_size=10))
+def test_glob_regex_matches_brute_force(pattern, path):
+    from linetally.sources.lines import glob_literals, glob_regex
+
+    rx = re.compile(glob_regex(pattern).replace(r"\z", r"\Z"))
+    expect = glob_brute(pattern, path)
+    assert bool(rx.match(path)) == expect
+    if expect:
+        prefix, runs = glob_literals(pattern)
+        assert path.startswith(prefix) and all(r in path for r in runs)
