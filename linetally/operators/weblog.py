@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.columns import client_key, receive_day, server_of
+from linetally.functions.columns import client_key, receive_day, request_hour, server_of
 from linetally.operators.aggregates import checked_sum
 from linetally.operators.ranking import top_k, top_k_per_group
 from linetally.sources.lines import scan_union
@@ -111,3 +111,25 @@ def visit_count_runs(lines: DataFrame, marker: str = "/data/weblogs/") -> DataFr
     run = F.concat_ws("-", receive_day("path"), server_of("path", marker))
     keyed = lines.select(run.alias("run"), client_key("line").alias("ip"))
     return keyed.groupBy("run", "ip").agg(F.count(F.lit(1)).alias("visits"))
+
+
+# A line counts for its request hour only if received at most this long after the hour ends.
+LATE_LIMIT = "2 hours"
+
+
+def timely_hours(lines: DataFrame) -> DataFrame:
+    """``hour`` and ``received`` of the lines that count for their request hour.
+
+    A line counts when it has a request time and a receive time, and was
+    received at most two hours after its hour ended. The rule reads only the
+    row's own values, so counts built on it do not depend on arrival order.
+    """
+    hour = request_hour("line")
+    rows = lines.select(hour.alias("hour"), "received")
+    deadline = F.col("hour") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATE_LIMIT}")
+    return rows.where(F.col("hour").isNotNull() & F.col("received").isNotNull() & (F.col("received") <= deadline))
+
+
+def hourly_visits(lines: DataFrame) -> DataFrame:
+    """Visits per request hour (UTC), late lines left out."""
+    return timely_hours(lines).groupBy("hour").agg(F.count(F.lit(1)).alias("visits"))

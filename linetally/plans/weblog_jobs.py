@@ -211,3 +211,16 @@ VISIT_COUNT_RUNS_SQL = (
     "split_part(split_part(path, '/data/weblogs/', 2), '/', 1) AS run, split_part(line, ' ', 1) AS ip, "
     "count(*) AS visits FROM access_log GROUP BY 1, 2"
 )
+
+
+def hourly_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per request hour over the whole log, leaving out lines received too late."""
+    return weblog.hourly_visits(_log(spark, tables_dir))
+
+
+HOURLY_VISITS_SQL = (
+    "SELECT hour, count(*) AS visits FROM (SELECT date_trunc('hour', "
+    "try_strptime(regexp_extract(line, '\\[(\\d{2}/[A-Za-z]{3}/\\d{4}:\\d{2}:\\d{2}:\\d{2}) \\+0000\\]', 1), "
+    "'%d/%b/%Y:%H:%M:%S')::TIMESTAMP) AS hour, received FROM access_log) "
+    "WHERE hour IS NOT NULL AND received IS NOT NULL AND received::TIMESTAMP <= hour + INTERVAL 3 HOUR GROUP BY hour"
+)

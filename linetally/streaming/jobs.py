@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions.columns import client_key, contains_term, line_tokens, request_hour, route_of
+from linetally.functions.columns import client_key, contains_term, line_tokens, route_of
+from linetally.operators import weblog
 from linetally.operators.aggregates import checked_sum
 from linetally.operators.ranking import top_k
 from linetally.operators.text import DEFAULT_TERM
+from linetally.plans import weblog_jobs
 from linetally.sinks.workspace import new_output_dir
 from linetally.sources import records
 from linetally.streaming.sinks import (
@@ -46,8 +48,6 @@ PAIRS = "k long, v long"
 HOURS = "hour timestamp, visits long"
 SUMS = ["up_packets", "down_packets", "up_bytes", "down_bytes"]
 
-# Lines count for their hour only if received at most this long after the hour ends.
-LATE_LIMIT = "2 hours"
 
 
 def _start(df: DataFrame, out: str, mode: str, batch_fn: Callable | None, trigger: dict | None, name: str) -> StreamingQuery:
@@ -263,21 +263,12 @@ HOUR_OPEN_FOR = "INTERVAL 3 HOURS"
 
 
 def hourly_visits(lines: DataFrame) -> DataFrame:
-    """Visits per request hour, counting a line only if it arrived in time.
+    """Visits per request hour with the lateness rule of :func:`weblog.timely_hours`.
 
-    A line counts for its hour when its ``received`` time is at most two hours
-    after the hour ends; lines without a request time or a receive time are
-    left out. The rule uses the row's own values, so the counts do not depend
-    on arrival order. ``last_received`` feeds the closing of hours, and a
-    watermark on the hour lets Spark drop the state of long-closed hours.
+    ``last_received`` feeds the closing of hours, and a watermark on the hour
+    lets Spark drop the state of long-closed hours.
     """
-    hour = request_hour("line")
-    counted = lines.select(hour.alias("hour"), "received").where(
-        F.col("hour").isNotNull()
-        & F.col("received").isNotNull()
-        & (F.col("received") <= F.col("hour") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATE_LIMIT}"))
-    )
-    return counted.withWatermark("hour", "4 hours").groupBy("hour").agg(
+    return weblog.timely_hours(lines).withWatermark("hour", "4 hours").groupBy("hour").agg(
         F.count(F.lit(1)).alias("visits"), F.max("received").alias("last_received")
     )
 
@@ -337,9 +328,4 @@ def hourly_visits_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 # Expected-result SQL for the final tables (DuckDB) -------------------------
 
-HOURLY_VISITS_STREAM_SQL = (
-    "SELECT hour, count(*) AS visits FROM (SELECT date_trunc('hour', "
-    "try_strptime(regexp_extract(line, '\\[(\\d{2}/[A-Za-z]{3}/\\d{4}:\\d{2}:\\d{2}:\\d{2}) \\+0000\\]', 1), "
-    "'%d/%b/%Y:%H:%M:%S')::TIMESTAMP) AS hour, received FROM access_log) "
-    "WHERE hour IS NOT NULL AND received IS NOT NULL AND received::TIMESTAMP <= hour + INTERVAL 3 HOUR GROUP BY hour"
-)
+HOURLY_VISITS_STREAM_SQL = weblog_jobs.HOURLY_VISITS_SQL
