@@ -50,7 +50,18 @@ def _publish(df_writer_fn, spark, path: str) -> None:
         fs.delete_own(spark, staging)
 
 
-def write_lines(lines: DataFrame, path: str, order_by: Sequence[str] | None = None, line: str = "line") -> DataFrame:
+def _writer(df: DataFrame, compression: str | None):
+    w = df.write.mode("errorifexists")
+    return w.option("compression", compression) if compression else w
+
+
+def write_lines(
+    lines: DataFrame,
+    path: str,
+    order_by: Sequence[str] | None = None,
+    line: str = "line",
+    compression: str | None = None,
+) -> DataFrame:
     """Write one text line per row into the new folder ``path``.
 
     With ``order_by``, rows are globally sorted first (range partitioning and
@@ -62,15 +73,22 @@ def write_lines(lines: DataFrame, path: str, order_by: Sequence[str] | None = No
     if order_by:
         checked = checked.orderBy(*order_by)
     out = checked.select(line)
-    _publish(lambda p: out.write.mode("errorifexists").text(p), spark, path)
+    _publish(lambda p: _writer(out, compression).text(p), spark, path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None, order_by: Sequence[str] | None = None) -> DataFrame:
+def write_tsv(
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str] | None = None,
+    order_by: Sequence[str] | None = None,
+    compression: str | None = None,
+) -> DataFrame:
     """Save ``columns`` (default: all) as raw tab-separated lines in a new folder.
 
     ``order_by`` defaults to no ordering; pass the key columns for key order
-    (byte order for strings). Returns the written lines, read back.
+    (byte order for strings). ``compression`` is any codec of Spark's text
+    writer (for example ``gzip``). Returns the written lines, read back.
     """
     cols = list(columns or df.columns)
     spark = df.sparkSession
@@ -78,7 +96,7 @@ def write_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None, or
     if order_by:
         checked = checked.orderBy(*order_by)
     out = checked.select(tsv_line(cols).alias("line"))
-    _publish(lambda p: out.write.mode("errorifexists").text(p), spark, path)
+    _publish(lambda p: _writer(out, compression).text(p), spark, path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
@@ -89,6 +107,7 @@ def write_routed(
     route: str = "route",
     key: str = "msisdn",
     route_type: str = "int",
+    compression: str | None = None,
 ) -> DataFrame:
     """Write each route's rows as TSV lines under ``path/<route>=<value>/``.
 
@@ -101,6 +120,6 @@ def write_routed(
     cols = list(columns)
     checked = _checked(df, cols + [route]).orderBy(route, key)
     out = checked.select(tsv_line(cols).alias("line"), F.col(route))
-    _publish(lambda p: out.write.mode("errorifexists").partitionBy(route).text(p), spark, path)
+    _publish(lambda p: _writer(out, compression).partitionBy(route).text(p), spark, path)
     back = spark.read.text(path)
     return back.select(F.col("value").alias("line"), F.col(route).cast(route_type).alias(route))

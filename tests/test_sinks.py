@@ -162,3 +162,13 @@ def test_routed_output_spans_files_in_key_order(spark, out_dir):
         keys = [x.split("\t")[0] for x in part_lines(folder)]
         assert keys == sorted(keys) and len(keys) == len(set(keys))
     assert len(part_lines(os.path.join(out_dir, "route=0"))) == 4000
+
+
+def test_compressed_tsv_round_trip(spark, out_dir):
+    from linetally.sources import scan_lines
+
+    df = spark.createDataFrame([("b", 2), ("a", 1)], "ip string, visits long")
+    write_tsv(df, out_dir, ["ip", "visits"], order_by=["ip"], compression="gzip")
+    names = [n for n in os.listdir(out_dir) if n.startswith("part-")]
+    assert names and all(n.endswith(".gz") for n in names)
+    assert sorted(r["line"] for r in scan_lines(spark, out_dir).collect()) == ["a\t1", "b\t2"]
