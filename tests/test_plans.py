@@ -54,3 +54,35 @@ def test_validation_survives_count(spark, small):
 
     typed = records.scan_pairs(read_line_table(spark, small, "int_pairs"))
     assert "raise_error" in plan(typed.groupBy().count())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        weblog_jobs.distinct_client_count,
+        weblog_jobs.top_visitors,
+        weblog_jobs.visit_count_histogram,
+        weblog_jobs.lines_per_file,
+        text_jobs.sensitive_line_count,
+        text_jobs.top_words,
+        traffic_jobs.route_summary,
+        traffic_jobs.top_subscribers_per_route,
+        pair_jobs.group_min,
+        count_jobs.merged_visit_counts,
+    ],
+)
+def test_single_partition_exchanges_carry_only_partial_aggregates(spark, small, job):
+    df = job(spark, small)
+    df.collect()
+    lines = [l.strip(" +-:*") for l in df._jdf.queryExecution().executedPlan().toString().splitlines()]
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = next(l for l in lines[i + 1 :] if l and not l.startswith(("ShuffleQueryStage", "AQEShuffleRead")))
+            assert "HashAggregate" in below or "TakeOrderedAndProject" in below, below
+
+
+def test_global_count_has_a_partial_aggregate_below_its_single_partition_exchange(spark, small):
+    df = text_jobs.sensitive_line_count(spark, small)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange SinglePartition" in plan and "partial_count" in plan
