@@ -113,3 +113,30 @@ def test_command_line_lists_every_job():
     found = jobs()
     assert {"top_visitors", "visits_per_ip", "traffic_totals_upsert", "hourly_visits_stream"} <= set(found)
     assert all((fn.__doc__ or "").strip() for fn in found.values())
+
+
+def _ops():
+    from linetally.operators import counts, ranking, text
+
+    return [
+        ("text_lines", lambda l: text.word_count(l)),
+        ("text_lines", lambda l: text.sensitive_lines_per_file(l)),
+        ("traffic_log", lambda l: traffic.traffic_totals(records.scan_traffic(l))),
+        ("traffic_log", lambda l: traffic.route_summary(records.scan_traffic(l))),
+        ("access_log", lambda l: weblog.top_visitors(l, 10)),
+        ("access_log", lambda l: weblog.top_visitors_per_server(l, 5)),
+        ("access_log", lambda l: weblog.lines_per_file(l)),
+        ("visit_counts", lambda l: ranking.top_k_distinct_counts(records.scan_key_counts(l), 10)),
+        ("visit_counts", lambda l: counts.merged_visit_counts(records.scan_key_counts(l))),
+    ]
+
+
+@pytest.mark.parametrize("i", range(9))
+def test_operators_do_not_depend_on_partitioning(spark, small, i):
+    from linetally.sources.lines import read_line_table
+
+    table, op = _ops()[i]
+    lines = read_line_table(spark, small, table)
+    base = collections.Counter(tuple(r) for r in op(lines).collect())
+    for parts in (1, 7):
+        assert collections.Counter(tuple(r) for r in op(lines.repartition(parts)).collect()) == base
