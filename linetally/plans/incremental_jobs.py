@@ -60,7 +60,7 @@ def merge_batches(
 ) -> MergeReport:
     """Validate and atomically commit every batch of ``lines`` not yet in ``store``.
 
-    One pass computes a verdict per pending batch (checkpointed: one row per
+    One pass counts the bad lines of every pending batch (checkpointed: one row per
     batch); a second builds the commit from the valid batches only. Rows of
     valid batches passed ``reject_reason`` in the first pass, so the second
     pass parses them without raising: a raising check could otherwise be
@@ -69,9 +69,9 @@ def merge_batches(
     tagged = lines.withColumn("batch_id", batch_id)
     pending = store.pending(tagged)
     bad = F.count_if(reject_reason.isNotNull()) if reject_reason is not None else F.lit(0)
-    verdict = pending.groupBy("batch_id").agg(bad.alias("bad")).checkpoint(eager=True)
-    good_ids = verdict.where(F.col("bad") == 0).select("batch_id")
-    bad_ids = verdict.where(F.col("bad") > 0).select("batch_id")
+    per_batch = pending.groupBy("batch_id").agg(bad.alias("bad")).checkpoint(eager=True)
+    good_ids = per_batch.where(F.col("bad") == 0).select("batch_id")
+    bad_ids = per_batch.where(F.col("bad") > 0).select("batch_id")
     n_rejected = bad_ids.count()
     rejected = [r["batch_id"] for r in bad_ids.orderBy("batch_id").limit(REPORTED_REJECTS).collect()]
     merged = good_ids.count()

@@ -4,7 +4,7 @@ Each reader splits a line on TAB once, checks the fields it reads and casts
 them. The check sits in a filter whose condition raises on a bad row, so it
 survives column pruning: even a bare ``count()`` of the typed table
 evaluates it, and a malformed line fails the job instead of being dropped.
-The companion ``*_line_check`` functions return the same verdicts as a
+The companion ``*_line_check`` functions return the same decisions as a
 report instead of failing. ``validate=False`` is only for rows that already
 passed the same check in an earlier pass (see the incremental jobs).
 """
