@@ -124,10 +124,12 @@ def timely_hours(lines: DataFrame) -> DataFrame:
     received at most two hours after its hour ended. The rule reads only the
     row's own values, so counts built on it do not depend on arrival order.
     """
-    hour = request_hour("line")
-    rows = lines.select(hour.alias("hour"), "received")
+    # The hour comes out of a one-element explode so that the filter reads it
+    # instead of re-parsing the line once per reference; a NULL hour or
+    # receive time makes the comparison NULL, which the filter drops.
+    rows = lines.select(F.explode(F.array(request_hour("line"))).alias("hour"), "received")
     deadline = F.col("hour") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATE_LIMIT}")
-    return rows.where(F.col("hour").isNotNull() & F.col("received").isNotNull() & (F.col("received") <= deadline))
+    return rows.where(F.col("received") <= deadline)
 
 
 def hourly_visits(lines: DataFrame) -> DataFrame:
