@@ -216,3 +216,33 @@ def test_null_line_is_malformed(spark):
     with pytest.raises(Exception):
         records.scan_pairs(df).count()
     assert [r["reason"] for r in records.pair_line_check(df).collect()] == ["too_few_fields"]
+
+
+def test_listing_usage_and_largest(spark):
+    from datetime import datetime
+
+    from linetally.operators import files as listing_ops
+
+    # An invented listing, made up for the test.
+    t = datetime(2024, 3, 1)
+    rows = [
+        ("s://nn/", "Directory", 0),
+        ("s://nn/a", "Directory", 0),
+        ("s://nn/a/b", "Directory", 0),
+        ("s://nn/empty", "Directory", 0),
+        ("s://nn/a/x.txt", "File", 10),
+        ("s://nn/a/b/y.txt", "File", 5),
+        ("s://nn/a/b/_SUCCESS", "File", 0),
+        ("s://nn/a/.hidden", "File", 7),
+        ("s://nn/ab.txt", "File", 10),
+    ]
+    entries = spark.createDataFrame(
+        [(p, i, k, "rw-r--r--", 3 if k == "File" else 0, n, t) for i, (p, k, n) in enumerate(rows)],
+        "path string, file_id long, kind string, permission string, replication smallint, length long, modified timestamp",
+    )
+    usage = {r["dir"]: (r["files"], r["bytes"]) for r in listing_ops.dir_usage(entries).collect()}
+    assert usage == {"s://nn/": (5, 32), "s://nn/a": (4, 22), "s://nn/a/b": (2, 5), "s://nn/empty": (0, 0)}
+    top = [(r["path"], r["stored"]) for r in listing_ops.largest_files(entries, 3).collect()]
+    assert top == [("s://nn/a/x.txt", 30), ("s://nn/ab.txt", 30), ("s://nn/a/.hidden", 21)]
+    inv = sorted(r["path"] for r in listing_ops.file_inventory(entries).collect())
+    assert inv == ["s://nn/a/b/y.txt", "s://nn/a/x.txt", "s://nn/ab.txt"]
