@@ -172,3 +172,14 @@ def test_compressed_tsv_round_trip(spark, out_dir):
     names = [n for n in os.listdir(out_dir) if n.startswith("part-")]
     assert names and all(n.endswith(".gz") for n in names)
     assert sorted(r["line"] for r in scan_lines(spark, out_dir).collect()) == ["a\t1", "b\t2"]
+
+
+def test_visits_job_refuses_existing_folder(spark, small, tmp_path):
+    from linetally.plans import weblog_jobs
+
+    out = tmp_path / "taken"
+    out.mkdir()
+    (out / "keep.txt").write_text("x")
+    with pytest.raises(FileExistsError):
+        weblog_jobs.visits_per_ip(spark, small, str(out))
+    assert sorted(os.listdir(out)) == ["keep.txt"]
