@@ -29,13 +29,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of lines that occurred before; those that held nothing else go."""
-    done = dedupe_lines_of(docs).where("lines_cut = 0 or row.text rlike '[^ \\\\t-\\\\r]'")
-    kept = done.select("row.*", "lines_cut")
-    if "n_chars" in docs.columns:
+    done = dedupe_lines_of(docs).where("lines_cut = 0 or row.text rlike '[^ \\t-\\r]'")
+    columns = {c: F.col(f"row.`{c}`") for c in docs.columns}
+    if "n_chars" in columns:
         kind = docs.schema["n_chars"].dataType
-        length = F.when(F.col("lines_cut") > 0, F.char_length("text").cast(kind)).otherwise(F.col("n_chars"))
-        kept = kept.withColumn("n_chars", length)
-    return kept.select(*docs.columns)
+        columns["n_chars"] = F.when(F.col("lines_cut") > 0, F.char_length("row.text").cast(kind)).otherwise(columns["n_chars"])
+    return done.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
