@@ -3,12 +3,12 @@
 No piece contains certain pairs of neighbouring characters, so texts are cut
 there into units that can be encoded alone. Each distinct unit is encoded once:
 
-1. its substrings up to the longest piece are exploded and joined to the table of
-   pieces, which gives the edges of the unit's lattice;
-2. the edges are grouped by unit and folded with Spark's higher-order functions:
-   for unigram models by Viterbi, the path with the greatest total score; for BPE
-   models by joining the best-scored neighbours first, because the best path by
-   total score is not what such a model encodes.
+- For a unigram model its substrings up to the longest piece are exploded and
+  joined to the table of pieces. The matches are the edges of the unit's lattice;
+  they are grouped by unit and folded by Viterbi, with Spark's higher-order
+  functions, into the path with the greatest total score.
+- For a BPE model the best path is not the right encoding: such a model joins the
+  best-scored neighbours first. Its units are merged in that order instead.
 
 Documents then look their units up. The most frequent units travel to the tasks
 in a dictionary of at most ``HOT_UNITS`` entries; the others are joined by unit
@@ -37,15 +37,15 @@ from linetally.llm.rows import saved, wrapped
 from linetally.sources.tables import read_table
 
 #: Units kept in each task's dictionary.
-HOT_UNITS = 400_000
-#: Longer units are merged with a heap, as a fold over their lattice takes quadratic time.
+HOT_UNITS = 200_000
+#: Units with more characters skip the lattice, whose fold takes quadratic time.
 LONGEST_FOLD = 48
 SPACE = "▁"
 
 
 @dataclass
 class Pieces:
-    """Pieces of a model with their scores, ids of the byte pieces, and which characters can be neighbours in a piece."""
+    """Pieces of a model with their scores, ids of the byte pieces, and which characters are neighbours in a piece."""
 
     texts: list[str]
     scores: list[float]
@@ -53,8 +53,8 @@ class Pieces:
     first_byte: int
     prefix: bool
     unigram: bool
-    classes: np.ndarray
-    joined: np.ndarray
+    joined: frozenset[str]
+    word_start: bool
 
     @property
     def longest(self) -> int:
@@ -78,31 +78,55 @@ def load_pieces(model_file: str) -> Pieces:
 
 
 def pieces_of(texts: list[str], scores: list[float], usable: list[bool], prefix: bool, unigram: bool) -> Pieces:
-    pairs = {(a, b) for t, u in zip(texts, usable) if u for a, b in zip(t, t[1:])}
-    chars = {c: k for k, c in enumerate(sorted({c for p in pairs for c in p}), 1)}
-    classes = np.zeros(0x110000, dtype=np.uint16)
-    classes[[ord(c) for c in chars]] = list(chars.values())
-    joined = np.zeros((len(chars) + 1, len(chars) + 1), dtype=bool)
-    for a, b in pairs:
-        joined[chars[a], chars[b]] = True
-    return Pieces(texts, scores, usable, texts.index("<0x00>"), prefix, unigram, classes, joined)
-
-
-def units_of(text: str, pieces: Pieces) -> list[str]:
-    """The parts of a text that no piece reaches beyond."""
+    pairs = frozenset(t[k : k + 2] for t, u in zip(texts, usable) if u for k in range(len(t) - 1))
+    starts = all(p[0] == SPACE for p in pairs if p[1] == SPACE)
+    return Pieces(texts, scores, usable, texts.index("<0x00>"), prefix, unigram, pairs, starts)
+
+
+def _parts(text: str, pieces: Pieces) -> list[str]:
+    """An escaped text cut between characters that are neighbours in no piece."""
+    joined = pieces.joined
+    cuts = [k for k in range(1, len(text)) if text[k - 1 : k + 1] not in joined]
+    return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])] if cuts else [text]
+
+
+def words_of(text: str, pieces: Pieces) -> list[str]:
+    """Escaped words, each with the space before it. Text that single spaces don't separate cleanly is one word."""
     if not text:
         return []
-    text = SPACE * pieces.prefix + text.replace(" ", SPACE)
-    kind = pieces.classes[np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)]
-    cuts = (np.flatnonzero(~pieces.joined[kind[:-1], kind[1:]]) + 1).tolist()
-    return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+    if pieces.word_start and pieces.prefix and "  " not in text and text[0] != " " and text[-1] != " ":
+        return text.split(" ")
+    return [SPACE + SPACE * pieces.prefix + text.replace(" ", SPACE)]
+
+
+def units_of(word: str, pieces: Pieces) -> list[str]:
+    """The parts of a word of ``words_of`` that no piece reaches beyond."""
+    return _parts(word[1:] if word.startswith(SPACE) else SPACE + word, pieces)
+
+
+class Memo(dict):
+    """Values of words, made when first asked for; forgotten when there are too many."""
+
+    def __init__(self, make, most: int = 200_000):
+        super().__init__()
+        self.make, self.most = make, most
+
+    def __missing__(self, word: str):
+        if len(self) >= self.most:
+            self.clear()
+        value = self[word] = self.make(word)
+        return value
 
 
 def _count_units(pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        count: Counter = Counter()
+        words: Counter = Counter()
         for text in batch.column(0):
-            count.update(units_of(text.as_py() or "", pieces.value))
+            words.update(words_of(text.as_py() or "", pieces.value))
+        count: Counter = Counter()
+        for word, n in words.items():
+            for unit in units_of(word, pieces.value):
+                count[unit] += n
         yield pa.RecordBatch.from_arrays([pa.array(count.keys(), pa.string()), pa.array(count.values(), pa.int64())], names=["unit", "n"])
 
 
@@ -110,21 +134,6 @@ def _edge(edges: Column, start: Column, end: Column) -> Column:
     return F.try_element_at(edges, start * 64 + end)
 
 
-def _merge_fold(n: Column, edges: Column) -> Column:
-    """Borders of the pieces, after joining the best-scored neighbours again and again."""
-
-    def step(borders: Column, _: Column) -> Column:
-        def pair(i: Column) -> Column:
-            edge = _edge(edges, F.get(borders, i - 1), F.get(borders, i + 1))
-            return F.when(edge.isNotNull(), F.struct((-edge["score"]).alias("cost"), i.alias("at")))
-
-        inner = F.when(F.size(borders) > 2, F.sequence(F.lit(1), F.size(borders) - 2))
-        best = F.array_min(F.transform(inner, pair))
-        return F.when(best.isNull(), borders).otherwise(F.filter(borders, lambda _, k: k != best["at"]))
-
-    return F.aggregate(F.sequence(F.lit(1), n), F.sequence(F.lit(0), n), step)
-
-
 def _viterbi_fold(n: Column, edges: Column, longest: int, unknown: float) -> Column:
     """Borders of the path with the greatest total score; a character without a piece costs ``unknown``."""
     start = F.array(F.struct(F.lit(0.0).alias("score"), F.array(F.lit(0)).alias("borders")))
@@ -143,22 +152,41 @@ def _viterbi_fold(n: Column, edges: Column, longest: int, unknown: float) -> Col
     return F.element_at(F.aggregate(F.sequence(F.lit(1), n), start, step), -1)["borders"]
 
 
+def _known(pieces: Pieces) -> dict[str, tuple[float, int]]:
+    return {t: (s, i) for i, (t, s, u) in enumerate(zip(pieces.texts, pieces.scores, pieces.usable)) if u}
+
+
 def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
     """``units`` (``unit``, ``n``), one row each, with the ids of their pieces."""
+    shared = units.sparkSession.sparkContext.broadcast(pieces)
+
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _known(shared.value)
+        encode = best_path if shared.value.unigram else merged
+        for batch in batches:
+            found = pa.array([encode(u, shared.value, known) for u in batch.column(0).to_pylist()], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["unit", "n", "ids"])
+
+    schema = "unit string, n long, ids array<int>"
+    if not pieces.unigram:
+        return units.mapInArrow(one_by_one, schema)
+    long = F.char_length("unit") > LONGEST_FOLD
+    return lattice_paths(units.where(~long), pieces).unionByName(units.where(long).mapInArrow(one_by_one, schema))
+
+
+def lattice_paths(units: DataFrame, pieces: Pieces) -> DataFrame:
+    """The best path through the lattice of each unit, as piece ids."""
     spark = units.sparkSession
     rows = [(t, i, float(s)) for i, (t, s, u) in enumerate(zip(pieces.texts, pieces.scores, pieces.usable)) if u]
     table = spark.createDataFrame([("", -1, 0.0), *rows], "piece string, id int, score double")
     size = F.char_length("unit")
-    starts = units.where(size <= LONGEST_FOLD).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
+    starts = units.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
     shortest = F.when(F.col("start") == 0, 0).otherwise(1)
     spans = starts.withColumn("len", F.explode(F.sequence(shortest, F.least(F.lit(pieces.longest), size - F.col("start")))))
     edges = spans.withColumn("piece", F.expr("substring(unit, start + 1, len)")).join(F.broadcast(table), "piece")
     entry = F.struct((F.col("start") * 64 + F.col("start") + F.col("len")).alias("key"), F.struct("score", "id").alias("value"))
     lattice = edges.groupBy("unit").agg(F.first("n").alias("n"), F.map_from_entries(F.collect_list(entry)).alias("edges"))
-    fold = (
-        _viterbi_fold(size, F.col("edges"), pieces.longest, min(pieces.scores) - 10) if pieces.unigram
-        else _merge_fold(size, F.col("edges"))
-    )
+    fold = _viterbi_fold(size, F.col("edges"), pieces.longest, min(pieces.scores) - 10)
     folded = lattice.select("unit", "n", "edges", fold.alias("borders"))
 
     def ids(k: Column) -> Column:
@@ -171,50 +199,10 @@ def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
         )
         return F.when(edge.isNotNull(), F.array(edge["id"])).otherwise(one)
 
-    short = folded.select("unit", "n", F.flatten(F.transform(F.sequence(F.lit(1), F.size("borders") - 1), ids)).alias("ids"))
-    known = spark.sparkContext.broadcast(pieces)
-
-    def long_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([merged(u, known.value) for u in batch.column(0).to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["unit", "n", "ids"])
+    return folded.select("unit", "n", F.flatten(F.transform(F.sequence(F.lit(1), F.size("borders") - 1), ids)).alias("ids"))
 
-    return short.unionByName(units.where(size > LONGEST_FOLD).mapInArrow(long_units, "unit string, n long, ids array<int>"))
 
-
-def merged(unit: str, pieces: Pieces) -> list[int]:
-    """The ids of a long unit: the same joins as in the fold for BPE, or the same best path, in near-linear time."""
-    known = {t: (s, i) for i, (t, s, u) in enumerate(zip(pieces.texts, pieces.scores, pieces.usable)) if u}
-    n = len(unit)
-    if pieces.unigram:
-        best = [(0.0, 0)]
-        for end in range(1, n + 1):
-            ways = [(best[a][0] + known[unit[a:end]][0], a) for a in range(max(0, end - pieces.longest), end) if unit[a:end] in known]
-            best.append(max(ways) if ways else (best[end - 1][0] + min(pieces.scores) - 10, end - 1))
-        borders = [n]
-        while borders[-1]:
-            borders.append(best[borders[-1]][1])
-        borders.reverse()
-    else:
-        after, before, heap = list(range(1, n + 1)), list(range(-1, n - 1)), []
-
-        def offer(a: int) -> None:
-            if 0 <= a and after[a] < n and (found := known.get(unit[a : after[after[a]]])):
-                heapq.heappush(heap, (-found[0], a, after[a], after[after[a]]))
-
-        for a in range(n):
-            offer(a)
-        while heap:
-            _, a, middle, end = heapq.heappop(heap)
-            if after[a] == middle and middle < n and after[middle] == end:
-                after[a], after[middle] = end, -1
-                if end < n:
-                    before[end] = a
-                offer(a)
-                offer(before[a])
-        borders = [0]
-        while borders[-1] < n:
-            borders.append(after[borders[-1]])
+def _ids(unit: str, borders: list[int], pieces: Pieces, known: dict[str, tuple[float, int]]) -> list[int]:
     out: list[int] = []
     for a, b in zip(borders, borders[1:]):
         found = known.get(unit[a:b])
@@ -222,6 +210,45 @@ def merged(unit: str, pieces: Pieces) -> list[int]:
     return out
 
 
+def best_path(unit: str, pieces: Pieces, known: dict[str, tuple[float, int]]) -> list[int]:
+    """The same path as in the lattice, in linear time, for units that are too long for a fold."""
+    best, unknown = [(0.0, 0)], min(pieces.scores) - 10
+    for end in range(1, len(unit) + 1):
+        ways = [(best[a][0] + known[unit[a:end]][0], a) for a in range(max(0, end - pieces.longest), end) if unit[a:end] in known]
+        best.append(max(ways) if ways else (best[end - 1][0] + unknown, end - 1))
+    borders = [len(unit)]
+    while borders[-1]:
+        borders.append(best[borders[-1]][1])
+    return _ids(unit, borders[::-1], pieces, known)
+
+
+def merged(unit: str, pieces: Pieces, known: dict[str, tuple[float, int]]) -> list[int]:
+    """Join the best-scored neighbours, the first of equals, until no two neighbours form a piece."""
+    n = len(unit)
+    if unit in known and n == 1:
+        return [known[unit][1]]
+    after, before, heap = list(range(1, n + 1)), list(range(-1, n - 1)), []
+
+    def offer(a: int) -> None:
+        if 0 <= a and after[a] < n and (found := known.get(unit[a : after[after[a]]])):
+            heapq.heappush(heap, (-found[0], a, after[a], after[after[a]]))
+
+    for a in range(n):
+        offer(a)
+    while heap:
+        _, a, middle, end = heapq.heappop(heap)
+        if after[a] == middle and after[middle] == end:
+            after[a], after[middle] = end, -1
+            if end < n:
+                before[end] = a
+            offer(a)
+            offer(before[a])
+    borders = [0]
+    while borders[-1] < n:
+        borders.append(after[borders[-1]])
+    return _ids(unit, borders, pieces, known)
+
+
 def piece_bytes(pieces: Pieces) -> np.ndarray:
     """What each id stands for in a text."""
     out = np.array([t.replace(SPACE, " ").encode() if u else b"" for t, u in zip(pieces.texts, pieces.usable)], dtype=object)
@@ -249,10 +276,11 @@ def encode_documents(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", te
     read = wrapped(docs, id_col, text_col).select("k1", "k2", F.col(f"row.`{id_col}`").alias("doc_id"), F.col(f"row.`{text_col}`").alias("text"))
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing = Memo(lambda w: tuple(u for u in units_of(w, known.value) if u not in hot.value))
         for batch in batches:
             owner, units = [], []
             for k, text in enumerate(batch.column(2)):
-                own = {u for u in units_of(text.as_py() or "", known.value) if u not in hot.value}
+                own = {u for w in set(words_of(text.as_py() or "", known.value)) for u in missing[w]}
                 owner += [k] * len(own)
                 units += own
             taken = pa.array(owner, pa.int32())
@@ -266,6 +294,8 @@ def encode_documents(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", te
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press, stand_for = zstandard.ZstdDecompressor(), piece_bytes(known.value)
+        more: dict[str, bytes] = {}
+        ids_of = Memo(lambda w: b"".join([hot.value.get(u) or more[u] for u in units_of(w, known.value)]))
         for batch in batches:
             ids, restored = [], []
             for data, own in zip(batch.column(1), batch.column(2)):
@@ -274,8 +304,9 @@ def encode_documents(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", te
                     restored.append(None)
                     continue
                 text = press.decompress(data.as_py()).decode()
-                more = {x["unit"]: np.array(x["ids"], dtype=np.int32).tobytes() for x in own.as_py() or ()}
-                found = np.frombuffer(b"".join([hot.value.get(u) or more[u] for u in units_of(text, known.value)]), dtype=np.int32)
+                more.clear()
+                more.update((x["unit"], np.array(x["ids"], dtype=np.int32).tobytes()) for x in own.as_py() or ())
+                found = np.frombuffer(b"".join([ids_of[w] for w in words_of(text, known.value)]), dtype=np.int32)
                 ids.append(found)
                 restored.append(decoded(found, stand_for, known.value.prefix) == text)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())], names=["doc_id", "ids", "restored"])
