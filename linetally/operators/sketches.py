@@ -4,22 +4,18 @@
   mergeable sketch: repeats, row order and partitioning do not change it.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries merged
   across tasks); the result is always a value present in the data.
-* Frequent items use a Misra-Gries summary per task, built over Arrow
-  batches in ``mapInPandas``. Each task emits at most ``capacity`` counters,
-  which a two-phase sum merges. Every estimate is a lower bound and falls
-  short of the true count by at most N / (capacity + 1) for N input rows,
-  whatever the skew, so one key holding a third of all rows is harmless.
+* Frequent items use ``approx_top_k``, a mergeable sketch of at most ``capacity``
+  keys per task, so one key holding a third of all rows is harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_CAPACITY = 2000
+DEFAULT_CAPACITY = 10_000
 
 
 def approx_distinct(df: DataFrame, key: str, rsd: float = 0.01, name: str = "estimate") -> DataFrame:
@@ -43,44 +39,13 @@ def approx_quantiles(
     return zipped.select(F.col("z.q").alias("q"), F.col("z.v").cast("bigint").alias(out))
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            keys = batch["key"]
-            rows += len(keys)
-            counters = counters.add(keys.value_counts(dropna=False), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame(
-            {
-                "key": pd.Series(list(counters.index) + [None], dtype="object"),
-                "est": pd.Series(list(counters.values) + [0], dtype="int64"),
-                "rows": pd.Series([0] * len(counters) + [rows], dtype="int64"),
-            }
-        )
-
-    return summarize
-
-
-def frequent_items(df: DataFrame, key: str, capacity: int = DEFAULT_CAPACITY) -> tuple[DataFrame, int]:
-    """Misra-Gries estimates per key and the total row count.
-
-    Returns ``(estimates, n)``: ``estimates`` has ``key`` and ``est`` (a lower
-    bound of the true count, short by at most n/(capacity+1)); ``n`` is the
-    number of input rows. The per-task summaries (at most ``capacity`` rows
-    per task) are checkpointed to the shared folder, so the input is scanned
-    once and ``n`` is read from the small summaries.
-    """
-    keys = df.select(F.col(key).cast("string").alias("key"))
-    parts = keys.mapInPandas(_misra_gries(capacity), "key string, est long, rows long").checkpoint(eager=True)
-    # Each task's summary carries one extra row holding only its row count.
-    n = parts.agg(F.sum("rows").cast("bigint").alias("n")).first()["n"] or 0
-    estimates = parts.where(F.col("est") > 0).groupBy("key").agg(F.sum("est").cast("bigint").alias("est"))
-    return estimates, int(n)
+def frequent_items(df: DataFrame, key: str, k: int, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """Up to ``k`` most frequent keys with estimated counts ``est``, and the number of rows ``total``."""
+    top = F.expr(f"approx_top_k(cast(`{key}` as string), {int(k)}, {int(max(k, capacity))})")
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select(F.explode("top").alias("top"), "total").select(
+        F.col("top.item").alias("key"), F.col("top.count").cast("bigint").alias("est"), "total"
+    )
 
 
 def heavy_hitters(
@@ -88,42 +53,33 @@ def heavy_hitters(
 ) -> DataFrame:
     """Keys holding at least ``share`` of all rows, with estimated counts.
 
-    Every key with a true count of at least share·N is returned; a returned
-    key's true count is at least share·N − N/(capacity+1), and its estimate is
-    within N/(capacity+1) of the truth.
+    The cut lies at three quarters of ``share``, so no key is missed and none
+    below half of it appears as long as the sketch errs by less than a quarter.
     """
-    estimates, n = frequent_items(df, key, capacity)
-    cut = n * (share - 1.0 / (capacity + 1))
-    return estimates.where(F.col("est") >= F.lit(cut)).select(F.col("key").alias(key), F.col("est").alias(name))
+    items = frequent_items(df, key, int(2 / share), capacity)
+    return items.where(F.col("est") >= F.col("total") * (0.75 * share)).select(F.col("key").alias(key), F.col("est").alias(name))
 
 
 def approx_top(df: DataFrame, key: str, k: int = 10, capacity: int = DEFAULT_CAPACITY, name: str = "est") -> DataFrame:
-    """Approximate top ``k`` keys by count from Misra-Gries estimates (ties: greater key).
-
-    On a nearly flat distribution the summaries can keep fewer than ``k``
-    keys; then the top ``k`` is counted exactly instead (a two-phase count),
-    so the result always has min(k, distinct keys) rows.
-    """
+    """Approximate top ``k`` keys by count (ties: greater key)."""
     if k < 0:
         raise ValueError(f"K must not be negative, got {k}")
-    estimates, _ = frequent_items(df, key, capacity)
-    top = estimates.orderBy(F.desc("est"), F.desc("key")).limit(k)
-    if top.count() < k:
-        exact = df.groupBy(F.col(key).cast("string").alias("key")).agg(F.count(F.lit(1)).alias("est"))
-        top = exact.orderBy(F.desc("est"), F.desc("key")).limit(k)
+    top = frequent_items(df, key, max(k, 1), capacity).orderBy(F.desc("est"), F.desc("key")).limit(k)
     return top.select(F.col("key").alias(key), F.col("est").alias(name))
 
 
-def sampled_counts(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Counts per key over a Bernoulli sample, with the scaled-up estimate.
+def sampled_counts(
+    df: DataFrame, key: str, fraction: float = 0.01, seed: int = 42, position: Sequence[str] = ("path", "offset")
+) -> DataFrame:
+    """Counts per key over a sample of rows, with the scaled-up estimate.
 
-    Each row is kept independently with probability ``fraction``; the seed
-    fixes the sample for a given input layout. Returns ``key``, ``sampled``
-    and ``est_visits`` = sampled / fraction.
+    A seeded hash of the row's ``position`` decides whether it is kept, so the
+    same rows and seed give the same sample in any layout; copies of a row share
+    its fate. Returns ``key``, ``sampled`` and ``est_visits`` = sampled / fraction.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError(f"fraction must be in (0, 1], got {fraction}")
     scale = round(1.0 / fraction)
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("sampled"))
+    lot = F.pmod(F.xxhash64(F.lit(seed), *position), F.lit(1_000_000))
+    counted = df.where(lot < round(fraction * 1_000_000)).groupBy(key).agg(F.count(F.lit(1)).alias("sampled"))
     return counted.withColumn("est_visits", (F.col("sampled") * F.lit(scale)).cast("bigint"))

@@ -8,7 +8,7 @@ tabs, punctuation and Unicode form stay as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.columns import contains_term, line_tokens
@@ -59,41 +59,30 @@ def sensitive_lines_per_file(lines: DataFrame, term: str = DEFAULT_TERM) -> Data
 
 
 class SensitiveCounter:
-    """The flagged-line counter of a word-count run, read after an action.
+    """The flagged-line counter of a word-count run."""
 
-    The value comes from a Spark ``Observation`` filled while the word-count
-    job scans its input. When the observation has no value (a run whose
-    input yields no tokens produces no observed row), it falls back to the
-    plain aggregate of :func:`sensitive_line_count`, which is authoritative.
-    """
-
-    def __init__(self, lines: DataFrame, term: str, observation: Observation):
-        self._lines = lines
+    def __init__(self, tally: DataFrame, term: str):
+        self._tally = tally
         self.term = term
         self.group = COUNTER_GROUP
-        self._observation = observation
 
     def value(self) -> int:
-        try:
-            got = self._observation.get
-            if got and got.get("n_lines") is not None:
-                return int(got["n_lines"])
-        except Exception:
-            pass
-        return int(sensitive_line_count(self._lines, self.term).first()["n_lines"])
+        found = self._tally.where("word is null").first()
+        return int(found["n"]) if found else 0
 
     def as_dict(self) -> dict:
         return {"group": self.group, "name": self.term, "value": self.value()}
 
 
 def word_count_with_counter(lines: DataFrame, term: str = DEFAULT_TERM) -> tuple[DataFrame, SensitiveCounter]:
-    """Word counts and the sensitive-line counter from one scan of the input.
+    """Word counts and the sensitive-line counter from one aggregate over one scan.
 
-    The counter is observed on the line stream directly below the word-count
-    aggregate, where each input row passes exactly once. Read it with
-    ``counter.value()`` after the first action on the returned counts.
+    Each line with the term adds a NULL to its words, which no token can be, so
+    the count of NULL is the counter. It is part of the aggregate's result and
+    stays right when Spark runs a stage again. The tally is checkpointed, so
+    both results read it without a second scan.
     """
-    obs = Observation(f"sensitive_{term}")
-    observed = lines.select("line").observe(obs, F.count_if(contains_term("line", term)).alias("n_lines"))
-    counts = word_count(observed)
-    return counts, SensitiveCounter(lines, term, obs)
+    marks = F.when(contains_term("line", term), F.array(F.lit(None).cast("string"))).otherwise(F.array().cast("array<string>"))
+    words = lines.select(F.explode(F.concat(F.coalesce(line_tokens("line"), F.array().cast("array<string>")), F.coalesce(marks, F.array().cast("array<string>")))).alias("word"))
+    tally = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    return tally.where("word is not null"), SensitiveCounter(tally, term)

@@ -63,18 +63,21 @@ def top_visitors_per_server(lines: DataFrame, k: int = 10, marker: str = "/data/
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per (path, offset): repeated deliveries of a line count once.
 
-    Keyed on the position only, so the law "one row per distinct (path,
-    offset)" holds whatever the copies carry. Spark keeps a partial phase
-    before the shuffle, dropping copies within each task; comparing short
-    keys is also cheaper than hashing whole lines.
+    Copies of a position carry the same line, so whole rows are compared. That
+    plans as a hash aggregate, which drops copies within each task before the
+    shuffle and never sorts the lines.
     """
-    cols = [c for c in ("path", "offset", "line", "received") if c in lines.columns]
-    return lines.select(*cols).dropDuplicates(["path", "offset"])
+    return lines.select(*[c for c in ("path", "offset", "line", "received") if c in lines.columns]).distinct()
 
 
 def visits_per_ip_deduped(lines: DataFrame) -> DataFrame:
-    """Visits per client key counting each (path, offset) once."""
-    return visits_per_ip(dedupe_lines(lines.select("path", "offset", "line")))
+    """Visits per client key counting each (path, offset) once; only the short key is shuffled."""
+    return client_positions(lines).groupBy("ip").agg(F.count(F.lit(1)).alias("visits"))
+
+
+def client_positions(lines: DataFrame) -> DataFrame:
+    """The client key of each distinct (path, offset)."""
+    return lines.select("path", "offset", client_key("line").alias("ip")).distinct()
 
 
 def lines_per_file(lines: DataFrame) -> DataFrame:

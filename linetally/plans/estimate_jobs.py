@@ -66,6 +66,7 @@ def approx_traffic_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_visits_per_ip(spark: SparkSession, tables_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Visits per client estimated from a 1% Bernoulli sample of lines."""
-    out = sketches.sampled_counts(_keys(spark, tables_dir), "ip", 0.01, seed)
+    """Visits per client estimated from a 1% sample of lines."""
+    lines = read_line_table(spark, tables_dir, "access_log").select("path", "offset", client_key("line").alias("ip"))
+    out = sketches.sampled_counts(lines, "ip", 0.01, seed)
     return out.select("ip", "sampled", "est_visits")

@@ -125,11 +125,24 @@ TRAFFIC_TOTALS = "msisdn string, up_packets long, down_packets long, up_bytes lo
 SUMS = ["up_packets", "down_packets", "up_bytes", "down_bytes"]
 
 
+def _within_range(store: BatchStore, new: DataFrame, part: str) -> DataFrame:
+    """``new`` sums, raising if one added to the stored total leaves the 64-bit range, so such a batch is never published."""
+    old = stored_traffic_totals(store, part).select("msisdn", *[F.col(c).alias(f"old_{c}") for c in SUMS])
+
+    def checked(c: str) -> Column:
+        total = F.try_add(F.col(c), F.coalesce(F.col(f"old_{c}"), F.lit(0)))
+        return F.when(total.isNull(), F.raise_error(F.lit(f"64-bit overflow in stored {c}"))).otherwise(F.col(c)).cast("bigint").alias(c)
+
+    rest = [c for c in new.columns if c not in ("msisdn", *SUMS)]
+    return new.join(old, "msisdn", "left").select("msisdn", *[checked(c) for c in SUMS], *rest)
+
+
 def merge_traffic_files(store: BatchStore, lines: DataFrame) -> MergeReport:
     """Add each pending traffic file's sums per subscriber."""
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
-        return {"data": traffic.traffic_totals(records.scan_traffic(good.select("path", "offset", "line"), validate=False))}
+        new = traffic.traffic_totals(records.scan_traffic(good.select("path", "offset", "line"), validate=False))
+        return {"data": _within_range(store, new, "data")}
 
     return merge_batches(store, lines, F.col("path"), records.traffic_reject_reason("line"), parts)
 
@@ -151,7 +164,7 @@ def merge_routed_traffic_files(store: BatchStore, lines: DataFrame) -> MergeRepo
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
         routed = traffic.routed_traffic_totals(records.scan_traffic(good.select("path", "offset", "line"), validate=False))
-        return {f"route={r}": routed.where(F.col("route") == r).drop("route") for r in (0, 1)}
+        return {f"route={r}": _within_range(store, routed.where(F.col("route") == r).drop("route"), f"route={r}") for r in (0, 1)}
 
     return merge_batches(store, lines, F.col("path"), records.traffic_reject_reason("line"), parts)
 

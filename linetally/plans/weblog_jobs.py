@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.operators import weblog
 from linetally.operators.ranking import top_k
@@ -67,7 +68,7 @@ def two_job_top_visitors(spark: SparkSession, tables_dir: str, out_dir: str | No
     saved = scan_key_counts(read_text_files(spark, counts_dir))
     best = top_k(saved, 10, key="ip", value="visits")
     written = sink.write_tsv(best, top_dir, ["ip", "visits"], order_by=[best.visits.desc(), best.ip.desc()])
-    return split_last_tab(written, "ip", "visits")
+    return split_last_tab(written, "ip", "visits").orderBy(F.desc("visits"), F.desc("ip"))
 
 
 TWO_JOB_TOP_VISITORS_SQL = TOP_VISITORS_SQL

@@ -121,5 +121,7 @@ def write_routed(
     checked = _checked(df, cols + [route]).orderBy(route, key)
     out = checked.select(tsv_line(cols).alias("line"), F.col(route))
     _publish(lambda p: _writer(out, compression).partitionBy(route).text(p), spark, path)
+    if not any(n.startswith(f"{route}=") for n in fs.list_names(spark, path)):
+        return spark.createDataFrame([], f"line string, `{route}` {route_type}")
     back = spark.read.text(path)
     return back.select(F.col("value").alias("line"), F.col(route).cast(route_type).alias(route))

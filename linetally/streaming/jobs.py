@@ -265,10 +265,11 @@ HOUR_OPEN_FOR = "INTERVAL 3 HOURS"
 def hourly_visits(lines: DataFrame) -> DataFrame:
     """Visits per request hour with the lateness rule of :func:`weblog.timely_hours`.
 
-    ``last_received`` feeds the closing of hours, and a watermark on the hour
-    lets Spark drop the state of long-closed hours.
+    ``last_received`` feeds the closing of hours. There is no watermark, because
+    it would drop lines of older files that arrive after newer ones; the state is
+    one row per hour.
     """
-    return weblog.timely_hours(lines).withWatermark("hour", "4 hours").groupBy("hour").agg(
+    return weblog.timely_hours(lines).groupBy("hour").agg(
         F.count(F.lit(1)).alias("visits"), F.max("received").alias("last_received")
     )
 

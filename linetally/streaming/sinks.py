@@ -126,8 +126,7 @@ def latest_per_key(spark: SparkSession, root: str, schema: str, keys: Sequence[s
     """The current table: for each key, its row from the latest epoch that emitted it."""
     log = read_changelog(spark, root, schema, upto)
     values = [c for c in log.columns if c not in keys and c != "epoch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return log.groupBy(*keys).agg(*[F.max_by(c, "epoch").alias(c) for c in values])
 
 
 def latest_epoch(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:

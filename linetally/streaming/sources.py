@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linetally.sinks.fs import is_folder
+from linetally.sources.tables import table_path
+
 ACCESS_LOG_SCHEMA = "path string, offset long, line string, received timestamp"
 LINE_SCHEMA = "path string, offset long, line string"
 
@@ -29,5 +32,7 @@ def read_line_stream(
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one named table (``<name>.parquet``) of a tables folder."""
+    """Stream one named table (``<name>.parquet``, a file or a folder of part files) of a tables folder."""
+    if is_folder(spark, table_path(tables_dir, name)):
+        return read_line_stream(spark, table_path(tables_dir, name), schema, None, max_files_per_trigger)
     return read_line_stream(spark, tables_dir, schema, f"{name}.parquet", max_files_per_trigger)
