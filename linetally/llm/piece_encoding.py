@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from linetally.llm.rows import saved, wrapped
 from linetally.sources.tables import read_table
 
 #: Units kept in each task's dictionary.
-HOT_UNITS = 200_000
+HOT_UNITS = 800_000
 #: Units with more characters skip the lattice, whose fold takes quadratic time.
 LONGEST_FOLD = 48
 SPACE = "▁"
@@ -107,7 +108,7 @@ def units_of(word: str, pieces: Pieces) -> list[str]:
 class Memo(dict):
     """Values of words, made when first asked for; forgotten when there are too many."""
 
-    def __init__(self, make, most: int = 200_000):
+    def __init__(self, make, most: int = 500_000):
         super().__init__()
         self.make, self.most = make, most
 
@@ -270,8 +271,9 @@ def encode_documents(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", te
     known = sc.broadcast(pieces)
     counted = docs.select(text_col).mapInArrow(lambda b: _count_units(known, b), "unit string, n long")
     table = saved(encode_units(counted.groupBy("unit").agg(F.sum("n").alias("n")), pieces), "units")
-    top = table.orderBy(F.desc("n"), "unit").limit(HOT_UNITS).select("unit", "ids").toArrow()
-    hot = sc.broadcast({u: np.array(i, dtype=np.int32).tobytes() for b in top.to_batches(20_000) for u, i in zip(*(c.to_pylist() for c in b.columns))})
+    top = table.orderBy(F.desc("n"), "unit").limit(HOT_UNITS).toArrow()
+    hot = sc.broadcast({u: np.array(i, dtype=np.int32).tobytes() for b in top.to_batches(20_000) for u, i in zip(b["unit"].to_pylist(), b["ids"].to_pylist())})
+    least = pc.min(top["n"]).as_py() or 0
     del top
     read = wrapped(docs, id_col, text_col).select("k1", "k2", F.col(f"row.`{id_col}`").alias("doc_id"), F.col(f"row.`{text_col}`").alias("text"))
 
@@ -311,8 +313,9 @@ def encode_documents(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", te
                 restored.append(decoded(found, stand_for, known.value.prefix) == text)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())], names=["doc_id", "ids", "restored"])
 
-    wanted = read.select("k1", "k2", "text").mapInArrow(rare, "k1 long, k2 long, unit string").distinct()
-    entries = wanted.join(table.select("unit", "ids"), "unit").groupBy("k1", "k2").agg(F.collect_list(F.struct("unit", "ids")).alias("own"))
+    wanted = read.select("k1", "k2", "text").mapInArrow(rare, "k1 long, k2 long, unit string")
+    cold = table.where(F.col("n") <= least).select("unit", "ids")
+    entries = wanted.join(cold, "unit").groupBy("k1", "k2").agg(F.collect_set(F.struct("unit", "ids")).alias("own"))
     texts = read.mapInArrow(packed, f"k1 long, k2 long, doc_id {kind}, packed binary")
     return texts.join(entries, ["k1", "k2"], "left").select("doc_id", "packed", "own").mapInArrow(
         encode, f"doc_id {kind}, ids array<int>, restored boolean"
