@@ -127,11 +127,11 @@ def repeated_spans(
 def without_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the given spans cut from their texts."""
     joined = wrapped(docs, id_col, text_col).join(spans.select("k1", "spans"), "k1", "left").select("row", "spans")
-    at = docs.columns.index(text_col)
+    at, width = docs.columns.index(text_col), len(docs.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fields = [pc.struct_field(batch.column(0), i) for i in range(len(docs.columns))]
+            fields = [pc.struct_field(batch.column(0), i) for i in range(width)]
             new = fields[at].to_pylist()
             for i in np.flatnonzero(batch.column(1).is_valid().to_numpy(zero_copy_only=False)):
                 for s in reversed(batch.column(1)[i].as_py()):
