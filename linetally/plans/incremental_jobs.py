@@ -206,6 +206,20 @@ def visits_per_ip_incremental(spark: SparkSession, tables_dir: str, store_dir: s
     return stored_visits(store)
 
 
+def compact_batch_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge a store of many commits into one snapshot and keep committing on top; returns visits per client.
+
+    About half of the log files are committed first, then the store is
+    compacted and all files are offered: those merged before are skipped.
+    """
+    store = _store(spark, "compact_batch_store", store_dir)
+    log = read_line_table(spark, tables_dir, "access_log")
+    merge_log_files(store, log.where(F.pmod(F.xxhash64("path"), F.lit(2)) == 0))
+    store.compact({"data": stored_visits(store)})
+    merge_log_files(store, log)
+    return stored_visits(store)
+
+
 # Word counts and the sensitive-line counter, one batch per file -------------
 
 WORDS = "word string, n long"

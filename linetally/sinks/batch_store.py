@@ -106,7 +106,7 @@ class BatchStore:
         def write(staging: str) -> None:
             for name, data in parts.items():
                 data.write.mode("errorifexists").parquet(f"{staging}/{name}")
-            batch_ids.select(F.col("batch_id").cast("string")).distinct().coalesce(1).write.parquet(
+            batch_ids.select(F.col("batch_id").cast("string")).distinct().write.parquet(
                 f"{staging}/batches"
             )
 
@@ -137,7 +137,7 @@ class BatchStore:
         try:
             for name, df in merged.items():
                 df.write.mode("errorifexists").parquet(f"{staging}/{name}")
-            batches.coalesce(1).write.parquet(f"{staging}/batches")
+            batches.write.parquet(f"{staging}/batches")
             fs.mkdirs(self.spark, f"{self.root}/compactions")
             if not fs.rename(self.spark, staging, f"{self.root}/compactions/{upto:08d}"):
                 return None

@@ -64,3 +64,8 @@ def test_no_sort_aggregates(spark, tmp_path):
     latest = sinks.latest_per_key(spark, str(tmp_path / "c"), "ip string, visits long", ["ip"])
     for df in (weblog.dedupe_lines(log), weblog.visits_per_ip_deduped(log), latest):
         assert "SortAggregate" not in df._jdf.queryExecution().toString()
+
+
+def test_compacted_store_equals_a_full_count(spark, small):
+    got = sorted(map(tuple, incremental_jobs.compact_batch_store(spark, small).collect()))
+    assert got == sorted(map(tuple, weblog_jobs.visits_per_ip(spark, small).collect()))
