@@ -15,7 +15,7 @@ def checked_sum(col: Column | str, name: str | None = None) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     label = name or (col if isinstance(col, str) else "sum")
-    total = F.sum(c.cast("decimal(19,0)"))
+    total = F.sum(c.cast("decimal(20,0)"))
     wrong = F.raise_error(F.lit(f"64-bit overflow in sum of {label}"))
     out = F.when(total.between(F.lit(-(2**63)), F.lit(2**63 - 1)) | total.isNull(), total.cast("bigint")).otherwise(wrong)
     return out.cast("bigint").alias(label)

@@ -33,14 +33,16 @@ def ancestor_folders(path: Column) -> Column:
 def dir_usage(entries: DataFrame) -> DataFrame:
     """Per directory: ``files`` and ``bytes`` of all files below it at any depth.
 
-    Each file is expanded to its ancestor paths (bounded by path depth) and
-    counted per ancestor with a map-side phase; the directory list is then
-    joined on equality. No directory is compared with every file.
+    Files are first added up per folder that holds them. Only these folders are
+    expanded to their ancestor paths (bounded by path depth) and added up again;
+    the directory list is then joined on equality.
     """
-    files = entries.where(F.col("kind") == F.lit("File")).select(
-        F.explode(ancestor_folders(F.col("path"))).alias("dir"), "length"
-    )
-    usage = files.groupBy("dir").agg(F.count(F.lit(1)).alias("files"), checked_sum("length", "bytes"))
+    name = F.substring_index("path", "/", -1)
+    folder = F.substring(F.col("path"), F.lit(1), F.length("path") - F.length(name))
+    files = entries.where((F.col("kind") == F.lit("File")) & F.col("path").contains("/"))
+    held = files.groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("files"), checked_sum("length", "bytes"))
+    above = held.select(F.explode(ancestor_folders(F.col("folder"))).alias("dir"), "files", "bytes")
+    usage = above.groupBy("dir").agg(F.sum("files").alias("files"), checked_sum("bytes"))
     dirs = entries.where(F.col("kind") == F.lit("Directory")).select(F.col("path").alias("dir"))
     joined = dirs.join(usage, "dir", "left")
     return joined.select(

@@ -86,3 +86,17 @@ def word_count_with_counter(lines: DataFrame, term: str = DEFAULT_TERM) -> tuple
     words = lines.select(F.explode(F.concat(F.coalesce(line_tokens("line"), F.array().cast("array<string>")), F.coalesce(marks, F.array().cast("array<string>")))).alias("word"))
     tally = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     return tally.where("word is not null"), SensitiveCounter(tally, term)
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """Per word and file: occurrences ``n``, ``files`` with the word, and ``weight`` = n * ln(all files / files).
+
+    Repeated deliveries of a line count once. Files per word are counted and
+    joined back, so the files of a very common word never meet in one task.
+    """
+    once = lines.select("path", "offset", "line").distinct()
+    held = once.select("path", F.explode(line_tokens("line")).alias("word")).groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
+    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = lines.select("path").distinct().count()
+    weight = F.col("n") * F.log(F.lit(float(all_files)) / F.col("files"))
+    return held.join(spread, "word").select("word", "path", "n", "files", weight.alias("weight"))

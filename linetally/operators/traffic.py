@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.columns import route_of, strip_bom
+from linetally.functions.columns import file_name, parent_folder, route_of, strip_bom
 from linetally.operators.aggregates import checked_sum
 from linetally.operators.ranking import top_k, top_k_per_group
 from linetally.sources.records import MEASURES, scan_traffic
@@ -75,3 +75,27 @@ def traffic_totals_deduped(lines: DataFrame) -> DataFrame:
     """
     records = lines.select(strip_bom("line").alias("line")).distinct()
     return traffic_totals(scan_traffic(records))
+
+
+def probe_busy_hours(lines: DataFrame) -> DataFrame:
+    """Per probe and UTC day: the hour with the most payload (ties: the earlier), its payload and the day's.
+
+    The probe is the folder of the file. Records sent twice by a probe count
+    once, in whichever file they come. Records whose first field is not a time in
+    epoch milliseconds are left out; a malformed line fails the job.
+    """
+    record = strip_bom("line").alias("line")
+    once = lines.select(file_name(parent_folder("path")).alias("path"), record).distinct()
+    typed = scan_traffic(once, texts={"sent": 0})
+    timed = typed.where(F.coalesce(F.col("sent").rlike(r"^[0-9]{13} *\z"), F.lit(False)))
+    second = F.substring("sent", 1, 10).cast("bigint")
+    payload = F.col("up_bytes").cast("decimal(20,0)") + F.col("down_bytes")
+    hours = timed.groupBy(F.col("path").alias("probe"), (second - F.pmod(second, F.lit(3600))).alias("hour")).agg(
+        checked_sum(payload, "hour_bytes")
+    )
+    day = F.date_from_unix_date(F.floor(F.col("hour") / 86400).cast("int")).alias("day")
+    best = F.max(F.struct("hour_bytes", (-F.col("hour")).alias("earliest"))).alias("best")
+    days = hours.groupBy("probe", day).agg(best, checked_sum("hour_bytes", "day_bytes"))
+    return days.select(
+        "probe", "day", F.timestamp_seconds(-F.col("best.earliest")).alias("busy_hour"), "best.hour_bytes", "day_bytes"
+    )

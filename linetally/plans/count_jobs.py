@@ -88,3 +88,17 @@ MERGED_TOP_K_SQL = (
     "SELECT ip, sum(visits)::BIGINT AS visits FROM (" + KEY_COUNTS_SQL + ") GROUP BY ip "
     "ORDER BY visits DESC, ip DESC LIMIT 10"
 )
+
+
+def saved_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients whose saved visits differ from a fresh count of the same log file."""
+    return counts.saved_count_audit(_key_counts(spark, tables_dir), read_line_table(spark, tables_dir, "access_log"))
+
+
+SAVED_COUNT_AUDIT_SQL = (
+    "WITH s AS (SELECT regexp_extract(path, '([^/]*)/[^/]*$', 1) AS run, ip, sum(visits)::BIGINT AS saved FROM (" + KEY_COUNTS_SQL + ") GROUP BY 1, 2), "
+    "c AS (SELECT concat_ws('-', regexp_extract(path, 'access\\.log-([^/]*)$', 1), regexp_extract(path, '([^/]*)/access\\.log-[^/]*$', 1)) AS run, "
+    "split_part(line, ' ', 1) AS ip, count(*) AS counted FROM access_log GROUP BY 1, 2) "
+    "SELECT run, ip, coalesce(saved, 0) AS saved, coalesce(counted, 0) AS counted FROM s FULL JOIN c USING (run, ip) "
+    "WHERE run IN (SELECT run FROM s) AND coalesce(saved, 0) <> coalesce(counted, 0)"
+)

@@ -33,7 +33,7 @@ class BatchRejected(RuntimeError):
     """Some batches held malformed lines and were not merged."""
 
 
-# At most this many rejected batch ids are listed in a report; the count is exact.
+# At most this many rejected batch ids are brought to the driver for a report.
 REPORTED_REJECTS = 1000
 
 
@@ -42,13 +42,15 @@ class MergeReport:
     """What one run of an incremental job did.
 
     ``rejected`` lists the first rejected batch ids in id order (at most
-    ``REPORTED_REJECTS``); ``n_rejected`` counts all of them.
+    ``REPORTED_REJECTS``); ``n_rejected`` counts all of them and
+    ``rejected_ids`` holds them all (column ``batch_id``).
     """
 
     commit: int | None
     merged: int
     rejected: list[str]
     n_rejected: int = 0
+    rejected_ids: DataFrame | None = None
 
 
 def merge_batches(
@@ -79,7 +81,7 @@ def merge_batches(
     if merged:
         good = with_batch_ids(pending, good_ids, "left_semi", n=merged)
         seq = store.commit(build_parts(good), good_ids)
-    return MergeReport(seq, merged, rejected, n_rejected)
+    return MergeReport(seq, merged, rejected, n_rejected, bad_ids)
 
 
 def _store(spark: SparkSession, name: str, store_dir: str | None) -> BatchStore:
@@ -125,9 +127,9 @@ TRAFFIC_TOTALS = "msisdn string, up_packets long, down_packets long, up_bytes lo
 SUMS = ["up_packets", "down_packets", "up_bytes", "down_bytes"]
 
 
-def _within_range(store: BatchStore, new: DataFrame, part: str) -> DataFrame:
+def _within_range(new: DataFrame, stored: DataFrame) -> DataFrame:
     """``new`` sums, raising if one added to the stored total leaves the 64-bit range, so such a batch is never published."""
-    old = stored_traffic_totals(store, part).select("msisdn", *[F.col(c).alias(f"old_{c}") for c in SUMS])
+    old = stored.select("msisdn", *[F.col(c).alias(f"old_{c}") for c in SUMS])
 
     def checked(c: str) -> Column:
         total = F.try_add(F.col(c), F.coalesce(F.col(f"old_{c}"), F.lit(0)))
@@ -142,7 +144,7 @@ def merge_traffic_files(store: BatchStore, lines: DataFrame) -> MergeReport:
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
         new = traffic.traffic_totals(records.scan_traffic(good.select("path", "offset", "line"), validate=False))
-        return {"data": _within_range(store, new, "data")}
+        return {"data": _within_range(new, stored_traffic_totals(store))}
 
     return merge_batches(store, lines, F.col("path"), records.traffic_reject_reason("line"), parts)
 
@@ -164,7 +166,7 @@ def merge_routed_traffic_files(store: BatchStore, lines: DataFrame) -> MergeRepo
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
         routed = traffic.routed_traffic_totals(records.scan_traffic(good.select("path", "offset", "line"), validate=False))
-        return {f"route={r}": _within_range(store, routed.where(F.col("route") == r).drop("route"), f"route={r}") for r in (0, 1)}
+        return {"route=": _within_range(routed, stored_routed_totals(store))}
 
     return merge_batches(store, lines, F.col("path"), records.traffic_reject_reason("line"), parts)
 
@@ -230,8 +232,8 @@ def merge_text_files(store: BatchStore, lines: DataFrame, term: str = text.DEFAU
     """Add each pending file's word counts and flagged-line count in one commit."""
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
-        body = good.select("line")
-        return {"words": text.word_count(body), "counter": text.sensitive_line_count(body, term)}
+        words, counter = text.word_count_with_counter(good.select("line"), term)
+        return {"words": words, "counter": store.spark.createDataFrame([(term, counter.value())], COUNTER)}
 
     return merge_batches(store, lines, F.col("path"), None, parts)
 

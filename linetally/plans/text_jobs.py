@@ -90,8 +90,13 @@ def word_count_with_counter(spark: SparkSession, tables_dir: str, out_dir: str |
     ``group<TAB>name<TAB>value`` in the hidden file ``_counters`` of the
     output folder, which text readers of the folder skip.
     """
-    out = out_dir or new_output_dir(spark, "word_count_with_counter")
-    counts, counter = text.word_count_with_counter(_lines(spark, tables_dir), TERM)
+    return save_word_counts(_lines(spark, tables_dir), out_dir or new_output_dir(spark, "word_count_with_counter"), TERM)
+
+
+def save_word_counts(lines: DataFrame, out: str, term: str) -> DataFrame:
+    """Write the words and the counter of ``lines`` to the new folder ``out``; returns the words."""
+    spark = lines.sparkSession
+    counts, counter = text.word_count_with_counter(lines, term)
     written = write_tsv(counts, out, ["word", "n"], order_by=["word"])
     c = counter.as_dict()
     fs.write_small_text(spark, f"{out}/_counters/part-00000", f"{c['group']}\t{c['name']}\t{c['value']}\n")
@@ -109,3 +114,22 @@ def read_counters(spark: SparkSession, out_dir: str) -> DataFrame:
         raise FileNotFoundError(f"no counters in {out_dir}")
     lines = spark.read.text(f"{out_dir}/_counters").withColumnRenamed("value", "line")
     return split_fields(lines, ["group", "name", "value"], ["string", "string", "bigint"])
+
+
+def word_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A search index: for each word its files, how often it occurs there and how telling it is.
+
+    Saved as Parquet in word order, so a filter on ``word`` reads only the files
+    and row groups that can hold it.
+    """
+    out = out_dir or new_output_dir(spark, "word_index")
+    text.word_index(_lines(spark, tables_dir)).orderBy("word", "path").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+WORD_INDEX_SQL = (
+    "SELECT word, path, n, files, n * ln((SELECT count(DISTINCT path) FROM text_lines)::DOUBLE / files) AS weight FROM ("
+    "SELECT word, path, count(*) AS n, count(*) OVER (PARTITION BY word) AS files FROM ("
+    "SELECT path, unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM (SELECT DISTINCT path, \"offset\", line FROM text_lines) "
+    "WHERE line = '' OR rtrim(line, ' ') <> '') GROUP BY word, path)"
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators import weblog
+from linetally.operators import requests, weblog
 from linetally.operators.ranking import top_k
 from linetally.plans.readback import split_last_tab
 from linetally.sinks import text as sink
@@ -225,3 +225,66 @@ HOURLY_VISITS_SQL = (
     "'%d/%b/%Y:%H:%M:%S')::TIMESTAMP) AS hour, received FROM access_log) "
     "WHERE hour IS NOT NULL AND received IS NOT NULL AND received::TIMESTAMP <= hour + INTERVAL 3 HOUR GROUP BY hour"
 )
+
+
+def load_access_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed requests saved by UTC request day; all other lines go to a quarantine with their positions.
+
+    One write makes both: ``kind=request/day=<date>/`` holds the requests and
+    ``kind=quarantine/`` the unchanged lines. Large days are spread over several
+    writers and small ones share files. Returns the requests.
+    """
+    out = out_dir or new_output_dir(spark, "load_access_log")
+    well_formed = F.col("well_formed")
+    rows = requests.parsed_lines(_log(spark, tables_dir)).select(
+        "path", "offset", F.when(~well_formed, F.col("line")).alias("line"),
+        *[F.when(well_formed, F.col(c)).alias(c) for c in requests.REQUEST_COLUMNS[2:]],
+        F.when(well_formed, F.lit("request")).otherwise(F.lit("quarantine")).alias("kind"),
+        F.when(well_formed, requests.utc_day("requested")).alias("day"),
+    )
+    rows.hint("rebalance", F.col("kind"), F.col("day")).write.partitionBy("kind", "day").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).where("kind = 'request'").select(*requests.REQUEST_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that :func:`load_access_log` could not read as requests: path, offset, line."""
+    schema = "path string, offset long, line string, kind string"
+    return spark.read.schema(schema).parquet(out_dir).where("kind = 'quarantine'").drop("kind")
+
+
+LOAD_ACCESS_LOG_SQL = (
+    "SELECT path, \"offset\", e.ip AS ip, e.user AS user, try_strptime(e.at, '%d/%b/%Y:%H:%M:%S')::TIMESTAMP AS requested, "
+    "e.request AS request, TRY_CAST(e.status AS INTEGER) AS status, TRY_CAST(e.bytes AS BIGINT) AS bytes, e.referer AS referer, e.agent AS agent "
+    "FROM (SELECT path, \"offset\", regexp_extract(any_value(line), "
+    "'^([^ ]+) ([^ ]+) ([^ ]+) \\[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) \\+0000\\] "
+    "\"([^\"]*)\" ([0-9]{3}) (-|[0-9]+) \"([^\"]*)\" \"([^\"]*)\"$', "
+    "['ip', 'identity', 'user', 'at', 'request', 'status', 'bytes', 'referer', 'agent']) AS e FROM access_log GROUP BY path, \"offset\") "
+    "WHERE try_strptime(e.at, '%d/%b/%Y:%H:%M:%S') IS NOT NULL AND (e.bytes = '-' OR TRY_CAST(e.bytes AS BIGINT) IS NOT NULL)"
+)
+
+
+def daily_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, clients, first-time clients, server errors and bytes sent for each day."""
+    return requests.daily_site_report(requests.requests(_log(spark, tables_dir)))
+
+
+DAILY_SITE_REPORT_SQL = (
+    "SELECT day, count(*) AS requests, count(DISTINCT ip) AS clients, count(DISTINCT ip) FILTER (WHERE day = first_day) AS new_clients, "
+    "count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors, coalesce(sum(bytes), 0)::BIGINT AS bytes FROM ("
+    "SELECT *, requested::DATE AS day, min(requested::DATE) OVER (PARTITION BY ip) AS first_day FROM (" + LOAD_ACCESS_LOG_SQL + ")) GROUP BY day"
+)
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's requests grouped into sessions that end after 30 minutes without one."""
+    return requests.client_sessions(_log(spark, tables_dir))
+
+
+CLIENT_SESSIONS_SQL = (
+    "SELECT ip, min(t) AS session_start, max(t) AS session_end, count(*) AS requests FROM ("
+    "SELECT ip, t, sum(fresh) OVER (PARTITION BY ip ORDER BY t) AS session FROM ("
+    "SELECT ip, t, CASE WHEN t - lag(t) OVER (PARTITION BY ip ORDER BY t) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh FROM ("
+    "SELECT split_part(line, ' ', 1) AS ip, try_strptime(regexp_extract(line, "
+    "'\\[(\\d{2}/[A-Za-z]{3}/\\d{4}:\\d{2}:\\d{2}:\\d{2}) \\+0000\\]', 1), '%d/%b/%Y:%H:%M:%S')::TIMESTAMP AS t "
+    "FROM (SELECT DISTINCT path, \"offset\", line FROM access_log)) WHERE t IS NOT NULL)) GROUP BY ip, session"
+)

@@ -100,12 +100,17 @@ class BatchStore:
         """Atomically add named parts of rows and record ``batch_ids`` (column ``batch_id``).
 
         Each part is its own folder in the commit (for example one per
-        output route), so parts stay apart and are read back by name.
+        output route), so parts stay apart and are read back by name. A name
+        that ends with ``=`` is a column: one write makes a part
+        ``<column>=<value>`` of the rows with each value.
         """
 
         def write(staging: str) -> None:
             for name, data in parts.items():
-                data.write.mode("errorifexists").parquet(f"{staging}/{name}")
+                if name.endswith("="):
+                    data.write.mode("append").partitionBy(name[:-1]).parquet(staging)
+                else:
+                    data.write.mode("errorifexists").parquet(f"{staging}/{name}")
             batch_ids.select(F.col("batch_id").cast("string")).distinct().write.parquet(
                 f"{staging}/batches"
             )

@@ -68,13 +68,14 @@ def _split_once(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     return lines.select(*keep, F.explode(F.array(fields("line"))).alias("_f"))
 
 
-def scan_traffic(lines: DataFrame, validate: bool = True) -> DataFrame:
+def scan_traffic(lines: DataFrame, validate: bool = True, texts: dict[str, int] | None = None) -> DataFrame:
     """Mobile traffic lines as typed records.
 
     ``msisdn`` is field 1 as exact text; ``up_packets``, ``down_packets``,
     ``up_bytes`` and ``down_bytes`` are fields 6 to 9 as longs. A line with
     fewer than ten fields, or a bad number among fields 6 to 9, fails the job.
-    Other fields are never checked. ``path`` and ``offset`` pass through.
+    Other fields are never checked; ``texts`` names those to return as text.
+    ``path`` and ``offset`` pass through.
     """
     keep = _keep(lines, ["path", "offset"])
     parts = _split_once(lines, keep)
@@ -84,6 +85,7 @@ def scan_traffic(lines: DataFrame, validate: bool = True) -> DataFrame:
         *keep,
         field(F.col("_f"), TRAFFIC_MSISDN).alias("msisdn"),
         *[parse_long(field(F.col("_f"), i)).alias(name) for name, i in TRAFFIC_MEASURES.items()],
+        *[field(F.col("_f"), i).alias(name) for name, i in (texts or {}).items()],
     )
 
 
