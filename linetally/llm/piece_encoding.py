@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of documents with a public model.
 
 No piece contains certain pairs of neighbouring characters, so texts are cut
-there into units that can be encoded alone. Each distinct unit is encoded once:
+there into units that can be encoded alone. Units are counted over all texts, and
+each frequent one is encoded once:
 
 - For a unigram model its substrings up to the longest piece are exploded and
   joined to the table of pieces. The matches are the edges of the unit's lattice;
@@ -10,9 +11,9 @@ there into units that can be encoded alone. Each distinct unit is encoded once:
 - For a BPE model the best path is not the right encoding: such a model joins the
   best-scored neighbours first. Its units are merged in that order instead.
 
-Documents then look their units up. The most frequent units travel to the tasks
-in a dictionary of at most ``HOT_UNITS`` entries; the others are joined by unit
-and come back as a few entries for each document.
+Documents then look their units up in a dictionary of at most ``HOT_UNITS``
+entries that travels to every task. A task encodes the rare units itself, by the
+same rule, so texts are never shuffled and the ids don't depend on the dictionary.
 
 Characters without a piece become byte pieces. The result equals that of the
 SentencePiece library, and decoding gives the text back. NULL texts give NULL,
@@ -29,12 +30,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.rows import saved, wrapped
+from linetally.llm.rows import saved
 from linetally.sources.tables import read_table
 
 #: Units kept in each task's dictionary.
@@ -136,15 +135,17 @@ def _edge(edges: Column, start: Column, end: Column) -> Column:
 
 
 def _viterbi_fold(n: Column, edges: Column, longest: int, unknown: float) -> Column:
-    """Borders of the path with the greatest total score; a character without a piece costs ``unknown``."""
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array(F.lit(0)).alias("borders")))
+    """Borders of the path with the greatest total score; of equals the one with the shortest last piece. A character without a piece costs ``unknown``."""
+    start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("begin"), F.array(F.lit(0)).alias("borders")))
 
     def step(best: Column, end: Column) -> Column:
         def way(begin: Column) -> Column:
             edge = _edge(edges, begin, end)
             score = F.coalesce(edge["score"], F.when(begin == end - 1, F.lit(unknown)))
             before = F.get(best, begin)
-            total = F.struct((before["score"] + score).alias("score"), F.concat(before["borders"], F.array(end)).alias("borders"))
+            total = F.struct(
+                (before["score"] + score).alias("score"), begin.alias("begin"), F.concat(before["borders"], F.array(end)).alias("borders")
+            )
             return F.when(score.isNotNull(), total)
 
         ways = F.transform(F.sequence(F.greatest(F.lit(0), end - longest), end - 1), way)
@@ -212,11 +213,13 @@ def _ids(unit: str, borders: list[int], pieces: Pieces, known: dict[str, tuple[f
 
 
 def best_path(unit: str, pieces: Pieces, known: dict[str, tuple[float, int]]) -> list[int]:
-    """The same path as in the lattice, in linear time, for units that are too long for a fold."""
+    """The same path as in the lattice, in linear time, for rare units and those too long for a fold."""
     best, unknown = [(0.0, 0)], min(pieces.scores) - 10
     for end in range(1, len(unit) + 1):
         ways = [(best[a][0] + known[unit[a:end]][0], a) for a in range(max(0, end - pieces.longest), end) if unit[a:end] in known]
-        best.append(max(ways) if ways else (best[end - 1][0] + unknown, end - 1))
+        if unit[end - 1] not in known:
+            ways.append((best[end - 1][0] + unknown, end - 1))
+        best.append(max(ways))
     borders = [len(unit)]
     while borders[-1]:
         borders.append(best[borders[-1]][1])
@@ -264,62 +267,56 @@ def decoded(ids: np.ndarray, table: np.ndarray, prefix: bool) -> str:
     return text[1:] if prefix and text.startswith(" ") else text
 
 
-def encode_documents(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def frequent_units(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent units, at most ``most``: all whose count reaches a level that so few reach."""
+    level = F.floor(F.log2("n") * 8)
+    sizes = {r.level: r["count"] for r in counts.groupBy(level.alias("level")).count().collect()}
+    least, taken = float("inf"), 0
+    for k in sorted(sizes, reverse=True):
+        taken += sizes[k]
+        if taken > most:
+            break
+        least = k
+    return counts.where(level >= least)
+
+
+def encode_documents(
+    docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text", hot_units: int = HOT_UNITS
+) -> DataFrame:
     """For each row its id, the ``ids`` of its text and whether decoding them gives the text back (``restored``)."""
     sc = docs.sparkSession.sparkContext
     kind = docs.schema[id_col].dataType.simpleString()
-    known = sc.broadcast(pieces)
-    counted = docs.select(text_col).mapInArrow(lambda b: _count_units(known, b), "unit string, n long")
-    table = saved(encode_units(counted.groupBy("unit").agg(F.sum("n").alias("n")), pieces), "units")
-    top = table.orderBy(F.desc("n"), "unit").limit(HOT_UNITS).toArrow()
+    shared = sc.broadcast(pieces)
+    counted = docs.select(text_col).mapInArrow(lambda b: _count_units(shared, b), "unit string, n long")
+    counts = saved(counted.groupBy("unit").agg(F.sum("n").alias("n")), "units")
+    top = encode_units(frequent_units(counts, hot_units), pieces).select("unit", "ids").toArrow()
     hot = sc.broadcast({u: np.array(i, dtype=np.int32).tobytes() for b in top.to_batches(20_000) for u, i in zip(b["unit"].to_pylist(), b["ids"].to_pylist())})
-    least = pc.min(top["n"]).as_py() or 0
     del top
-    read = wrapped(docs, id_col, text_col).select("k1", "k2", F.col(f"row.`{id_col}`").alias("doc_id"), F.col(f"row.`{text_col}`").alias("text"))
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        missing = Memo(lambda w: tuple(u for u in units_of(w, known.value) if u not in hot.value))
-        for batch in batches:
-            owner, units = [], []
-            for k, text in enumerate(batch.column(2)):
-                own = {u for w in set(words_of(text.as_py() or "", known.value)) for u in missing[w]}
-                owner += [k] * len(own)
-                units += own
-            taken = pa.array(owner, pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(taken), batch.column(1).take(taken), pa.array(units, pa.string())], names=["k1", "k2", "unit"])
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
-            small = [None if x is None else press.compress(x.encode()) for x in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(small, pa.binary())], names=["k1", "k2", "doc_id", "packed"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press, stand_for = zstandard.ZstdDecompressor(), piece_bytes(known.value)
-        more: dict[str, bytes] = {}
-        ids_of = Memo(lambda w: b"".join([hot.value.get(u) or more[u] for u in units_of(w, known.value)]))
+        model, common = shared.value, hot.value
+        known, stand_for = _known(model), piece_bytes(model)
+        alone = best_path if model.unigram else merged
+
+        def ids_of_word(word: str) -> bytes:
+            units = units_of(word, model)
+            return b"".join([common.get(u) or np.array(alone(u, model, known), dtype=np.int32).tobytes() for u in units])
+
+        ids_of = Memo(ids_of_word)
         for batch in batches:
             ids, restored = [], []
-            for data, own in zip(batch.column(1), batch.column(2)):
-                if not data.is_valid:
+            for value in batch.column(1):
+                text = value.as_py()
+                if text is None:
                     ids.append(None)
                     restored.append(None)
                     continue
-                text = press.decompress(data.as_py()).decode()
-                more.clear()
-                more.update((x["unit"], np.array(x["ids"], dtype=np.int32).tobytes()) for x in own.as_py() or ())
-                found = np.frombuffer(b"".join([ids_of[w] for w in words_of(text, known.value)]), dtype=np.int32)
+                found = np.frombuffer(b"".join([ids_of[w] for w in words_of(text, model)]), dtype=np.int32)
                 ids.append(found)
-                restored.append(decoded(found, stand_for, known.value.prefix) == text)
+                restored.append(decoded(found, stand_for, model.prefix) == text)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())], names=["doc_id", "ids", "restored"])
 
-    wanted = read.select("k1", "k2", "text").mapInArrow(rare, "k1 long, k2 long, unit string")
-    cold = table.where(F.col("n") <= least).select("unit", "ids")
-    entries = wanted.join(cold, "unit").groupBy("k1", "k2").agg(F.collect_set(F.struct("unit", "ids")).alias("own"))
-    texts = read.mapInArrow(packed, f"k1 long, k2 long, doc_id {kind}, packed binary")
-    return texts.join(entries, ["k1", "k2"], "left").select("doc_id", "packed", "own").mapInArrow(
-        encode, f"doc_id {kind}, ids array<int>, restored boolean"
-    )
+    return docs.select(id_col, text_col).mapInArrow(encode, f"doc_id {kind}, ids array<int>, restored boolean")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:

@@ -52,4 +52,23 @@ def test_lattice_finds_the_best_path(spark):
     assert set(rows) == set(words)
     for word, ids in rows.items():
         assert score(word, ids) == pytest.approx(best(word)), word
-        assert score(word, pe.best_path(word, pieces, known)) == pytest.approx(best(word))
+        assert pe.best_path(word, pieces, known) == ids, word
+
+
+def test_ids_do_not_depend_on_the_dictionary(spark):
+    """Made-up pieces; all units frequent, then none."""
+    normal = {"a": -3.0, "b": -3.0, "ab": -6.0, "ba": -6.0, "aba": -9.0, "▁": -2.0, "▁a": -5.0, "▁b": -5.0}
+    texts = [f"<0x{k:02X}>" for k in range(256)] + list(normal)
+    docs = spark.createDataFrame([(1, "abab baab a"), (2, "ab é ba"), (2, "ab é ba"), (3, ""), (None, None)], "doc_id long, text string")
+    for unigram in (True, False):
+        pieces = pe.pieces_of(texts, [0.0] * 256 + list(normal.values()), [False] * 256 + [True] * len(normal), True, unigram)
+        found = [sorted(pe.encode_documents(docs, pieces, hot_units=most).collect(), key=str) for most in (1000, 0)]
+        assert found[0] == found[1]
+        assert all(r.restored is not False for r in found[0])
+
+
+def test_frequent_units_stay_within_the_bound(spark):
+    counts = spark.createDataFrame([(str(k), 1 + k // 10) for k in range(100)], "unit string, n long")
+    assert pe.frequent_units(counts, 1000).count() == 100
+    assert {r.n for r in pe.frequent_units(counts, 35).collect()} == {8, 9, 10}
+    assert pe.frequent_units(counts, 5).count() == 0
