@@ -128,7 +128,7 @@ def word_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 WORD_INDEX_SQL = (
-    "SELECT word, path, n, files, n * ln((SELECT count(DISTINCT path) FROM text_lines)::DOUBLE / files) AS weight FROM ("
+    "SELECT word, path, n, files, round(n * ln((SELECT count(DISTINCT path) FROM text_lines)::DOUBLE / files), 6) AS weight FROM ("
     "SELECT word, path, count(*) AS n, count(*) OVER (PARTITION BY word) AS files FROM ("
     "SELECT path, unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM (SELECT DISTINCT path, \"offset\", line FROM text_lines) "
     "WHERE line = '' OR rtrim(line, ' ') <> '') GROUP BY word, path)"
