@@ -6,6 +6,11 @@ fixed chunks. The whole must lie in the band for its length, because short texts
 always compress less, and at most a stated share of its chunks may lie outside
 the band for chunks, so one page of junk in a long text counts too.
 
+The ratio alone cannot tell encoded text from prose: hexadecimal digits compress
+like English, and short Chinese texts like base64. So the pairs of neighbouring
+bytes are compared with those of the same bytes in shuffled order. In prose of any
+language a letter tells much about the next one; in encoded random bytes, nothing.
+
 Every row gives one result row. NULL and empty texts have no words and fail the
 base rules. Repeated rows are judged alike. Columns of the input other than the
 two named ones are ignored, so their names cannot clash.
@@ -22,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.bytetext import NON_SPACE, line_spans, rolled, span_hashes, spans_of, texts
+from linetally.llm.bytetext import NON_SPACE, line_spans, mix, rolled, span_hashes, spans_of, texts
 from linetally.sources.tables import read_table
 
 SYMBOLS = np.zeros(256, dtype=bool)
@@ -34,18 +39,25 @@ VERDICT = "ratio double, bad_chunks double, base_failed boolean, kept boolean"
 
 @dataclass(frozen=True)
 class Bands:
-    """Limits of the rules. ``by_length``: (bytes below which it holds, least ratio, greatest ratio)."""
+    """Limits of the rules.
+
+    ``by_length``: (bytes below which it holds, least ratio, greatest ratio).
+    ``max_disorder``: greatest disorder of a chunk, or of a text shorter than one;
+    below ``least_for_disorder`` bytes there are too few pairs to tell.
+    """
 
     by_length: tuple[tuple[float, float, float], ...] = (
         (256, 0.35, 1.60),
         (1024, 0.33, 0.95),
         (4096, 0.28, 0.85),
-        (16384, 0.24, 0.80),
-        (float("inf"), 0.18, 0.78),
+        (16384, 0.24, 0.72),
+        (float("inf"), 0.18, 0.68),
     )
     chunk_bytes: int = 4096
-    chunk_band: tuple[float, float] = (0.25, 0.85)
+    chunk_band: tuple[float, float] = (0.25, 0.72)
     max_bad_chunks: float = 0.5
+    max_disorder: float = 0.975
+    least_for_disorder: int = 400
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
@@ -80,8 +92,23 @@ def measures(data: np.ndarray, window: int = 8) -> tuple[int, int, int, int, int
     return len(starts), chars, symbols, len(lines) - len(np.unique(lines)), repeated
 
 
+def disorder(data: np.ndarray) -> float:
+    """Entropy of the byte pairs relative to the shuffled bytes, without white space: about 1 if the order is random."""
+    solid = data[NON_SPACE[data]].astype(np.uint16)
+    entropy = []
+    for x in (solid, solid[np.argsort(mix(np.arange(len(solid), dtype=np.uint64)))]):
+        counts = np.unique(x[:-1] << 8 | x[1:], return_counts=True)[1]
+        entropy.append(np.log2(max(len(x) - 1, 1)) - np.dot(counts, np.log2(counts)) / max(len(x) - 1, 1))
+    return float(entropy[0] / entropy[1]) if entropy[1] > 0 else 0.0
+
+
+def is_encoded(data: np.ndarray, bands: Bands) -> bool:
+    """Whether the bytes of a chunk or short text stand in random order."""
+    return len(data) >= bands.least_for_disorder and disorder(data) > bands.max_disorder
+
+
 def compression(data: np.ndarray, bands: Bands, press: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """Ratio of the whole text, share of full chunks outside their band, and whether both pass."""
+    """Ratio of the whole text, share of full chunks that are encoded or outside their band, and whether both pass."""
     if not len(data):
         return 0.0, 0.0, False
     raw = memoryview(np.ascontiguousarray(data))
@@ -90,9 +117,13 @@ def compression(data: np.ndarray, bands: Bands, press: zstandard.ZstdCompressor)
     size = bands.chunk_bytes
     low, high = bands.chunk_band
     full = len(data) // size
-    odd = sum(not low <= len(press.compress(raw[i * size : (i + 1) * size])) / size <= high for i in range(full))
+    odd = 0
+    for at in range(0, full * size, size):
+        part = len(press.compress(raw[at : at + size])) / size
+        odd += not low <= part <= high or is_encoded(data[at : at + size], bands)
     share = odd / full if full else 0.0
-    return ratio, share, least <= ratio <= most and share <= bands.max_bad_chunks
+    fine = least <= ratio <= most and share <= bands.max_bad_chunks
+    return ratio, share, fine and (full > 0 or not is_encoded(data, bands))
 
 
 def judged(data: np.ndarray | None, bands: Bands, press: zstandard.ZstdCompressor) -> tuple:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -9,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
 from linetally.llm import chain_crf, chat_format, chunk_dedup, decontamination, fixity, line_dedup, line_quality
 from linetally.llm import near_duplicates as near
@@ -60,6 +62,18 @@ def test_quality_verdicts(spark):
     assert quality_rules.judge_documents(_docs(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("size", [1600, 2500, 3900, 9000, 40_000])
+def test_encoded_texts_are_rejected(size):
+    """Made-up random bytes as wrapped base64, base32 and hexadecimal digits, each of more than 20 words."""
+    raw = random.Random(size).randbytes(size)
+    digits = [base64.b32encode(raw).decode(), raw.hex()]
+    texts = [base64.encodebytes(raw).decode(), raw.hex(" "), *["\n".join(re.findall(".{1,64}", x)) for x in digits]]
+    bands, press = quality_rules.Bands(), zstandard.ZstdCompressor(level=3)
+    for text in texts:
+        *_, base_failed, kept = quality_rules.judged(_bytes(text[:size]), bands, press)
+        assert not base_failed and not kept
+
+
 def _cut_lines(docs, least):
     """Try every run of filled lines against every earlier position."""
     lines = [[x for x in (t or "").split("\n") if x.strip()] for t in docs]
