@@ -4,7 +4,8 @@ Repetitive text compresses too well and random text (encoded files, key dumps)
 hardly at all. Each document is compressed with Zstandard as a whole and in
 fixed chunks. The whole must lie in the band for its length, because short texts
 always compress less, and at most a stated share of its chunks may lie outside
-the band for chunks, so one page of junk in a long text counts too.
+the band for chunks, so one page of junk in a long text counts too. The last chunk
+reaches back from the end of the text, so that every byte is judged.
 
 The ratio alone cannot tell encoded text from prose: hexadecimal digits compress
 like English, and short Chinese texts like base64. So the pairs of neighbouring
@@ -108,7 +109,7 @@ def is_encoded(data: np.ndarray, bands: Bands) -> bool:
 
 
 def compression(data: np.ndarray, bands: Bands, press: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """Ratio of the whole text, share of full chunks that are encoded or outside their band, and whether both pass."""
+    """Ratio of the whole text, share of chunks that are encoded or outside their band, and whether both pass."""
     if not len(data):
         return 0.0, 0.0, False
     raw = memoryview(np.ascontiguousarray(data))
@@ -116,14 +117,14 @@ def compression(data: np.ndarray, bands: Bands, press: zstandard.ZstdCompressor)
     least, most = next((a, b) for below, a, b in bands.by_length if len(data) < below)
     size = bands.chunk_bytes
     low, high = bands.chunk_band
-    full = len(data) // size
+    starts = [*range(0, len(data) - size, size), len(data) - size] if len(data) >= size else []
     odd = 0
-    for at in range(0, full * size, size):
+    for at in starts:
         part = len(press.compress(raw[at : at + size])) / size
         odd += not low <= part <= high or is_encoded(data[at : at + size], bands)
-    share = odd / full if full else 0.0
+    share = odd / len(starts) if starts else 0.0
     fine = least <= ratio <= most and share <= bands.max_bad_chunks
-    return ratio, share, fine and (full > 0 or not is_encoded(data, bands))
+    return ratio, share, fine and (bool(starts) or not is_encoded(data, bands))
 
 
 def judged(data: np.ndarray | None, bands: Bands, press: zstandard.ZstdCompressor) -> tuple:

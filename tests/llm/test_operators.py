@@ -74,6 +74,14 @@ def test_encoded_texts_are_rejected(size):
         assert not base_failed and not kept
 
 
+def test_the_end_of_a_text_counts_as_a_chunk():
+    """Made-up base64 after one chunk of plain words: one full chunk and most of another."""
+    plain = " ".join(_words(1, 3000))[:4096]
+    text = plain + base64.encodebytes(random.Random(1).randbytes(8000)).decode()[:8000]
+    press = zstandard.ZstdCompressor(level=3)
+    assert [quality_rules.compression(_bytes(x), quality_rules.Bands(), press)[1] for x in (plain, text)] == [0, 2 / 3]
+
+
 def _cut_lines(docs, least):
     """Try every run of filled lines against every earlier position."""
     lines = [[x for x in (t or "").split("\n") if x.strip()] for t in docs]
