@@ -5,7 +5,9 @@
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries merged
   across tasks); the result is always a value present in the data.
 * Frequent items use ``approx_top_k``, a mergeable sketch of at most ``capacity``
-  keys per task, so one key holding a third of all rows is harmless.
+  keys per task, so one key holding a third of all rows is harmless. It names only
+  keys that stand out from its error; ``approx_top`` counts some others as well, so
+  flat data gives full results too.
 """
 
 from __future__ import annotations
@@ -60,11 +62,27 @@ def heavy_hitters(
     return items.where(F.col("est") >= F.col("total") * (0.75 * share)).select(F.col("key").alias(key), F.col("est").alias(name))
 
 
+def some_counts(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Exact counts ``est`` of at least ``n`` keys, whichever they are, if ``df`` has twice as many.
+
+    The keys fall into buckets by their hash, and the least hash of each bucket is
+    counted. So memory is bounded by the buckets, not by the number of keys.
+    """
+    hashed = df.select(F.col(key).cast("string").alias("key")).withColumn("h", F.xxhash64("key"))
+    chosen = hashed.groupBy(F.pmod("h", F.lit(8 * n + 1000)).alias("bucket")).agg(F.min("h").alias("h")).select("h")
+    return hashed.join(F.broadcast(chosen), "h").groupBy("key").agg(F.count(F.lit(1)).alias("est"))
+
+
 def approx_top(df: DataFrame, key: str, k: int = 10, capacity: int = DEFAULT_CAPACITY, name: str = "est") -> DataFrame:
-    """Approximate top ``k`` keys by count (ties: greater key)."""
+    """Approximate top ``k`` keys by count (ties: greater key); fewer rows only if there are fewer keys."""
     if k < 0:
         raise ValueError(f"K must not be negative, got {k}")
-    top = frequent_items(df, key, max(k, 1), capacity).orderBy(F.desc("est"), F.desc("key")).limit(k)
+    n = max(k, 1)
+    found = frequent_items(df, key, n, max(2 * n, capacity)).select("key", "est", F.lit(False).alias("exact"))
+    others = some_counts(df, key, n).select("key", "est", F.lit(True).alias("exact"))
+    # A key that both name keeps its exact count.
+    best = found.unionByName(others).groupBy("key").agg(F.max(F.struct("exact", "est"))["est"].alias("est"))
+    top = best.orderBy(F.desc("est"), F.desc("key")).limit(k)
     return top.select(F.col("key").alias(key), F.col("est").alias(name))
 
 

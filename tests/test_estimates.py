@@ -125,3 +125,17 @@ def test_approx_top_on_flat_distribution_keeps_k_rows(spark):
     got = sketches.approx_top(keys.repartition(5), "k", 10).collect()
     assert len(got) == 10 and all(r["est"] == 5 for r in got)
     assert sketches.approx_top(keys, "k", 0).collect() == []
+
+
+@pytest.mark.parametrize("n_keys", [20_000, 200_000])
+def test_approx_top_with_more_keys_than_the_sketch_tracks(spark, n_keys):
+    keys = spark.range(0, 2 * n_keys, 1, 5).select((F.col("id") % n_keys).cast("string").alias("k"))
+    got = sketches.approx_top(keys, "k", 10).collect()
+    assert len({r["k"] for r in got}) == 10 and all(r["est"] == 2 for r in got)
+
+
+def test_approx_top_fills_up_below_one_frequent_key(spark):
+    key = F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.col("id").cast("string"))
+    got = sketches.approx_top(spark.range(0, 60_000, 1, 5).select(key.alias("k")), "k", 10).collect()
+    assert len({r["k"] for r in got}) == 10 and got[0]["k"] == "hot"
+    assert abs(got[0]["est"] - 30_000) <= 60 and all(r["est"] == 1 for r in got[1:])
