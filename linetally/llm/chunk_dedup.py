@@ -6,7 +6,8 @@ word. Such a place depends on the nearby text alone, so a passage is cut alike
 wherever it stands and an insertion changes only the chunks that it touches.
 Chunks are compared by a 128-bit digest over the whole corpus. The first copy
 stays, in order of document id and position; later ones are reported, adjacent
-ones as one span, if the span has at least ``min_chars`` characters.
+ones as one span, if the span has at least ``min_chars`` characters. A span names
+the documents that hold the first copies of its chunks.
 
 Rows that share an id count as versions of one document, between which nothing is
 reported; so do rows without an id, which come last in the order. NULL and empty
@@ -34,7 +35,11 @@ MIN_CHARS = 60
 #: One random number for each byte value.
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
-_SPANS = "array<struct<start:int,end:int,first_doc_id:long>>"
+#: ``first_doc_id`` is the source of the first chunk, ``first_doc_ids`` are those of all chunks in ascending order.
+_SPANS = "array<struct<start:int,end:int,first_doc_id:long,first_doc_ids:array<long>>>"
+_SPAN_LIST = pa.list_(
+    pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64()), ("first_doc_ids", pa.list_(pa.int64()))])
+)
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -102,9 +107,10 @@ def joined_spans(chunks: list[dict], min_chars: int) -> list[dict]:
     for c in sorted(chunks, key=lambda c: c["start"]):
         if spans and c["start"] <= spans[-1]["end"]:
             spans[-1]["end"] = max(c["end"], spans[-1]["end"])
+            spans[-1]["first_doc_ids"].add(c["first_doc_id"])
         else:
-            spans.append(dict(c))
-    return [s for s in spans if s["end"] - s["start"] >= min_chars]
+            spans.append({**c, "first_doc_ids": {c["first_doc_id"]}})
+    return [{**s, "first_doc_ids": sorted(s["first_doc_ids"])} for s in spans if s["end"] - s["start"] >= min_chars]
 
 
 def repeated_spans(
@@ -118,7 +124,7 @@ def repeated_spans(
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = pa.array([joined_spans(x, min_chars) for x in batch.column(2).to_pylist()], batch.schema.field(2).type)
+            spans = pa.array([joined_spans(x, min_chars) for x in batch.column(2).to_pylist()], _SPAN_LIST)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), spans], names=["k1", "doc_id", "spans"])
 
     return per_doc.mapInArrow(join, f"k1 long, doc_id long, spans {_SPANS}").where("size(spans) > 0")
@@ -146,5 +152,5 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with passages that occur in an earlier document or earlier in themselves, and where."""
     spans = repeated_spans(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     chars = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
-    first = F.array_sort(F.array_distinct(F.transform("spans", lambda s: s["first_doc_id"])))
+    first = F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: s["first_doc_ids"]))))
     return spans.select("doc_id", chars.alias("repeated_chars"), first.alias("first_doc_ids"), "spans")

@@ -152,6 +152,15 @@ def test_repeated_passages(spark):
     assert cut[2] == texts[2] and cut[10] == texts[10] and all(len(cut[k]) < len(texts[k]) - 60 for k in rows)
 
 
+def test_a_span_names_all_its_sources(spark):
+    one, two = (" ".join(_words(k, 60)) for k in (21, 22))
+    docs = _docs(spark, [one, two, f"{one} {two}"], [5, 9, 12])
+    (row,) = chunk_dedup.repeated_spans(docs, min_chars=1).collect()
+    assert row.doc_id == 12 and {i for s in row.spans for i in s.first_doc_ids} == {5, 9}
+    chunks = [{"start": 0, "end": 40, "first_doc_id": 9}, {"start": 40, "end": 90, "first_doc_id": 5}]
+    assert chunk_dedup.joined_spans(chunks, 60) == [{"start": 0, "end": 90, "first_doc_id": 9, "first_doc_ids": [5, 9]}]
+
+
 def test_decontamination(spark):
     long_item, short_item = _words(11, 30), ["short", "item"]
     benchmark = spark.createDataFrame(
