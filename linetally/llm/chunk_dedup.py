@@ -23,7 +23,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linetally.llm.bytetext import NON_SPACE, mix, span_hashes, spans_of, texts
 from linetally.llm.rows import saved, wrapped
@@ -130,8 +129,8 @@ def repeated_spans(
     return per_doc.mapInArrow(join, f"k1 long, doc_id long, spans {_SPANS}").where("size(spans) > 0")
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the given spans cut from their texts."""
+def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, its ``spans`` cut from the text, beside them (NULL if it has none)."""
     joined = wrapped(docs, id_col, text_col).join(spans.select("k1", "spans"), "k1", "left").select("row", "spans")
     at, width = docs.columns.index(text_col), len(docs.columns)
 
@@ -143,14 +142,24 @@ def without_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", tex
                 for s in reversed(batch.column(1)[i].as_py()):
                     new[i] = new[i][: s["start"]] + new[i][s["end"] :]
             fields[at] = pa.array(new, fields[at].type)
-            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(fields, fields=list(batch.column(0).type))], names=["row"])
+            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(fields, fields=list(batch.column(0).type)), batch.column(1)], names=["row", "spans"])
 
-    return joined.mapInArrow(cut, T.StructType([joined.schema["row"]])).select("row.*")
+    return joined.mapInArrow(cut, joined.schema)
 
 
-def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents with passages that occur in an earlier document or earlier in themselves, and where."""
-    spans = repeated_spans(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+def without_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the given spans cut from their texts."""
+    return cut_spans(docs, spans, id_col, text_col).select("row.*")
+
+
+def deduped_passages(docs: DataFrame) -> DataFrame:
+    """Every document without the passages that occur in an earlier one or earlier in itself, and where they were."""
+    cut = cut_spans(docs, repeated_spans(docs)).withColumn("spans", F.coalesce("spans", F.array()))
     chars = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     first = F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: s["first_doc_ids"]))))
-    return spans.select("doc_id", chars.alias("repeated_chars"), first.alias("first_doc_ids"), "spans")
+    return cut.select("row.doc_id", "row.text", chars.alias("repeated_chars"), first.alias("first_doc_ids"), "spans")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents table without repeated passages."""
+    return deduped_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

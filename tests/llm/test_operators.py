@@ -161,6 +161,16 @@ def test_a_span_names_all_its_sources(spark):
     assert chunk_dedup.joined_spans(chunks, 60) == [{"start": 0, "end": 90, "first_doc_id": 9, "first_doc_ids": [5, 9]}]
 
 
+def test_every_document_returns_without_its_repeats(spark):
+    passage = " ".join(_words(31, 80))
+    texts = [None, "", passage, f"{' '.join(_words(32, 50))} {passage}", " ".join(_words(33, 90))]
+    rows = chunk_dedup.deduped_passages(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.doc_id for r in rows] == [0, 1, 2, 3, 4]
+    assert [r.text == t for r, t in zip(rows, texts)] == [True, True, True, False, True]
+    assert [r.first_doc_ids for r in rows] == [[], [], [], [2], []]
+    assert len(rows[3].text) + rows[3].repeated_chars == len(texts[3]) and rows[3].repeated_chars >= 60
+
+
 def test_decontamination(spark):
     long_item, short_item = _words(11, 30), ["short", "item"]
     benchmark = spark.createDataFrame(
