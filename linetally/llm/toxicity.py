@@ -75,10 +75,16 @@ def toxic_marks(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return marks
 
 
+def spread(items: list, n: int) -> list:
+    """At most ``n`` of the items, evenly spaced over the whole list."""
+    return [items[k * len(items) // n] for k in range(n)] if len(items) > n else items
+
+
 def train(docs: list[np.ndarray], toxic: np.ndarray) -> ChainModel:
     """Label the tokens of the sample and fit the field to pieces with marked tokens and as many without.
 
-    A marked token in a clean document is an exception that the field has to learn.
+    A marked token in a clean document is an exception that the field has to learn,
+    so the pieces are taken from all documents alike.
     """
     features = [token_features(d)[2] for d in docs]
     marks = toxic_marks(features, toxic)
@@ -88,11 +94,10 @@ def train(docs: list[np.ndarray], toxic: np.ndarray) -> ChainModel:
         for at in range(0, len(own), PIECE):
             tag = tags[at : at + PIECE]
             (marked if tag.any() else plain).append((own[at : at + PIECE], tag & bool(label)))
-    marked = marked[: TRAIN_TOKENS // PIECE // 2]
+    marked = spread(marked, TRAIN_TOKENS // PIECE // 2)
     if not marked:
         return ChainModel(np.full(SIZE, -10.0), np.zeros((2, 2)), 0.0)
-    step = max(1, len(plain) // len(marked))
-    pieces = marked + plain[::step][: len(marked)]
+    pieces = marked + spread(plain, len(marked))
     labels = np.concatenate([t for _, t in pieces]).astype(np.int64)
     return fit(np.concatenate([f for f, _ in pieces]), [len(t) for _, t in pieces], labels, SIZE, rounds=40)
 

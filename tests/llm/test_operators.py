@@ -250,3 +250,15 @@ def test_toxicity_and_quality_on_unseen_texts(spark):
         rows = module.score_texts(_docs(spark, [*texts[1::2], None, ""]), model).orderBy("doc_id").collect()
         right = [(r.score >= 0.5) == bool(x) for r, x in zip(rows, labels[1::2])]
         assert np.mean(right) > 0.97 and rows[-1].score == rows[-2].score == 0
+
+
+def test_toxicity_learns_from_clean_exceptions_in_large_samples(monkeypatch):
+    """Made-up insult in 60 toxic and 60 clean documents, of which 20 pieces may be learned from."""
+    marks = np.zeros(toxicity.SIZE, dtype=bool)
+    marks[toxicity.token_features(_bytes("zorkface"))[2][0, 0]] = True
+    monkeypatch.setattr(toxicity, "toxic_marks", lambda features, toxic: marks)
+    monkeypatch.setattr(toxicity, "TRAIN_TOKENS", 2 * 20 * toxicity.PIECE)
+    monkeypatch.setattr(toxicity, "fit", lambda features, lengths, labels, size, rounds: (features, labels))
+    texts = [" ".join(["zorkface", *_words(k, 9)]) for k in range(120)]
+    features, labels = toxicity.train([_bytes(t) for t in texts], np.repeat([1, 0], 60))
+    assert marks[features[:, 0]].sum() == 20 and labels.sum() == 10
