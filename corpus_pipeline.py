@@ -18,7 +18,7 @@ from linetally.llm.line_dedup import dedupe_lines_of
 from linetally.llm.near_duplicates import keep_one_of_each
 from linetally.llm.piece_encoding import encode_documents, load_pieces
 from linetally.llm.quality_rules import keep_passing
-from linetally.llm.rows import saved
+from linetally.sinks.workspace import saved
 from linetally.sources.tables import read_table
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.operators.aggregates import checked_sum
@@ -63,3 +63,25 @@ def largest_files(entries: DataFrame, k: int = 10) -> DataFrame:
         (F.col("length") * F.col("replication").cast("bigint")).alias("stored"),
     )
     return files.orderBy(F.desc("length"), F.asc("path")).limit(k)
+
+
+def small_file_plan(files: DataFrame, target: int = 134_217_728, chunks: int = 1024) -> DataFrame:
+    """Which small files (under half of ``target`` bytes) of a folder and ending to merge into which new file.
+
+    All small files of a folder and ending are laid end to end; those that start within
+    the same half of ``target`` become one new file. So none is longer than ``target``, and B bytes
+    give at most 1 + 2·B/``target`` new files. The running total is taken over hashed chunks
+    first and then within each chunk, so one huge folder is spread over many tasks.
+    """
+    name = F.substring_index("path", "/", -1)
+    folder = F.substring(F.col("path"), F.lit(1), F.length("path") - F.length(name) - 1)
+    ending = F.when(name.contains("."), F.concat(F.lit("."), F.substring_index(name, ".", -1))).otherwise(F.lit(""))
+    small = files.where(F.col("length") * 2 < target).select(
+        "path", "length", folder.alias("folder"), ending.alias("ending"), F.pmod(F.xxhash64("path"), F.lit(chunks)).alias("chunk")
+    )
+    sums = small.groupBy("folder", "ending", "chunk").agg(F.sum("length").alias("bytes"))
+    earlier = Window.partitionBy("folder", "ending").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("folder", "ending", "chunk", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("start"))
+    before = Window.partitionBy("folder", "ending", "chunk").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    placed = small.withColumn("before", F.coalesce(F.sum("length").over(before), F.lit(0))).join(starts, ["folder", "ending", "chunk"])
+    return placed.select("path", "length", "folder", "ending", F.expr(f"(start + before) * 2 div {target}").alias("new_file"))

@@ -7,7 +7,7 @@ records costs one row per task. Sums are 64-bit and an overflow fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.columns import file_name, parent_folder, route_of, strip_bom
@@ -99,3 +99,31 @@ def probe_busy_hours(lines: DataFrame) -> DataFrame:
     return days.select(
         "probe", "day", F.timestamp_seconds(-F.col("best.earliest")).alias("busy_hour"), "best.hour_bytes", "day_bytes"
     )
+
+
+def data_allowance(lines: DataFrame, allowance: int = 1_000_000) -> DataFrame:
+    """Per subscriber and UTC month: the payload, and when it reached ``allowance`` bytes (NULL if it did not).
+
+    Each distinct record text counts once. Records whose first field is no time in
+    epoch milliseconds are left out; a malformed line fails the job. Payload is never negative.
+
+    Days are added up first and show on which day the allowance ran out. Only the
+    records of that day are then put in order.
+    """
+    typed = scan_traffic(lines.select(strip_bom("line").alias("line")).distinct(), texts={"sent": 0})
+    timed = typed.where(F.coalesce(F.col("sent").rlike(r"^[0-9]{13} *\z"), F.lit(False)))
+    at = F.rtrim("sent").cast("bigint")
+    payload = F.col("up_bytes").cast("decimal(20,0)") + F.col("down_bytes")
+    day = F.date_from_unix_date(F.floor(F.col("at") / 86_400_000).cast("int"))
+    moments = timed.select("msisdn", at.alias("at"), payload.alias("payload")).withColumn("day", day)
+    days = moments.groupBy("msisdn", F.trunc("day", "month").alias("month"), "day").agg(F.sum("payload").alias("payload"))
+    upto = F.sum("payload").over(Window.partitionBy("msisdn", "month").orderBy("day"))
+    running = days.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("payload"))
+    months = running.groupBy("msisdn", "month").agg(
+        checked_sum("payload", "month_bytes"), F.min(F.when(F.col("upto") >= allowance, F.struct("day", "before"))).alias("full")
+    )
+    full = months.where("full is not null").select("msisdn", "full.day", "full.before")
+    in_order = Window.partitionBy("msisdn", "day").orderBy("at")
+    spent = moments.join(full, ["msisdn", "day"]).withColumn("spent", F.col("before") + F.sum("payload").over(in_order))
+    used_up = spent.where(F.col("spent") >= allowance).groupBy("msisdn", F.trunc("day", "month").alias("month")).agg(F.min("at").alias("at"))
+    return months.join(used_up, ["msisdn", "month"], "left").select("msisdn", "month", "month_bytes", F.timestamp_millis("at").alias("used_up_at"))

@@ -120,19 +120,23 @@ def visit_count_runs(lines: DataFrame, marker: str = "/data/weblogs/") -> DataFr
 LATE_LIMIT = "2 hours"
 
 
-def timely_hours(lines: DataFrame) -> DataFrame:
-    """``hour`` and ``received`` of the lines that count for their request hour.
+def hours_if_timely(lines: DataFrame) -> DataFrame:
+    """``hour`` and ``received`` of every line; the hour is NULL if the line does not count for it.
 
     A line counts when it has a request time and a receive time, and was
     received at most two hours after its hour ended. The rule reads only the
     row's own values, so counts built on it do not depend on arrival order.
     """
-    # The hour comes out of a one-element explode so that the filter reads it
-    # instead of re-parsing the line once per reference; a NULL hour or
-    # receive time makes the comparison NULL, which the filter drops.
+    # The hour comes out of a one-element explode so that the rule reads it
+    # instead of re-parsing the line once per reference.
     rows = lines.select(F.explode(F.array(request_hour("line"))).alias("hour"), "received")
     deadline = F.col("hour") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATE_LIMIT}")
-    return rows.where(F.col("received") <= deadline)
+    return rows.select(F.when(F.col("received") <= deadline, F.col("hour")).alias("hour"), "received")
+
+
+def timely_hours(lines: DataFrame) -> DataFrame:
+    """``hour`` and ``received`` of the lines that count for their request hour."""
+    return hours_if_timely(lines).where("hour is not null")
 
 
 def hourly_visits(lines: DataFrame) -> DataFrame:

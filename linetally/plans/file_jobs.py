@@ -63,3 +63,8 @@ LARGEST_FILES_SQL = (
     "SELECT path, length, replication, (length * replication)::BIGINT AS stored FROM fs_entries WHERE kind = 'File' "
     "ORDER BY length DESC, path ASC LIMIT 10"
 )
+
+
+def small_file_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which small data files to merge, so that later jobs open fewer files and start fewer tasks."""
+    return files.small_file_plan(file_inventory(spark, tables_dir))

@@ -6,6 +6,10 @@ fails the job, because either would shift or split fields when the output is
 read back by position. Output is produced in a hidden staging folder next to
 the target and renamed into place only after the write has committed, so a
 failed job leaves nothing at the target, and an existing target is refused.
+
+Spark's text reader takes a U+FEFF at the start of a file for a byte-order mark and
+drops it. So if any written line starts with one, the lines are returned from a
+second copy in Parquet, which keeps them whole.
 """
 
 from __future__ import annotations
@@ -13,10 +17,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linetally.sinks import fs
+from linetally.sinks.workspace import saved
+
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def tsv_line(cols: Sequence[str]) -> Column:
@@ -50,6 +57,23 @@ def _publish(df_writer_fn, spark, path: str) -> None:
         fs.delete_own(spark, staging)
 
 
+def _write_back(out: DataFrame, path: str, compression: str | None, route: str | None = None) -> DataFrame:
+    """Publish ``line`` (in one folder for each ``route``, if given) at ``path`` and return what was written."""
+    spark, seen = out.sparkSession, Observation()
+    watched = out.observe(seen, F.count_if(F.col("line").startswith(BYTE_ORDER_MARK)).alias("marked"))
+
+    def write(folder: str) -> None:
+        writer = _writer(watched, compression)
+        (writer.partitionBy(route) if route else writer).text(folder)
+
+    _publish(write, spark, path)
+    if seen.get["marked"]:
+        return saved(out, "written-lines")
+    if route and not any(n.startswith(f"{route}=") for n in fs.list_names(spark, path)):
+        return spark.createDataFrame([], out.schema)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def _writer(df: DataFrame, compression: str | None):
     w = df.write.mode("errorifexists")
     return w.option("compression", compression) if compression else w
@@ -68,13 +92,10 @@ def write_lines(
     a parallel sort), so part files in name order hold the lines in order.
     Returns the written lines, read back.
     """
-    spark = lines.sparkSession
     checked = _checked(lines, [line])
     if order_by:
         checked = checked.orderBy(*order_by)
-    out = checked.select(line)
-    _publish(lambda p: _writer(out, compression).text(p), spark, path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return _write_back(checked.select(F.col(line).alias("line")), path, compression)
 
 
 def write_tsv(
@@ -91,13 +112,10 @@ def write_tsv(
     writer (for example ``gzip``). Returns the written lines, read back.
     """
     cols = list(columns or df.columns)
-    spark = df.sparkSession
     checked = _checked(df, cols)
     if order_by:
         checked = checked.orderBy(*order_by)
-    out = checked.select(tsv_line(cols).alias("line"))
-    _publish(lambda p: _writer(out, compression).text(p), spark, path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return _write_back(checked.select(tsv_line(cols).alias("line")), path, compression)
 
 
 def write_routed(
@@ -116,12 +134,7 @@ def write_routed(
     order hold their lines in ascending key order. A route with no rows gets
     no folder. Returns ``line`` and ``route`` read back from the output.
     """
-    spark = df.sparkSession
     cols = list(columns)
     checked = _checked(df, cols + [route]).orderBy(route, key)
-    out = checked.select(tsv_line(cols).alias("line"), F.col(route))
-    _publish(lambda p: _writer(out, compression).partitionBy(route).text(p), spark, path)
-    if not any(n.startswith(f"{route}=") for n in fs.list_names(spark, path)):
-        return spark.createDataFrame([], f"line string, `{route}` {route_type}")
-    back = spark.read.text(path)
-    return back.select(F.col("value").alias("line"), F.col(route).cast(route_type).alias(route))
+    back = _write_back(checked.select(tsv_line(cols).alias("line"), F.col(route)), path, compression, route)
+    return back.select("line", F.col(route).cast(route_type).alias(route))

@@ -15,11 +15,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions.columns import client_key, contains_term, line_tokens, route_of
+from linetally.functions.columns import client_key, contains_term, file_name, line_tokens, parent_folder, request_time, route_of
 from linetally.operators import weblog
 from linetally.operators.aggregates import checked_sum
 from linetally.operators.ranking import top_k
@@ -32,12 +32,13 @@ from linetally.streaming.sinks import (
     compact_changelog,
     latest_epoch,
     latest_per_key,
+    read_changelog,
     reused,
     write_epoch,
 )
+from linetally.streaming.sources import ACCESS_LOG_SCHEMA, LINE_SCHEMA, table_stream
 
 COMPACT_EVERY = 100
-from linetally.streaming.sources import ACCESS_LOG_SCHEMA, LINE_SCHEMA, table_stream
 
 VISITS = "ip string, visits long"
 WORDS = "word string, n long"
@@ -265,46 +266,39 @@ HOUR_OPEN_FOR = "INTERVAL 3 HOURS"
 def hourly_visits(lines: DataFrame) -> DataFrame:
     """Visits per request hour with the lateness rule of :func:`weblog.timely_hours`.
 
-    ``last_received`` feeds the closing of hours. There is no watermark, because
-    it would drop lines of older files that arrive after newer ones; the state is
-    one row per hour.
+    Lines that do not count form a group without an hour, because their receive time
+    still tells how far the collector is. There is no watermark, because it would drop
+    lines of older files that arrive after newer ones; the state is one row per hour.
     """
-    return weblog.timely_hours(lines).groupBy("hour").agg(
+    return weblog.hours_if_timely(lines).groupBy("hour").agg(
         F.count(F.lit(1)).alias("visits"), F.max("received").alias("last_received")
     )
 
 
 def hourly_writer(out: str) -> Callable[[DataFrame, int], None]:
-    """Changelog of hourly counts, plus each hour appended once to ``closed/`` when final.
-
-    The high-water mark is the latest receive time seen so far. Lines reach
-    the collector in receive order, so once the mark is past an hour's end
-    plus the lateness limit, no later line can count for that hour, and the
-    hour is written to ``closed/`` exactly once with its count. The changelog
-    keeps every update, so the final table is complete even for hours that
-    never close before the input ends.
+    """Changelog of hourly counts, plus each hour appended once to ``closed/`` when due.
+
+    An hour is due when the latest receive time of any line so far is past the hour's
+    end plus the lateness limit. If lines come in receive order, no later line can count for it.
+    An hour whose first line comes later than that is appended with that line's
+    micro-batch. The changelog keeps every update, so the final table is complete in
+    any order, and for hours that are not due when the input ends.
     """
     changes, progress, closed = f"{out}/changes", f"{out}/progress", f"{out}/closed"
 
     def write(changed: DataFrame, epoch: int) -> None:
         spark = changed.sparkSession
-        write_epoch(changed.select("hour", "visits"), changes, epoch)
+        write_epoch(changed.where("hour is not null").select("hour", "visits"), changes, epoch)
         if (epoch + 1) % COMPACT_EVERY == 0:
-            compact_changelog(spark, changes, "hour timestamp, visits long", ["hour"], epoch)
+            compact_changelog(spark, changes, HOURS, ["hour"], epoch)
         before = latest_epoch(spark, progress, PROGRESS, before=epoch)
         mark = before.unionByName(changed.select(F.col("last_received").alias("high_water"))).agg(
             F.max("high_water").alias("high_water")
         )
         write_epoch(mark, progress, epoch)
-        prev = before.first()
-        now = spark.read.schema(PROGRESS).parquet(f"{progress}/epoch={epoch:012d}").first()
-        if now is None or now["high_water"] is None:
-            return
-        current = latest_per_key(spark, changes, "hour timestamp, visits long", ["hour"])
-        closing = F.col("hour") + F.expr(HOUR_OPEN_FOR) < F.lit(now["high_water"])
-        if prev is not None and prev["high_water"] is not None:
-            closing = closing & (F.col("hour") + F.expr(HOUR_OPEN_FOR) >= F.lit(prev["high_water"]))
-        write_epoch(current.where(closing), closed, epoch)
+        now = spark.read.schema(PROGRESS).parquet(f"{progress}/epoch={epoch:012d}").first()["high_water"]
+        due = latest_per_key(spark, changes, HOURS, ["hour"], upto=epoch).where(F.col("hour") + F.expr(HOUR_OPEN_FOR) < F.lit(now))
+        write_epoch(due.join(read_changelog(spark, closed, HOURS, upto=epoch - 1), "hour", "left_anti"), closed, epoch)
 
     return write
 
@@ -314,9 +308,7 @@ def start_hourly_visits(lines: DataFrame, out: str, trigger: dict | None = None)
 
 
 def closed_hours(spark: SparkSession, out: str) -> DataFrame:
-    """Hours emitted once as final, with the micro-batch that closed them."""
-    from linetally.streaming.sinks import read_changelog
-
+    """Hours emitted once when due, with the micro-batch that closed them."""
     return read_changelog(spark, f"{out}/closed", HOURS)
 
 
@@ -327,6 +319,79 @@ def hourly_visits_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     return latest_per_key(spark, f"{out}/changes", HOURS, ["hour"])
 
 
+# Silent servers ---------------------------------------------------------------
+
+SLOTS = "server string, slot long, first long, last long"
+NEWEST = "server string, newest timestamp"
+
+
+def server_slots(lines: DataFrame, silence_seconds: int) -> DataFrame:
+    """First and last request second of each server in each slot of ``silence_seconds``.
+
+    Two requests in one slot are never too far apart, so these rows are all that the
+    silences depend on, and lines may come in any order.
+    """
+    times = lines.select(file_name(parent_folder("path")).alias("server"), F.explode(F.array(F.unix_seconds(request_time("line")))).alias("at"))
+    slot = F.floor(F.col("at") / silence_seconds).alias("slot")
+    return times.where("at is not null").groupBy("server", slot).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+
+
+def silence_writer(out: str, silence_seconds: int) -> Callable[[DataFrame, int], None]:
+    """Changelog of the servers' slots, and alerts on servers that have fallen silent.
+
+    ``newest/`` holds the newest request time of each server. A server more than
+    ``silence_seconds`` behind the newest request of all is appended to ``alerts/``, once
+    for each newest time of its own.
+    """
+    changes, newest, alerts = f"{out}/changes", f"{out}/newest", f"{out}/alerts"
+
+    def write(changed: DataFrame, epoch: int) -> None:
+        spark = changed.sparkSession
+        write_epoch(changed, changes, epoch)
+        if (epoch + 1) % COMPACT_EVERY == 0:
+            compact_changelog(spark, changes, SLOTS, ["server", "slot"], epoch)
+        seen = changed.select("server", F.timestamp_seconds("last").alias("newest"))
+        both = latest_epoch(spark, newest, NEWEST, before=epoch).unionByName(seen)
+        write_epoch(both.groupBy("server").agg(F.max("newest").alias("newest")), newest, epoch)
+        now = latest_epoch(spark, newest, NEWEST, before=epoch + 1)
+        latest = now.agg(F.max("newest")).first()[0]
+        silent = now.where(F.unix_seconds(F.lit(latest)) - F.unix_seconds("newest") > silence_seconds)
+        write_epoch(silent.join(read_changelog(spark, alerts, NEWEST, upto=epoch - 1), ["server", "newest"], "left_anti"), alerts, epoch)
+
+    return write
+
+
+def start_server_silences(lines: DataFrame, out: str, silence_seconds: int = 1800, trigger: dict | None = None) -> StreamingQuery:
+    return _start(server_slots(lines, silence_seconds), out, "update", reused(silence_writer(out, silence_seconds)), trigger, "silence")
+
+
+def server_silences(spark: SparkSession, out: str, silence_seconds: int = 1800) -> DataFrame:
+    """All silences in the lines read so far: successive requests of a server that lie too far apart."""
+    slots = latest_per_key(spark, f"{out}/changes", SLOTS, ["server", "slot"])
+    before = F.lag("last").over(Window.partitionBy("server").orderBy("slot"))
+    gaps = slots.select("server", before.alias("before"), "first").where(F.col("first") - F.col("before") > silence_seconds)
+    return gaps.select("server", F.timestamp_seconds("before").alias("silent_from"), F.timestamp_seconds("first").alias("silent_until"))
+
+
+def silence_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Alerts in the order of their micro-batches: the server and its newest request time then."""
+    return read_changelog(spark, f"{out}/alerts", NEWEST)
+
+
+def server_silence_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Watch the access log for servers silent for more than 30 minutes; returns all silences."""
+    out = out_dir or new_output_dir(spark, "server_silence_stream")
+    _finish(start_server_silences(table_stream(spark, tables_dir, "access_log", ACCESS_LOG_SCHEMA, max_files), out))
+    return server_silences(spark, out)
+
+
 # Expected-result SQL for the final tables (DuckDB) -------------------------
 
 HOURLY_VISITS_STREAM_SQL = weblog_jobs.HOURLY_VISITS_SQL
+
+SERVER_SILENCE_STREAM_SQL = (
+    "SELECT server, silent_from, silent_until FROM (SELECT server, lag(t) OVER (PARTITION BY server ORDER BY t) AS silent_from, t AS silent_until FROM ("
+    "SELECT DISTINCT string_split(path, '/')[-2] AS server, try_strptime(regexp_extract(line, "
+    "'\\[(\\d{2}/[A-Za-z]{3}/\\d{4}:\\d{2}:\\d{2}:\\d{2}) \\+0000\\]', 1), '%d/%b/%Y:%H:%M:%S')::TIMESTAMP AS t FROM access_log) WHERE t IS NOT NULL) "
+    "WHERE silent_until - silent_from > INTERVAL 30 MINUTE"
+)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators import traffic
 from linetally.plans import pair_jobs, weblog_jobs
+from linetally.sinks import text as sink
 from linetally.sinks.text import write_routed, write_tsv
 from linetally.sources import records
 from tests.conftest import lines_df
@@ -183,3 +184,16 @@ def test_visits_job_refuses_existing_folder(spark, small, tmp_path):
     with pytest.raises(FileExistsError):
         weblog_jobs.visits_per_ip(spark, small, str(out))
     assert sorted(os.listdir(out)) == ["keep.txt"]
+
+
+def test_lines_that_start_with_a_byte_order_mark_come_back_whole(spark, tmp_path):
+    rows = [("\ufeffa", 1, 0), ("b", 2, 0), ("\ufeff\ufeffc", 3, 1)]
+    df = spark.createDataFrame(rows, "ip string, visits long, route int").repartition(3)
+    expected = {f"{ip}\t{n}" for ip, n, _ in rows}
+    written = sink.write_tsv(df, str(tmp_path / "a"), ["ip", "visits"], order_by=["ip"])
+    assert {r["line"] for r in written.collect()} == expected
+    assert {r["line"] for r in sink.write_lines(written, str(tmp_path / "b")).collect()} == expected
+    routed = sink.write_routed(df, str(tmp_path / "c"), ["ip", "visits"], key="ip").collect()
+    assert {(r["line"], r["route"]) for r in routed} == {(f"{ip}\t{n}", route) for ip, n, route in rows}
+    saved = "".join(f.read_text("utf-8") for f in sorted((tmp_path / "a").glob("part-*")))
+    assert set(saved.splitlines()) == expected

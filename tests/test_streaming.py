@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -132,29 +133,71 @@ def test_bad_traffic_line_stops_stream(spark, tmp_path):
         jobs._finish(q)
 
 
-def test_hourly_visits_close_each_hour_once(spark, small, tmp_path):
+def _received_parts(small, folder, count, newest_first=False):
+    """The access log in files of receive order, with modification times in the order they are to be read."""
+    import os
+
     import pyarrow.compute as pc
 
     table = pq.read_table(f"{small}/access_log.parquet")
     table = table.filter(pc.is_valid(table.column("received")))
-    order = pc.sort_indices(table, sort_keys=[("received", "ascending")])
-    table = table.take(order)
-    folder = tmp_path / "in"
+    table = table.take(pc.sort_indices(table, sort_keys=[("received", "ascending")]))
     folder.mkdir()
-    step = -(-table.num_rows // 6)
-    for i in range(6):
-        pq.write_table(table.slice(i * step, step), str(folder / f"part-{i:03d}.parquet"))
+    step = -(-table.num_rows // count)
+    for i in range(count):
+        part = str(folder / f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), part)
+        seconds = 1_700_000_000 + (count - i if newest_first else i) * 10
+        os.utime(part, (seconds, seconds))
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_hourly_visits_close_each_hour_once(spark, small, tmp_path, newest_first):
+    _received_parts(small, tmp_path / "in", 6, newest_first)
     out = str(tmp_path / "o")
-    stream = lambda n: read_line_stream(spark, str(folder), ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
+    stream = lambda n: read_line_stream(spark, str(tmp_path / "in"), ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
     run_in_two_legs(jobs.start_hourly_visits, stream, out)
     from linetally.streaming.sinks import latest_per_key
 
     final = {r["hour"]: r["visits"] for r in latest_per_key(spark, f"{out}/changes", jobs.HOURS, ["hour"]).collect()}
-    closed = jobs.closed_hours(spark, out).collect()
-    hours = [r["hour"] for r in closed]
-    assert closed and len(hours) == len(set(hours))
-    for r in closed:
-        assert r["visits"] == final[r["hour"]]
+    closed = {r["hour"]: r for r in jobs.closed_hours(spark, out).collect()}
+    assert len(closed) == jobs.closed_hours(spark, out).count()
+    newest = spark.read.parquet(f"{small}/access_log.parquet").agg({"received": "max"}).first()[0]
+    assert set(closed) == {h for h in final if h + timedelta(hours=3) < newest}
+    for hour, r in closed.items():
+        assert r["visits"] <= final[hour] if newest_first else r["visits"] == final[hour]
+
+
+def test_late_lines_move_the_receive_mark(spark, tmp_path):
+    """A line that is too late for its own hour still shows that an earlier hour is over."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    def line(hour):
+        return f'192.0.2.1 - - [05/Mar/2024:{hour:02d}:30:00 +0000] "GET / HTTP/1.1" 200 1 "-" "made up"'
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    at = [dt.datetime(2024, 3, 5, h, 40, tzinfo=dt.timezone.utc) for h in (10, 20)]
+    received = pa.array(at, pa.timestamp("us", "UTC"))
+    pq.write_table(pa.table({"path": ["f", "f"], "offset": [0, 1], "line": [line(10), line(9)], "received": received}), folder / "a.parquet")
+    out = str(tmp_path / "o")
+    jobs._finish(jobs.start_hourly_visits(read_line_stream(spark, str(folder), ACCESS_LOG_SCHEMA), out))
+    assert [r["visits"] for r in jobs.closed_hours(spark, out).collect()] == [1]
+
+
+def test_silences_do_not_depend_on_order_and_alerts_come_once(spark, small, tmp_path):
+    found = []
+    for newest_first in (False, True):
+        folder = tmp_path / f"in{newest_first}"
+        _received_parts(small, folder, 4, newest_first)
+        out = str(tmp_path / f"o{newest_first}")
+        run_in_two_legs(jobs.start_server_silences, lambda n: read_line_stream(spark, str(folder), ACCESS_LOG_SCHEMA, max_files_per_trigger=1), out)
+        found.append(bag(jobs.server_silences(spark, out)))
+        alerts = jobs.silence_alerts(spark, out)
+        assert alerts.count() == alerts.select("server", "newest").distinct().count() > 0
+    assert found[0] == found[1] and found[0]
 
 
 def test_changelog_compaction(spark, small, access_parts, tmp_path):
