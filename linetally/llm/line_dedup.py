@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linetally.llm.bytetext import NON_SPACE, line_spans, span_hashes, spans_of, texts
-from linetally.llm.rows import saved, wrapped
+from linetally.llm.rows import wrapped
+from linetally.sinks.workspace import saved
 from linetally.sources.tables import read_table
 
 MIN_CHARS = 50
@@ -122,7 +123,8 @@ def suffix_ranks(first: DataFrame, steps: int) -> list[DataFrame]:
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """Runs of lines that are a later copy: ``k1``, ``k2``, ``doc_id``, ``start`` (filled lines before it), ``len``."""
     lines = _line_table(docs, id_col, text_col, min_chars)
-    first = saved(_ranked(lines, ["line1", "line2"]), "line-ranks")
+    # Repeated rows share all keys; one of each stands for them until the cuts are joined back.
+    first = saved(_ranked(lines, ["line1", "line2"]).dropDuplicates(_POSITION), "line-ranks")
     longest = first.agg(F.max(F.array_max("lens"))).first()[0] or 1
     levels = suffix_ranks(first, int(longest).bit_length() - 1)
     wanted = first.select("k1", "k2", "doc_id", "pos", "rank", F.explode("lens").alias("len"))
@@ -138,6 +140,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     runs = saved(runs, "line-runs")
     place = F.struct("doc_id", "k1", "k2", "pos")
     firsts = runs.groupBy("len", "rank", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = saved(firsts, "first-runs")  # joined as a table of its own, so that Spark can split a very common run
     later = runs.join(firsts, ["len", "rank", "tail"]).where(~place.eqNullSafe(F.col("first")))
     return later.select("k1", "k2", "doc_id", F.col("pos").alias("start"), "len")
 
