@@ -21,15 +21,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.bytetext import NON_SPACE, mix, span_hashes, spans_of, texts
-from linetally.llm.rows import saved, wrapped
+from linetally.llm.rows import wrapped
+from linetally.sinks.workspace import saved
 from linetally.sources.tables import read_table
 
 REACH = 24
-MIN_CHARS = 60
+MIN_CHARS = 120
 
 #: One random number for each byte value.
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -71,6 +72,11 @@ def chunk_starts(data: np.ndarray, reach: int = REACH) -> np.ndarray:
     return np.unique(np.concatenate(([0], cuts[cuts < n])))
 
 
+def _doc_number(id_col: str) -> Column:
+    """The id of a wrapped row; rows without one come last."""
+    return F.coalesce(F.col(f"row.`{id_col}`").cast("long"), F.lit(2**63 - 1)).alias("doc_id")
+
+
 def _chunk_table(docs: DataFrame, id_col: str, text_col: str, reach: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["k1", "doc_id", "start", "end", "d1", "d2", "again"]
@@ -93,10 +99,7 @@ def _chunk_table(docs: DataFrame, id_col: str, text_col: str, reach: int) -> Dat
                 columns += [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.array(again)]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    last = F.lit(2**63 - 1)
-    chosen = wrapped(docs, id_col, text_col).select(
-        "k1", F.coalesce(F.col(f"row.`{id_col}`").cast("long"), last).alias("doc_id"), F.col(f"row.`{text_col}`").alias("text")
-    )
+    chosen = wrapped(docs, id_col, text_col).select("k1", _doc_number(id_col), F.col(f"row.`{text_col}`").alias("text"))
     return chosen.mapInArrow(cut, "k1 long, doc_id long, start int, end int, d1 long, d2 long, again boolean")
 
 
@@ -117,8 +120,9 @@ def repeated_spans(
 ) -> DataFrame:
     """For each document with a passage that occurred before: ``k1``, ``doc_id`` and the ``spans`` in characters."""
     chunks = saved(_chunk_table(docs, id_col, text_col, reach), "chunks")
-    firsts = chunks.groupBy("d1", "d2").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n"))
-    later = chunks.join(firsts.where("n > 1").drop("n"), ["d1", "d2"]).where("again or doc_id > first_doc_id")
+    firsts = chunks.groupBy("d1", "d2").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1")
+    firsts = saved(firsts.drop("n"), "first-chunks")  # joined as a table of its own, so that Spark can split a very common chunk
+    later = chunks.join(firsts, ["d1", "d2"]).where("again or doc_id > first_doc_id")
     per_doc = later.groupBy("k1", "doc_id").agg(F.collect_set(F.struct("start", "end", "first_doc_id")).alias("spans"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +135,8 @@ def repeated_spans(
 
 def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row of ``docs`` as a struct ``row``, its ``spans`` cut from the text, beside them (NULL if it has none)."""
-    joined = wrapped(docs, id_col, text_col).join(spans.select("k1", "spans"), "k1", "left").select("row", "spans")
+    keyed = wrapped(docs, id_col, text_col).select("row", "k1", _doc_number(id_col))
+    joined = keyed.join(spans.select("k1", "doc_id", "spans"), ["k1", "doc_id"], "left").select("row", "spans")
     at, width = docs.columns.index(text_col), len(docs.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
