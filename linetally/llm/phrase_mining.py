@@ -6,10 +6,11 @@ one container for each next word. A full trie spills whole subtrees as sorted ru
 which Spark merges by phrase. (Runs are dealt by the whole phrase, because a few
 first words begin a large share of all phrases.)
 
-Almost all long phrases are rare, so a first scan counts hashes of words and word
-pairs. The second scan leaves out phrases with a word or pair below the least
-frequency: none of them can reach it. The frequent hashes reach the tasks as a bitmap of fixed size,
-in which a clash only admits a phrase that the exact counts drop again.
+Almost all long phrases are rare, so two scans count hashes first: of words and word
+pairs, then of triples of frequent pairs. The last scan leaves out phrases with a word,
+pair or triple below the least frequency: none of them can reach it. The frequent
+hashes reach the tasks as a bitmap of fixed size, in which a clash only admits a
+phrase that the exact counts drop again.
 
 Words are compared after lower-casing A-Z; phrases do not cross the marks
 ``. , ; : ! ?`` or line ends. Languages are kept apart, with NULL as ``und``. NULL
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.bytetext import BASES, mix, span_hashes
-from linetally.llm.rows import saved
+from linetally.sinks.workspace import saved
 from linetally.sources.tables import read_table
 
 MAX_WORDS = 5
@@ -45,6 +46,9 @@ GAPS[[0x20, 0x09]] = True
 #: The bitmap of frequent hashes has 2**27 bits (16 MB) in 64-bit cells.
 CELL_BITS = 21
 
+#: Texts taken apart at once, besides a longer one; the work arrays take about 30 times as much.
+TEXT_BYTES = 1 << 22
+
 RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
@@ -134,10 +138,13 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
 
 def by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
-    """The texts of each language in a batch of (lang, text)."""
-    langs = batch.column(0)
-    for lang in pc.unique(langs).to_pylist():
-        yield lang, batch.column(1).filter(pc.equal(langs, lang))
+    """The texts of each language in a batch of (lang, text), about ``TEXT_BYTES`` at a time."""
+    filled = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // TEXT_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(edges, edges[1:]):
+        langs, texts = (column.slice(a, b - a) for column in batch.columns)
+        for lang in pc.unique(langs).to_pylist():
+            yield lang, texts.filter(pc.equal(langs, lang))
 
 
 def word_hashes(lang: str, words: pa.Array) -> np.ndarray:
@@ -166,9 +173,38 @@ def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([pa.array(hashes), pa.array(counts)], names=["hash", "n"])
 
 
+class Linked:
+    """The words of some texts of a language, with the frequent pairs and the triples made of them."""
+
+    def __init__(self, lang: str, texts: pa.Array, cells: np.ndarray):
+        self.places, self.words, piece = words_of(texts)
+        hashes = word_hashes(lang, self.words)
+        self.known = in_bitmap(cells, hashes)
+        pairs = pair_hashes(hashes[self.places])
+        self.pair = (piece[1:] == piece[:-1]) & self.known[self.places[1:]] & self.known[self.places[:-1]]
+        self.pair[self.pair] = in_bitmap(cells, pairs[self.pair])
+        #: Where a triple of two frequent pairs begins, and its hash.
+        self.triple_at = np.flatnonzero(self.pair[1:] & self.pair[:-1])
+        self.triple = mix(pairs[self.triple_at] * np.uint64(BASES[1]) + pairs[self.triple_at + 1])
+
+
 def frequent_bitmap(texts: DataFrame, least: int) -> np.ndarray:
-    """The bitmap of the words and word pairs that occur at least ``least`` times."""
-    counts = texts.mapInArrow(_count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    """The bitmap of the words, word pairs and triples that occur at least ``least`` times."""
+    cells = _frequent_cells(texts.mapInArrow(_count_hashes, "hash long, n long"), least)
+    known = texts.sparkSession.sparkContext.broadcast(cells)
+
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, part in by_lang(batch):
+                hashes, n = np.unique(Linked(lang, part, known.value).triple, return_counts=True)
+                yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(n)], names=["hash", "n"])
+
+    return cells | _frequent_cells(texts.mapInArrow(triples, "hash long, n long"), least)
+
+
+def _frequent_cells(counted: DataFrame, least: int) -> np.ndarray:
+    # Dealt by hash first: another partial sum in each task would find little to add up.
+    counts = counted.repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
     cell = F.shiftrightunsigned("hash", 64 - CELL_BITS).alias("cell")
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {58 - CELL_BITS}) & 63 as int))")
     rows = counts.where(F.col("n") >= least).groupBy(cell).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -191,27 +227,24 @@ class Counts:
         self.total = 0
 
     def add(self, texts: pa.Array) -> None:
-        places, words, piece = words_of(texts)
-        self.total += len(places)
-        hashes = word_hashes(self.lang, words)
-        known = in_bitmap(self.cells, hashes)
-        number = np.zeros(len(words), dtype=np.int32)
-        number[known] = [self.ids.setdefault(w, len(self.ids) + 1) for w in words.filter(pa.array(known)).to_pylist()]
-        linked = (piece[1:] == piece[:-1]) & known[places[1:]] & known[places[:-1]]
-        linked[linked] = in_bitmap(self.cells, pair_hashes(hashes[places])[linked])
-        ids = np.concatenate((number[places], np.zeros(MAX_WORDS, dtype=np.int32)))
+        found = Linked(self.lang, texts, self.cells)
+        self.total += len(found.places)
+        number = np.zeros(len(found.words), dtype=np.int32)
+        number[found.known] = [self.ids.setdefault(w, len(self.ids) + 1) for w in found.words.filter(pa.array(found.known)).to_pylist()]
+        ids = np.concatenate((number[found.places], np.zeros(MAX_WORDS, dtype=np.int32)))
         seen, counts = np.unique(ids[ids > 0], return_counts=True)
         alone = np.zeros((len(seen), MAX_WORDS), dtype=np.int32)
         alone[:, 0] = seen
         self.trie.add(alone, counts.tolist())
-        at = np.flatnonzero(linked)
-        reach = np.concatenate((linked, np.zeros(MAX_WORDS, dtype=bool)))
+        at = np.flatnonzero(found.pair)
+        triple = np.zeros(len(ids), dtype=bool)
+        triple[found.triple_at[in_bitmap(self.cells, found.triple)]] = True
         for length in range(2, MAX_WORDS + 1):
             phrases = np.zeros((len(at), MAX_WORDS), dtype=np.int32)
             for k in range(length):
                 phrases[:, k] = ids[at + k]
             self.trie.add(phrases)
-            at = at[reach[at + length - 1]]
+            at = at[triple[at + length - 2]]
 
     def runs(self, entries: int) -> Iterator[pa.RecordBatch]:
         """Spill subtrees until ``entries`` are left; each run is sorted by phrase."""
@@ -236,7 +269,7 @@ class Counts:
         return run.sort_by("phrase")
 
 
-def phrase_counts(texts: DataFrame, least: int, entries: int = 1 << 19) -> DataFrame:
+def phrase_counts(texts: DataFrame, least: int, entries: int = 1 << 18) -> DataFrame:
     """Every phrase of up to five words with at least ``least`` occurrences: ``lang``, ``phrase``, ``n``.
 
     One more row for each language, with a NULL phrase, has the number of all its
