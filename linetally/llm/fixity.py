@@ -9,8 +9,8 @@ work below the leaves' digests follows the damage, not the size of the set.
 Each damaged record gives one row: ``changed``, ``missing`` (only in the first
 replica) or ``extra`` (only in the second). Repeated rows are part of a digest with
 their number, so a record that one replica holds twice is ``changed``. A NULL
-record has a digest of its own. Rows without a file or offset are compared like
-any others. Other columns are ignored. Two empty sets are equal.
+record differs from any text. Rows without a file are compared like any others; those
+without an offset are compared by content, so a changed one is ``missing`` and ``extra``. Other columns are ignored. Two empty sets are equal.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.rows import saved
+from linetally.sinks.workspace import saved
 
 #: Bytes of an offset range; an archive of 1 GB has about four thousand.
 RANGE_BYTES = 1 << 18
@@ -32,12 +32,14 @@ LEVELS = (["team", "archive", "part"], ["team", "archive"], ["team"], [])
 
 def record_digests(records: DataFrame) -> DataFrame:
     """One row for each record (``archive``, ``offset``, ``record_id``): its digest and its place in the tree."""
-    digest = F.sha2(F.coalesce(F.col("record").cast("binary"), F.lit("NULL record").cast("binary")), 256)
+    digest = F.coalesce(F.sha2(F.col("record").cast("binary"), 256), F.lit("no record"))
     archive, offset = F.coalesce("archive", F.lit("")), F.coalesce("offset", F.lit(-1))
+    # Records without an offset are spread over ranges of their own by their digest.
+    part = F.when(F.col("offset") >= 0, F.floor(F.col("offset") / RANGE_BYTES)).otherwise(-1 - F.pmod(F.xxhash64("digest"), F.lit(FILE_GROUPS)))
     one = records.select(archive.alias("archive"), offset.alias("offset"), "record_id", digest.alias("digest"))
     return one.groupBy("archive", "offset", "digest").agg(F.min("record_id").alias("record_id"), F.count("*").alias("n")).select(
         F.pmod(F.xxhash64("archive"), F.lit(FILE_GROUPS)).alias("team"), "archive",
-        F.floor(F.col("offset") / RANGE_BYTES).alias("part"), "offset", "record_id",
+        part.alias("part"), "offset", "record_id",
         F.concat_ws("x", "digest", "n").alias("digest"),
     )
 
@@ -50,10 +52,10 @@ def _above(children: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 
 def merkle_levels(leaves: DataFrame) -> list[DataFrame]:
-    """The inner nodes of the tree, level by level, the root last."""
+    """The inner nodes of the tree, level by level, the root last; each level is computed once, from the one below."""
     levels, below, order = [], leaves, ["offset"]
     for keys in LEVELS:
-        below = _above(below, keys, order)
+        below = saved(_above(below, keys, order), "tree-level")
         levels.append(below)
         order = keys[-1:]
     return levels
@@ -76,12 +78,13 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     for k in range(len(LEVELS) - 2, -1, -1):
         sides = [t[k] if bad is None else t[k].join(bad, LEVELS[k + 1], "left_semi") for t in trees]
         bad = _differing(*sides, LEVELS[k]).select(*LEVELS[k])
-    keys = ["archive", "offset"]
+    keys = ["archive", "offset", "loose"]
 
     def side(x: DataFrame, name: str) -> DataFrame:
-        found = x.join(bad, LEVELS[0], "left_semi").groupBy(*keys)
+        loose = F.when(F.col("offset") < 0, F.substring_index("digest", "x", 1)).otherwise(F.lit(""))
+        found = x.join(bad, LEVELS[0], "left_semi").groupBy("archive", "offset", loose.alias("loose"))
         return found.agg(F.min("record_id").alias(f"{name}_id"), F.array_sort(F.collect_list("digest")).alias(name))
 
     state: Column = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("changed")
     both = reduce(lambda a, b: a.join(b, keys, "full"), (side(x, n) for x, n in zip(leaves, "ab")))
-    return both.where(~F.col("a").eqNullSafe(F.col("b"))).select(*keys, F.coalesce("a_id", "b_id").alias("record_id"), state.alias("state"))
+    return both.where(~F.col("a").eqNullSafe(F.col("b"))).select(*keys[:2], F.coalesce("a_id", "b_id").alias("record_id"), state.alias("state"))
