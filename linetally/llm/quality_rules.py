@@ -34,8 +34,14 @@ from linetally.sources.tables import read_table
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
+#: 1: small letters, 2: capital letters, 3: digits, 0: the rest and all non-ASCII bytes.
+KINDS = np.zeros(256, dtype=np.uint8)
+KINDS[0x61:0x7B] = 1
+KINDS[0x41:0x5B] = 2
+KINDS[0x30:0x3A] = 3
+
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-VERDICT = "ratio double, bad_chunks double, base_failed boolean, kept boolean"
+VERDICT = "base_failed boolean, kept boolean, ratio double, bad_chunks double"
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,8 @@ class Bands:
     ``by_length``: (bytes below which it holds, least ratio, greatest ratio).
     ``max_disorder``: greatest disorder of a chunk, or of a text shorter than one;
     below ``least_for_disorder`` bytes there are too few pairs to tell.
+    ``max_mixed_words``: greatest share of words that switch twice or more between digits
+    and letters or from a small to a capital letter; it holds at any length.
     """
 
     by_length: tuple[tuple[float, float, float], ...] = (
@@ -59,6 +67,7 @@ class Bands:
     max_bad_chunks: float = 0.5
     max_disorder: float = 0.975
     least_for_disorder: int = 400
+    max_mixed_words: float = 0.3
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
@@ -103,9 +112,18 @@ def disorder(data: np.ndarray) -> float:
     return float(entropy[0] / entropy[1]) if entropy[1] > 0 else 0.0
 
 
+def mixed_words(data: np.ndarray) -> float:
+    """Share of words that switch twice or more between digits and letters or from a small to a capital letter."""
+    a, b = KINDS[data[:-1]], KINDS[data[1:]]
+    switch = np.flatnonzero((a > 0) & (b > 0) & (a != b) & ~((a == 2) & (b == 1)))
+    starts, _ = spans_of(NON_SPACE[data])
+    per_word = np.bincount(np.searchsorted(starts, switch, side="right"))
+    return float(np.count_nonzero(per_word > 1) / max(len(starts), 1))
+
+
 def is_encoded(data: np.ndarray, bands: Bands) -> bool:
-    """Whether the bytes of a chunk or short text stand in random order."""
-    return len(data) >= bands.least_for_disorder and disorder(data) > bands.max_disorder
+    """Whether a chunk or short text looks like encoded bytes: by its kinds of characters, or by their random order."""
+    return mixed_words(data) > bands.max_mixed_words or (len(data) >= bands.least_for_disorder and disorder(data) > bands.max_disorder)
 
 
 def compression(data: np.ndarray, bands: Bands, press: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
@@ -134,7 +152,7 @@ def judged(data: np.ndarray | None, bands: Bands, press: zstandard.ZstdCompresso
     n_words, repeated = found[0], found[4]
     failed = n_words < bands.min_words or 100 * repeated > bands.max_repeat_percent * n_words
     ratio, share, fine = compression(data, bands, press)
-    return *found, ratio, share, failed, fine and not failed
+    return *found, failed, fine and not failed, ratio, share
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bands: Bands = Bands()) -> DataFrame:
@@ -161,7 +179,7 @@ def keep_passing(docs: DataFrame, text_col: str = "text", bands: Bands = Bands()
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=bands.level)
         for batch in batches:
-            yield batch.filter(pa.array([judged(x, bands, press)[-1] for x in texts(batch.column(at))], pa.bool_()))
+            yield batch.filter(pa.array([judged(x, bands, press)[6] for x in texts(batch.column(at))], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -62,6 +62,21 @@ def test_quality_verdicts(spark):
     assert quality_rules.judge_documents(_docs(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("size", [150, 250, 400])
+def test_short_encoded_texts_are_rejected_and_prose_stays(size):
+    """Made-up random bytes in words of up to 7 characters, and prose with one made-up token."""
+    bands, press = quality_rules.Bands(), zstandard.ZstdCompressor(level=3)
+    raw = random.Random(size).randbytes(size)
+    for code in (base64.b64encode(raw).decode(), base64.b32encode(raw).decode(), raw.hex()):
+        text = " ".join(re.findall(".{1,7}", code))[:size]
+        assert len(text.split()) >= 18 and not quality_rules.compression(_bytes(text), bands, press)[2]
+    prose = "The committee met on Tuesday and token a1b2c3d4e5f6a7b8 was kept by the clerk, who left the hall at noon. " + (
+        "Nobody asked why the old clock had stopped, or who would wind it again before winter came to the valley. "
+        "Rain fell on the roofs, a dog barked twice, and then the long road lay quiet under grey light until evening."
+    )
+    assert quality_rules.judged(_bytes(prose[: max(size, 180)]), bands, press)[6]
+
+
 @pytest.mark.parametrize("size", [1600, 2500, 3900, 9000, 40_000])
 def test_encoded_texts_are_rejected(size):
     """Made-up random bytes as wrapped base64, base32 and hexadecimal digits, each of more than 20 words."""
@@ -70,7 +85,7 @@ def test_encoded_texts_are_rejected(size):
     texts = [base64.encodebytes(raw).decode(), raw.hex(" "), *["\n".join(re.findall(".{1,64}", x)) for x in digits]]
     bands, press = quality_rules.Bands(), zstandard.ZstdCompressor(level=3)
     for text in texts:
-        *_, base_failed, kept = quality_rules.judged(_bytes(text[:size]), bands, press)
+        base_failed, kept = quality_rules.judged(_bytes(text[:size]), bands, press)[5:7]
         assert not base_failed and not kept
 
 
@@ -109,6 +124,18 @@ def test_line_dedup(spark, seed):
     assert done[0].text is None and done[0].row == "y"
 
 
+def test_line_dedup_of_repeated_rows(spark):
+    """Fifty copies of a row are cleaned alike and multiply nothing."""
+    run = "\n".join(f"a line that comes again {k}" for k in range(8))
+    first, second = run, f"new start\n{run}\nnew end"
+    docs = _docs(spark, [first] + [second] * 50, [0] + [1] * 50)
+    done = line_dedup.dedupe_lines_of(docs)
+    assert sorted((r.row.doc_id, r.row.text, r.lines_cut) for r in done.collect()) == [(0, first, 0)] + [(1, "new start\nnew end", 8)] * 50
+    one = line_dedup.repeated_runs(_docs(spark, [first, second]))
+    assert line_dedup.repeated_runs(docs).count() == one.count()
+    assert line_dedup.dedupe_lines_of(_docs(spark, [])).count() == 0
+
+
 def test_near_duplicates(spark):
     base = _words(3, 200)
     texts = [None, "", "...", "two words", "Two words!", " ".join(base), " ".join(base).upper()]
@@ -211,6 +238,11 @@ def test_fixity_audit(spark):
     found = {(r.record_id, r.state) for r in fixity.audit(one, two).collect()}
     assert found == {(5, "missing"), (bad[10][2], "changed"), (99, "extra")}
     assert fixity.audit(one, one.repartition(3)).count() == 0
+    empty = spark.createDataFrame([("a1", 7, 1, None)] + [("a1", None, k, f"loose {k}") for k in range(50)], schema)
+    text = spark.createDataFrame([("a1", 7, 1, "NULL record")] + [("a1", None, k, f"loose {k}") for k in range(1, 50)], schema)
+    assert {(r.offset, r.state) for r in fixity.audit(empty, text).collect()} == {(7, "changed"), (-1, "missing")}
+    twice = fixity.audit(empty.unionAll(empty), empty).collect()
+    assert len(twice) == 51 and {r.state for r in twice} == {"changed"}
     assert fixity.audit(one.limit(0), one.limit(0)).count() == 0
 
 
