@@ -1,12 +1,10 @@
-"""Helpers shared by the operators: whole rows carried as one column, document keys, saved tables."""
+"""Helpers shared by the operators: whole rows carried as one column and document keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.sinks.workspace import new_output_dir
-
 
 def wrapped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each row as a struct ``row`` beside a 128-bit key (``k1``, ``k2``) of its id and text.
@@ -22,13 +20,3 @@ def wrapped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.xxhash64(*reversed(key)).alias("k2"),
     )
 
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder below the shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs only the work since the last
-    saved table, and later steps do not repeat the earlier ones.
-    """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
