@@ -1,41 +1,51 @@
 """Benchmark decontamination: documents that quote test items.
 
 Texts are normalised by lower-casing A-Z and taking runs of digits, letters and
-non-ASCII characters as words. Every window of 13 consecutive words of an item
-(the whole item if it is shorter) becomes a pattern of one Aho-Corasick
-automaton. Each document is scanned once; a word inside any match is hit, and
-the matches are mapped back to character offsets of the original text. A
-document is contaminated when at least a twentieth of its words are hit.
-
-The items travel to the tasks. Their number is unknown, so they are dealt into
-groups whose patterns stay below ``max_pattern_bytes``; one group is the rule,
-and with more of them the documents pass from one group's scan to the next's
-within the same task, without a shuffle.
-
-Every row gives one result row. NULL texts and texts without words are clean.
-Items without words match nothing. Items that share an id count once, and items
-without an id mark words but are not listed.
+non-ASCII characters as words. A document word is hit when it stands in 13
+consecutive words that an item holds too (or in a whole item, if that is
+shorter). A document is contaminated when at least a twentieth of its words are
+hit. Hit words are mapped back to character offsets of the original text.
+
+One Aho-Corasick automaton finds all items in a single pass. It reads word numbers
+of two digits each, and its patterns are the blocks of 7 words that each item is cut into:
+any 13 consecutive words hold one whole block, so the automaton stays as small as
+the items themselves. Each block found is then compared with the item word by
+word to both sides, until 13 equal words are seen or not.
+
+The items travel to the tasks. Their number is unknown, so more than
+``max_item_bytes`` of them are dealt into groups. Each group then scans the
+documents on its own and its hits are saved before the next begins, so a task
+never holds more than one automaton.
+
+Every row gives one result row. NULL texts and texts without words are clean, and
+no documents give no rows. Items without words match nothing. Items that share an
+id count once, and items without an id mark words but are not listed.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linetally.llm.bytetext import FOLD, spans_of, texts
+from linetally.llm.bytetext import FOLD, folded_words, spans_of, texts
+from linetally.sinks.workspace import saved
 from linetally.sources.tables import read_table
 
 WINDOW = 13
-MAX_PATTERN_BYTES = 4 << 20
+MAX_ITEM_BYTES = 16 << 20
+#: Most places of an item text that are compared at a time.
+PLACES = 1 << 19
+#: Word numbers that stand for the gap between items and for a word that no item holds.
+_GAP, _OTHER = 0, 1
 
 _HITS = T.StructType([
     T.StructField("first", T.ArrayType(T.LongType())),
@@ -51,42 +61,83 @@ _FOUND = T.StructType([
 ])
 
 
-def folded_text(data: np.ndarray) -> str:
-    """The words with one space before, between and after them; each byte is one character."""
-    padded = np.full(len(data) + 2, 0x20, dtype=np.uint8)
-    padded[1:-1] = FOLD[data]
-    space = padded == 0x20
-    keep = np.ones(len(padded), dtype=bool)
-    keep[1:] = ~(space[1:] & space[:-1])
-    return padded[keep].tobytes().decode("latin-1")
-
-
-def automaton_of(items: list[tuple[int | None, str]], window: int = WINDOW) -> ahocorasick.Automaton | None:
-    """The automaton over all windows of the items; a match gives its number of words and its item ids."""
-    owners: dict[str, set] = defaultdict(set)
-    for item_id, text in items:
-        words = folded_text(np.frombuffer(text.encode(), dtype=np.uint8)).split(" ")[1:-1]
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            owners[f" {' '.join(words[i : i + window])} "].add(item_id)
-    if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for pattern, ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, tuple(x for x in ids if x is not None)))
-    automaton.make_automaton()
-    return automaton
-
-
-def matches(data: np.ndarray, automaton: ahocorasick.Automaton) -> tuple[list[int], list[int], set[int]]:
-    """First and last word of each match, and the ids of the items found."""
-    text = folded_text(data)
-    found = list(automaton.iter(text))
-    if not found:
+class ItemIndex:
+    """The words of all items, one after the other, and an automaton over their blocks."""
+
+    def __init__(self, items: list[tuple[int | None, str]], window: int = WINDOW):
+        self.window, self.block = window, (window + 1) // 2
+        self.reach = window - self.block
+        hashes = [folded_words(np.frombuffer(text.encode(), dtype=np.uint8))[2] for _, text in items]
+        self.vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]))
+        self.digits = math.isqrt(len(self.vocabulary) + 2) + 1
+        gap = np.full(self.reach, _GAP)
+        parts, places, at = [gap], {}, self.reach
+        for owner, own in enumerate(hashes):
+            numbers = self.numbers(own)
+            width = self.block if len(own) >= window else len(own)
+            letters = self.letters(numbers)
+            for start in range(0, len(own) - width + 1, width) if width else ():
+                places.setdefault(letters[2 * start : 2 * (start + width)], []).append((at + start, owner))
+            parts += [numbers, gap]
+            at += len(own) + self.reach
+        self.words = np.concatenate(parts)
+        self.item_ids = [item_id for item_id, _ in items]
+        self.needed = np.array([min(window, len(own)) for own in hashes], dtype=np.int64)
+        self.widths = np.array([len(pattern) // 2 for pattern in places], dtype=np.int64)
+        self.first = np.cumsum([0, *map(len, places.values())])
+        self.places = np.array([x for own in places.values() for x in own], dtype=np.int64).reshape(-1, 2)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, pattern in enumerate(places):
+            self.automaton.add_word(pattern, number)
+        self.automaton.make_automaton()
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, from 2 on; words that no item holds are ``_OTHER``."""
+        if not len(self.vocabulary):
+            return np.full(len(hashes), _OTHER)
+        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
+        return np.where(self.vocabulary[at] == hashes, at + 2, _OTHER)
+
+    def letters(self, numbers: np.ndarray) -> str:
+        """Two characters for each word, its high and its low digit, so that no state has many successors."""
+        pairs = np.stack((numbers // self.digits, self.digits + numbers % self.digits), axis=1)
+        return pairs.astype("<u4").tobytes().decode("utf-32-le")
+
+    def equal_beside(self, text: np.ndarray, here: np.ndarray, there: np.ndarray, step: int) -> np.ndarray:
+        """How many words in a row are equal from ``here`` in the text and ``there`` in the items on, at most ``reach``."""
+        equal, going = np.zeros(len(here), dtype=np.int64), np.ones(len(here), dtype=bool)
+        for k in range(self.reach):
+            going &= text[here + k * step] == self.words[there + k * step]
+            equal += going
+        return equal
+
+
+def matches(hashes: np.ndarray, index: ItemIndex) -> tuple[list[int], list[int], set[int]]:
+    """First and last word of each run of hit words, and the ids of the items found."""
+    numbers = index.numbers(hashes)
+    if not len(index.places) or (numbers == _OTHER).all():
         return [], [], set()
-    spaces = np.flatnonzero(np.frombuffer(text.encode("latin-1"), dtype=np.uint8) == 0x20)
-    last = np.searchsorted(spaces, [end for end, _ in found]) - 1
-    first = last - [n for _, (n, _) in found] + 1
-    return first.tolist(), last.tolist(), {x for _, (_, ids) in found for x in ids}
+    found = np.array(list(index.automaton.iter(index.letters(numbers))), dtype=np.int64).reshape(-1, 2)
+    beside = np.full(index.reach, _OTHER)
+    text = np.concatenate((beside, numbers, beside))
+    counts = index.first[found[:, 1] + 1] - index.first[found[:, 1]]
+    total = np.concatenate(([0], np.cumsum(counts)))
+    opened, owners = np.zeros(len(numbers) + 1, dtype=np.int64), set()
+    for low in range(0, total[-1], PLACES):
+        place = np.arange(low, min(low + PLACES, total[-1]))
+        match = np.searchsorted(total, place, side="right") - 1
+        end, pattern = found[match].T
+        end = end // 2
+        there, owner = index.places[index.first[pattern] + place - total[match]].T
+        start = end - index.widths[pattern] + 1
+        before = index.equal_beside(text, start + index.reach - 1, there - 1, -1)
+        after = index.equal_beside(text, end + index.reach + 1, there + index.widths[pattern], 1)
+        whole = before + index.widths[pattern] + after >= index.needed[owner]
+        np.add.at(opened, (start - before)[whole], 1)
+        np.add.at(opened, (end + after + 1)[whole], -1)
+        owners.update(np.unique(owner[whole]).tolist())
+    first, after = spans_of(np.cumsum(opened)[:-1] > 0)
+    return first.tolist(), (after - 1).tolist(), {index.item_ids[k] for k in owners} - {None}
 
 
 def summary(data: np.ndarray, first: list[int], last: list[int], items: list[int]) -> dict:
@@ -104,9 +155,9 @@ def summary(data: np.ndarray, first: list[int], last: list[int], items: list[int
     return {"n_words": len(starts), "n_hit": int(hit.sum()), "item_ids": sorted(set(items)), "spans": spans}
 
 
-def _scan(items: list[tuple[int | None, str]], text_at: int, final: bool):
+def _scan(items: Broadcast, text_at: int, final: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = automaton_of(items.value)
+        index = ItemIndex(items.value)
         kind = pa.struct([("first", pa.list_(pa.int64())), ("last", pa.list_(pa.int64())), ("items", pa.list_(pa.int64()))])
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         told = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("item_ids", pa.list_(pa.int64())), ("spans", pa.list_(span))])
@@ -115,7 +166,7 @@ def _scan(items: list[tuple[int | None, str]], text_at: int, final: bool):
             before = batch.column(1).to_pylist()
             for data, old in zip(texts(pc.struct_field(batch.column(0), text_at)), before):
                 data = np.empty(0, np.uint8) if data is None else data
-                first, last, ids = matches(data, automaton) if automaton else ([], [], set())
+                first, last, ids = matches(folded_words(data)[2], index)
                 if old:
                     first, last, ids = old["first"] + first, old["last"] + last, ids | set(old["items"])
                 out.append(summary(data, first, last, ids) if final else {"first": first, "last": last, "items": sorted(ids)})
@@ -126,13 +177,13 @@ def _scan(items: list[tuple[int | None, str]], text_at: int, final: bool):
 
 def find_items(
     docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
-    item_text_col: str = "text", max_pattern_bytes: int = MAX_PATTERN_BYTES,
+    item_text_col: str = "text", max_item_bytes: int = MAX_ITEM_BYTES,
 ) -> DataFrame:
     """Every row of ``docs`` as a struct ``row`` beside ``found``: word counts, item ids, character spans."""
     sc = docs.sparkSession.sparkContext
     items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("text is not null")
-    size = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * WINDOW
-    groups = max(1, math.ceil(size / max_pattern_bytes))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(1, math.ceil(size / max_item_bytes))
     df = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.lit(None).cast(_HITS).alias("found"))
     for k in range(groups):
         final = k == groups - 1
@@ -140,6 +191,8 @@ def find_items(
         own = sc.broadcast([(r.id, r.text) for r in group.collect()])
         schema = T.StructType([df.schema["row"], T.StructField("found", _FOUND if final else _HITS)])
         df = df.mapInArrow(_scan(own, docs.columns.index(text_col), final), schema)
+        if not final:
+            df = saved(df, "quoted-items")
     return df
 
 

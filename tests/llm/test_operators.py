@@ -206,13 +206,45 @@ def test_decontamination(spark):
     )
     quoted = "Ünder " + ", ".join(long_item[5:20]).upper() + " end"
     texts = [None, "", quoted, "a short item", "short items", " ".join(long_item[:12]), "nobody's words"]
-    for limit in (decontamination.MAX_PATTERN_BYTES, 900):
-        rows = decontamination.find_items(_docs(spark, texts), benchmark, max_pattern_bytes=limit).orderBy("row.doc_id").collect()
+    for limit in (decontamination.MAX_ITEM_BYTES, 90):
+        rows = decontamination.find_items(_docs(spark, texts), benchmark, max_item_bytes=limit).orderBy("row.doc_id").collect()
         assert [r.found.n_hit for r in rows] == [0, 0, 15, 2, 0, 0, 3]
         assert [r.found.item_ids for r in rows] == [[], [], [7], [12], [], [], []]
     s = rows[2].found.spans[0]
     assert quoted[s.start : s.end] == ", ".join(long_item[5:20]).upper() and short_item
     assert [r.doc_id for r in decontamination.drop_contaminated(_docs(spark, texts), benchmark).orderBy("doc_id").collect()] == [0, 1, 4, 5]
+    assert decontamination.find_items(_docs(spark, []), benchmark).count() == 0
+    assert decontamination.drop_contaminated(_docs(spark, texts), benchmark.limit(0)).count() == len(texts)
+
+
+def _quoted(text, items):
+    """Compare every window of every item with every place of the text."""
+    words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t)) for t in (text, *(t for _, t in items))]
+    hit, ids = set(), set()
+    for (item_id, _), own in zip(items, words[1:]):
+        n = min(13, len(own))
+        for a in range(len(own) - n + 1 if n else 0):
+            for b in range(len(words[0]) - n + 1):
+                if words[0][b : b + n] == own[a : a + n]:
+                    hit |= set(range(b, b + n))
+                    ids.add(item_id)
+    return hit, ids - {None}
+
+
+@pytest.mark.parametrize("places", [3, decontamination.PLACES])
+def test_hit_words_equal_a_full_comparison(monkeypatch, places):
+    """Few different words, so that items overlap, repeat and quote themselves."""
+    monkeypatch.setattr(decontamination, "PLACES", places)
+    for seed in range(300):
+        pick = random.Random(seed)
+        some = lambda n: " ".join(_words(pick.random(), n, pick.choice([2, 3, 8])))
+        items = [(pick.choice([None, 1, k]), some(pick.choice([0, 1, 3, 12, 13, 14, 20, 40]))) for k in range(pick.randrange(5))]
+        text = some(pick.randrange(60)).upper()
+        for _, item in items:
+            own = item.split()
+            text += f" É, {' '.join(own[pick.randrange(5):])}? other {' - '.join(own[:pick.randrange(30)])}"
+        first, last, ids = decontamination.matches(decontamination.folded_words(_bytes(text))[2], decontamination.ItemIndex(items))
+        assert ({k for a, b in zip(first, last) for k in range(a, b + 1)}, ids) == _quoted(text, items)
 
 
 def test_chat_texts(spark):
