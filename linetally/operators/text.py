@@ -91,13 +91,13 @@ def word_count_with_counter(lines: DataFrame, term: str = DEFAULT_TERM) -> tuple
 def word_index(lines: DataFrame) -> DataFrame:
     """Per word and file: occurrences ``n``, ``files`` with the word, and ``weight`` = n * ln(all files / files).
 
-    Repeated deliveries of a line count once. Files per word are counted and
-    joined back, so the files of a very common word never meet in one task.
-    Weights are rounded to six decimals: the last bits of a logarithm differ between machines.
+    Repeated deliveries of a line count once. Files per word are counted, saved and
+    joined back as a table of their own, so that adaptive execution can send them to
+    all tasks or split the files of a very common word over several.
     """
     once = lines.select("path", "offset", "line").distinct()
-    held = once.select("path", F.explode(line_tokens("line")).alias("word")).groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
-    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    held = once.select("path", F.explode(line_tokens("line")).alias("word")).groupBy("word", "path").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("files")).checkpoint()
     all_files = lines.select("path").distinct().count()
     weight = F.col("n") * F.log(F.lit(float(all_files)) / F.col("files"))
-    return held.join(spread, "word").select("word", "path", "n", "files", F.round(weight, 6).alias("weight"))
+    return held.join(spread, "word").select("word", "path", "n", "files", weight.alias("weight"))

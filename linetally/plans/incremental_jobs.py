@@ -139,12 +139,35 @@ def _within_range(new: DataFrame, stored: DataFrame) -> DataFrame:
     return new.join(old, "msisdn", "left").select("msisdn", *[checked(c) for c in SUMS], *rest)
 
 
+PEAKS = ", ".join(f"{c} decimal(38,0)" for c in SUMS)
+
+
+def _peaks(totals: DataFrame) -> DataFrame:
+    """One row: the greatest size of each sum, whatever its sign."""
+    sizes = {c: F.max(F.abs(F.col(c).cast("decimal(38,0)"))) for c in SUMS}
+    return totals.agg(*[F.coalesce(size, F.lit(0)).cast("decimal(38,0)").alias(c) for c, size in sizes.items()])
+
+
+def _with_peaks(store: BatchStore, new: DataFrame, stored: Callable[[BatchStore], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The new sums, which fit the 64-bit range together with the stored ones, and their peaks.
+
+    No stored total can be greater than the peaks of all commits together. Only
+    when those leave the range are the new sums compared with each subscriber's
+    stored total; otherwise a commit does not read the totals at all.
+    """
+    new = new.checkpoint()
+    peaks = _peaks(new)
+    most = store.committed_rows(PEAKS, "peaks").unionByName(peaks).agg(*[F.sum(c) for c in SUMS]).first()
+    return (_within_range(new, stored(store)) if max(most) >= 2**63 else new), peaks
+
+
 def merge_traffic_files(store: BatchStore, lines: DataFrame) -> MergeReport:
     """Add each pending traffic file's sums per subscriber."""
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
         new = traffic.traffic_totals(records.scan_traffic(good.select("path", "offset", "line"), validate=False))
-        return {"data": _within_range(new, stored_traffic_totals(store))}
+        data, peaks = _with_peaks(store, new, stored_traffic_totals)
+        return {"data": data, "peaks": peaks}
 
     return merge_batches(store, lines, F.col("path"), records.traffic_reject_reason("line"), parts)
 
@@ -166,7 +189,8 @@ def merge_routed_traffic_files(store: BatchStore, lines: DataFrame) -> MergeRepo
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
         routed = traffic.routed_traffic_totals(records.scan_traffic(good.select("path", "offset", "line"), validate=False))
-        return {"route=": _within_range(routed, stored_routed_totals(store))}
+        data, peaks = _with_peaks(store, routed, stored_routed_totals)
+        return {"route=": data, "peaks": peaks}
 
     return merge_batches(store, lines, F.col("path"), records.traffic_reject_reason("line"), parts)
 
@@ -212,13 +236,18 @@ def compact_batch_store(spark: SparkSession, tables_dir: str, store_dir: str | N
     """Merge a store of many commits into one snapshot and keep committing on top; returns visits per client.
 
     About half of the log files are committed first, then the store is
-    compacted and all files are offered: those merged before are skipped.
+    compacted and the others are committed. At last all files are offered again
+    and skipped, those from before the compaction too.
     """
     store = _store(spark, "compact_batch_store", store_dir)
     log = read_line_table(spark, tables_dir, "access_log")
-    merge_log_files(store, log.where(F.pmod(F.xxhash64("path"), F.lit(2)) == 0))
-    store.compact({"data": stored_visits(store)})
-    merge_log_files(store, log)
+    early = F.coalesce(F.pmod(F.xxhash64("path"), F.lit(2)) == 0, F.lit(False))
+    merge_log_files(store, log.where(early))
+    compact_visits(store)
+    merge_log_files(store, log.where(~early))
+    again = merge_log_files(store, log)
+    if again.merged:
+        raise RuntimeError(f"{again.merged} log files were merged twice")
     return stored_visits(store)
 
 
@@ -357,7 +386,8 @@ def file_inventory_refresh(spark: SparkSession, tables_dir: str, store_dir: str
 
 def compact_traffic_totals(store: BatchStore) -> int | None:
     """Write the merged per-subscriber sums once, so later reads skip old commits."""
-    return store.compact({"data": stored_traffic_totals(store)})
+    totals = stored_traffic_totals(store)
+    return store.compact({"data": totals, "peaks": _peaks(totals)})
 
 
 def compact_visit_totals(store: BatchStore) -> int | None:
@@ -377,4 +407,5 @@ def compact_word_counts(store: BatchStore) -> int | None:
 
 
 def compact_routed_totals(store: BatchStore) -> int | None:
-    return store.compact({f"route={r}": stored_traffic_totals(store, f"route={r}") for r in (0, 1)})
+    routes = {f"route={r}": stored_traffic_totals(store, f"route={r}") for r in (0, 1)}
+    return store.compact(routes | {"peaks": _peaks(stored_routed_totals(store))})

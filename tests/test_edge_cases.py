@@ -50,6 +50,25 @@ def test_batch_that_would_overflow_is_refused(spark, out_dir):
     with pytest.raises(Exception, match="64-bit overflow"):
         incremental_jobs.merge_traffic_files(store, lines_df(spark, [line.format(1)], "file:/b"))
     assert incremental_jobs.stored_traffic_totals(store).first()["up_bytes"] == 2**63 - 1
+    other = lines_df(spark, [line.format(7).replace("13726230503", "13726230504")], "file:/c")
+    assert incremental_jobs.merge_traffic_files(store, other).merged == 1
+    incremental_jobs.compact_traffic_totals(store)
+    with pytest.raises(Exception, match="64-bit overflow"):
+        incremental_jobs.merge_traffic_files(store, lines_df(spark, [line.format(1)], "file:/b"))
+
+
+def test_commits_do_not_read_the_stored_totals(spark, small, out_dir, monkeypatch):
+    """Only totals near the 64-bit range need a look at each subscriber."""
+    lines = incremental_jobs.read_line_table(spark, small, "traffic_log")
+    first = F.pmod(F.xxhash64("path"), F.lit(2)) == 0
+    jobs_of = {
+        "stored_traffic_totals": incremental_jobs.merge_traffic_files,
+        "stored_routed_totals": incremental_jobs.merge_routed_traffic_files,
+    }
+    for name, merge in jobs_of.items():
+        monkeypatch.setattr(incremental_jobs, name, lambda store: pytest.fail("the whole store was read"))
+        store = BatchStore(spark, f"{out_dir}/{name}")
+        assert merge(store, lines.where(first)).merged and merge(store, lines).merged
 
 
 def test_routed_output_of_no_rows(spark, out_dir):
