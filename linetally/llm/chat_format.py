@@ -11,7 +11,8 @@ Turns are ordered by number, then role, then text; repeated rows count once. A
 NULL role is rendered as ``user`` and a NULL text as an empty one, but both stay
 distinct from real values when conversations are compared. Rows without a
 conversation id belong to no conversation and are left out. Markup inside a text
-is broken up, so a text cannot open or close a turn. Other columns are ignored.
+is broken up, so a text cannot open or close a turn. Other columns are ignored. No
+turns give no rows.
 """
 
 from __future__ import annotations

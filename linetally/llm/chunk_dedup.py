@@ -11,7 +11,8 @@ the documents that hold the first copies of its chunks.
 
 Rows that share an id count as versions of one document, between which nothing is
 reported; so do rows without an id, which come last in the order. NULL and empty
-texts hold no chunk. Other columns are ignored.
+texts hold no chunk. Repeated rows are cut alike, other columns are ignored, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -18,7 +18,8 @@ nothing can share a prefix with them.
 The first copy in order of document id and line stays. Later copies go, also
 within one document and where copies overlap (of four equal lines one is left).
 Blank lines inside a deleted passage go with it. Repeated rows count as one
-document and are cleaned alike. NULL and empty texts stay as they are.
+document and are cleaned alike. NULL and empty texts stay as they are. An empty
+table gives no rows.
 """
 
 from __future__ import annotations

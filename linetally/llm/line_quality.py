@@ -9,7 +9,7 @@ weighted by their length.
 Learning takes a bounded sample (``SAMPLE`` documents of each label); every whole
 text is scored. NULL and empty texts, and texts of white space alone, score 0.
 Each row gives one result row. If no document is labelled, every score is 0.5.
-Only the text is looked at.
+Only the text is looked at. An empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -15,7 +15,8 @@
 
 A text with one to four words is a single shingle. NULL texts and texts without
 words have no links. Repeated rows count as documents of their own in the number
-of links. Ids may be NULL or repeat; other columns are ignored.
+of links. Ids may be NULL or repeat; other columns are ignored. An empty table gives
+no rows.
 """
 
 from __future__ import annotations

@@ -17,7 +17,8 @@ same rule, so texts are never shuffled and the ids don't depend on the dictionar
 
 Characters without a piece become byte pieces. The result equals that of the
 SentencePiece library, and decoding gives the text back. NULL texts give NULL,
-empty texts no ids. Each row gives one result row; other columns are ignored.
+empty texts no ids. Each row gives one result row, so an empty table gives none;
+other columns are ignored.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ like English, and short Chinese texts like base64. So the pairs of neighbouring
 bytes are compared with those of the same bytes in shuffled order. In prose of any
 language a letter tells much about the next one; in encoded random bytes, nothing.
 
-Every row gives one result row. NULL and empty texts have no words and fail the
+Every row gives one result row, and an empty table none. NULL and empty texts have no words and fail the
 base rules. Repeated rows are judged alike. Columns of the input other than the
 two named ones are ignored, so their names cannot clash.
 """

@@ -12,7 +12,7 @@ ordinary. The counts grow with the documents, the model only with the alphabet.
 
 Spans are in code points, the end exclusive. One string can be found in several ways.
 NULL and empty texts hold no secrets; repeated rows are scanned alike, and other
-columns are ignored. Without any sample the models agree, and no string is reported as random.
+columns are ignored. An empty table gives no rows. Without any sample the models agree, and no string is reported as random.
 """
 
 from __future__ import annotations

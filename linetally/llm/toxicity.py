@@ -12,7 +12,8 @@ if none is tagged.
 Learning takes a bounded sample (``SAMPLE`` documents of each label, at most
 ``TRAIN_TOKENS`` tokens); every whole text is scored. NULL and empty texts score
 0. Each row gives one result row, so repeated rows are scored alike. If no
-document is labelled, every score is 0. Only the text is looked at.
+document is labelled, every score is 0. Only the text is looked at. An empty table
+gives no rows.
 """
 
 from __future__ import annotations
