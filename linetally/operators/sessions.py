@@ -12,7 +12,7 @@ slots meet for each client, however busy it is.
 from __future__ import annotations
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from linetally.operators.aggregates import checked_sum
@@ -151,18 +151,22 @@ def page_importance(requests: DataFrame, follow: float = 0.85, precision: float
     count = pages.count()
     if not count:
         return pages.withColumn("rank", F.lit(0.0))
-    ranks, even = pages.withColumn("part", F.lit(0.0)), 1 / count
+    ranks, even = pages.select("page", F.lit(0.0).alias("part"), F.lit(0.0).alias("old")), 1 / count
     while True:
         rank = F.col("part") + F.lit(even)
         sent = links.join(ranks.select(F.col("page").alias("source"), rank.alias("rank")), "source").select(
-            F.col("target").alias("page"), (F.lit(follow) * F.col("share") * F.col("rank")).alias("part"), F.lit(0.0).alias("old")
+            F.col("target").alias("page"), (F.lit(follow) * F.col("share") * F.col("rank")).alias("part"), F.lit(0.0).alias("old"), F.lit(0.0).alias("older")
         )
-        both = sent.unionByName(ranks.select("page", F.lit(0.0).alias("part"), rank.alias("old")))
-        ranks = saved(both.groupBy("page").agg(F.sum("part").alias("part"), F.sum("old").alias("old")), "page-ranks")
+        both = sent.unionByName(ranks.select("page", F.lit(0.0).alias("part"), rank.alias("old"), F.col("old").alias("older")))
+        step = both.groupBy("page").agg(*[F.sum(c).alias(c) for c in ("part", "old", "older")])
+        # Both sums are taken while the ranks are written, so a round is a single job.
+        sums = Observation()
+        step = step.observe(sums, F.sum("part").alias("carried"), F.sum(F.abs(F.col("old") - F.col("older"))).alias("change"))
+        ranks = saved(step.select("page", "part", "old"), "page-ranks")
         # What no link carries on is spread evenly, so that the ranks add up to 1.
-        even = (1 - ranks.agg(F.sum("part")).first()[0]) / count
-        change = ranks.agg(F.sum(F.abs(F.col("part") + F.lit(even) - F.col("old")))).first()[0]
-        if change * follow / (1 - follow) <= precision * (1 - follow) / count:
+        even = (1 - sums.get["carried"]) / count
+        # The change is that of the round before; this round has shrunk what was left by ``follow``.
+        if sums.get["change"] * follow**2 / (1 - follow) <= precision * (1 - follow) / count:
             return ranks.select("page", (F.col("part") + F.lit(even)).alias("rank"))
 
 

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -313,29 +314,81 @@ def group_min_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None
 # Sorted distinct pairs, one batch per folder --------------------------------
 
 PAIRS = "k long, v long"
+# A range of keys with more pairs than this is split when it is next rewritten.
+RANGE_PAIRS = 20_000_000
+# Most ranges that one range is split into at once.
+SPLITS = 32
 
 
-def append_pair_batches(store: BatchStore, lines: DataFrame) -> MergeReport:
+def _low_name(key: float) -> str:
+    """Name of the range that starts at ``key``; names sort like their keys."""
+    return f"{int(key) + 2**63:020d}"
+
+
+def _with_range(table: DataFrame, lows: list[str]) -> DataFrame:
+    """Adds ``range``, the position in ``lows`` of the range that holds ``k``.
+
+    Keys are compared as doubles. Neighbouring keys that are equal as doubles share a range.
+    """
+    # The last border lies above all keys: a Bucketizer wants at least two buckets.
+    borders = [float("-inf"), *[float(int(low) - 2**63) for low in lows[1:]], 2.0**64, float("inf")]
+    return Bucketizer(splits=borders, inputCol="k", outputCol="range").transform(table)
+
+
+def _split_ranges(table: DataFrame, lows: list[str], most: int) -> list[str]:
+    """``lows`` and the starts of new ranges, where a range has more than ``most`` rows of ``table``.
+
+    Starts are keys of the table above the least key of the range, so no range is
+    empty. One very frequent key stays in one range, which many tasks write.
+    """
+    cuts = F.percentile_approx("k", [i / SPLITS for i in range(1, SPLITS)], 10_000).alias("cuts")
+    sizes = _with_range(table, lows).groupBy("range").agg(F.count(F.lit(1)).alias("n"), F.min("k").alias("least"), cuts)
+    starts = set(lows)
+    for r in sizes.where(F.col("n") > most).collect():
+        parts = min(SPLITS, -(-r["n"] // most))
+        keys = [float(r["cuts"][i * SPLITS // parts - 1]) for i in range(1, parts)]
+        starts |= {_low_name(key) for key in keys if key > float(r["least"])}
+    return sorted(starts)
+
+
+def append_pair_batches(store: BatchStore, lines: DataFrame, range_pairs: int = RANGE_PAIRS) -> MergeReport:
     """Merge pending pair folders into the stored sorted set, without repeats.
 
-    Each commit holds the whole set, sorted: the previous set and the new
-    pairs are merged with a distinct and a range-partitioned sort, so the
-    commit's files in name order are in ascending (k, v) order.
+    The set is kept in ranges of keys, each in a folder named after its start. A commit
+    rewrites only the ranges that new pairs fall into. Within a range, files in name
+    order are in ascending (k, v) order, and so are the ranges.
     """
 
     def parts(good: DataFrame) -> dict[str, DataFrame]:
-        new = records.scan_pairs(good.select("line"), validate=False).select("k", "v")
-        both = store.latest_part(PAIRS, "pairs").unionByName(new)
-        return {"pairs": pairs.sort_distinct_pairs(both)}
+        new = records.scan_pairs(good.select("line"), validate=False).select("k", "v").distinct().checkpoint()
+        held = store.slices("low")
+        lows = sorted(held) or [_low_name(-(2**63))]
+        touched = {lows[int(r["range"])] for r in _with_range(new, lows).select("range").distinct().collect()}
+        both = _read_ranges(store, {low: seq for low, seq in held.items() if low in touched}).unionByName(new)
+        lows = _split_ranges(both, lows, range_pairs)
+        names = store.spark.createDataFrame([(float(i), low) for i, low in enumerate(lows)], "range double, low string")
+        rows = _with_range(both.distinct(), lows).join(names, "range").select("low", "k", "v").orderBy("low", "k", "v")
+        return {"low=": rows, "kept": store.kept_slices({low: seq for low, seq in held.items() if low not in touched})}
 
     return merge_batches(store, lines, parent_folder("path"), records.pair_reject_reason("line"), parts)
 
 
+def _read_ranges(store: BatchStore, ranges: dict[str, int]) -> DataFrame:
+    if not ranges:
+        return store.spark.createDataFrame([], PAIRS)
+    return store.spark.read.schema(PAIRS).parquet(*store.slice_folders("low", ranges))
+
+
+def stored_pairs(store: BatchStore) -> DataFrame:
+    """The stored set. Spark may read its files in any order; sort the rows where their order matters."""
+    return _read_ranges(store, store.slices("low"))
+
+
 def sorted_pairs_append(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add every pair folder to the stored sorted set; returns the set in order."""
     store = _store(spark, "sorted_pairs_append", store_dir)
     _raise_rejected(append_pair_batches(store, read_line_table(spark, tables_dir, "int_pairs")))
-    return store.latest_part(PAIRS, "pairs")
+    return stored_pairs(store).orderBy("k", "v")
 
 
 # File inventory refresh -----------------------------------------------------

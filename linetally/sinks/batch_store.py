@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from linetally.sinks import fs
 
 BATCH_SCHEMA = "batch_id string"
+KEPT_SCHEMA = "slice string, seq long"
 
 # Batch-id lists up to this many rows are broadcast to the input scan (a few
 # tens of MB at most); larger lists are joined with a shuffle, where
@@ -156,3 +157,25 @@ class BatchStore:
         if not seqs:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/commits/{seqs[-1]:08d}/{part}")
+
+    def slices(self, column: str) -> dict[str, int]:
+        """For a table rewritten slice by slice: each value of ``column`` and the commit that holds its rows.
+
+        Such a commit has a part ``<column>=`` with the slices it wrote and a part
+        ``kept`` (see :meth:`kept_slices`) that names the commits of all others.
+        """
+        seqs = self._seqs("commits")
+        if not seqs:
+            return {}
+        newest = f"{self.root}/commits/{seqs[-1]:08d}"
+        kept = self.spark.read.schema(KEPT_SCHEMA).parquet(f"{newest}/kept").collect()
+        names = [n for n in fs.list_names(self.spark, newest) if n.startswith(f"{column}=")]
+        return {r["slice"]: r["seq"] for r in kept} | {n.partition("=")[2]: seqs[-1] for n in names}
+
+    def kept_slices(self, slices: dict[str, int]) -> DataFrame:
+        """The part ``kept`` of a commit that leaves ``slices`` as they are."""
+        return self.spark.createDataFrame(sorted(slices.items()), KEPT_SCHEMA).coalesce(1)
+
+    def slice_folders(self, column: str, slices: dict[str, int]) -> list[str]:
+        """Folders of ``slices`` in the order of their values."""
+        return [f"{self.root}/commits/{seq:08d}/{column}={value}" for value, seq in sorted(slices.items())]

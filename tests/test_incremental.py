@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from linetally.operators import counts, pairs, text, traffic, weblog
@@ -59,27 +61,52 @@ def test_group_min_and_sorted_pairs(spark, small, tmp_path):
     assert bag(inc.stored_minima(s1)) == bag(pairs.group_min(p))
     inc.append_pair_batches(s2, lines)
     inc.append_pair_batches(s2, lines)
-    got = [tuple(r) for r in s2.latest_part(inc.PAIRS, "pairs").collect()]
+    got = [tuple(r) for r in inc.stored_pairs(s2).orderBy("k", "v").collect()]
     assert got == [tuple(r) for r in pairs.sort_distinct_pairs(p).collect()]
 
 
+def _pairs_in_file_order(store):
+    """Stored pairs, read file by file in the order of the ranges and file names."""
+    rows = []
+    for folder in store.slice_folders("low", store.slices("low")):
+        for f in sorted(p for p in Path(folder).iterdir() if p.name.endswith(".parquet")):
+            t = pq.ParquetFile(f).read()
+            rows += list(zip(t.column("k").to_pylist(), t.column("v").to_pylist()))
+    return rows
+
+
 def test_sorted_pairs_files_in_name_order(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path / "s"))
     a = lines_df(spark, [f"{i}\t{-i}" for i in range(0, 400, 2)], path="file:/p/b1/part-m-00000")
     b = lines_df(spark, [f"{i}\t{-i}" for i in range(1, 400, 2)] + ["0\t0"], path="file:/p/b2/part-m-00000")
     inc.append_pair_batches(store, b)
     inc.append_pair_batches(store, a.unionByName(b))
-    folder = tmp_path / "s" / "commits"
-    last = sorted(folder.iterdir())[-1] / "pairs"
-    import pyarrow.parquet as pq
-
-    rows = []
-    for f in sorted(p for p in last.iterdir() if p.name.endswith(".parquet")):
-        t = pq.read_table(f)
-        rows += list(zip(t.column("k").to_pylist(), t.column("v").to_pylist()))
+    rows = _pairs_in_file_order(store)
     assert rows == sorted(set(rows)) and len(rows) == 400
 
 
+def test_sorted_pairs_rewrite_only_ranges_with_new_pairs(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path / "s"))
+    ends = [-(2**63), -(2**63) + 1, 2**63 - 1, 2**63 - 2]
+    batches = [
+        [(k, v) for k in range(100) for v in range(3)] + [(7, v) for v in range(200)] + [(k, 0) for k in ends],
+        [(k, 5) for k in range(40, 44)] + [(7, 1)],
+        [(2**63 - 1, v) for v in range(90)] + [(-5, 1), (2**40, 2)],
+        [(7, 3)],
+    ]
+    seen, before = set(), {}
+    for i, batch in enumerate(batches):
+        inc.append_pair_batches(store, lines_df(spark, [f"{k}\t{v}" for k, v in batch], path=f"file:/p/b{i}/part"), range_pairs=50)
+        seen |= set(batch)
+        assert _pairs_in_file_order(store) == sorted(seen)
+        now = store.slices("low")
+        assert set(before) <= set(now)
+        if i:
+            assert any(seq <= i for seq in now.values())
+        before = now
+    assert len(before) > 5 and sum(seq == 4 for seq in before.values()) == 1
+
+
 def test_word_count_incremental_with_counter(spark, small, tmp_path):
     lines = read_line_table(spark, small, "text_lines")
     store = BatchStore(spark, str(tmp_path / "s"))
