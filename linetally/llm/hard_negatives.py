@@ -12,6 +12,9 @@ order of this bound. A first, short visit finds how good the last wanted score m
 the second one goes on until no further cell can reach it. The results are exact:
 the codebooks, which are fitted on a bounded sample, only decide how many cells that takes.
 
+The vectors are stored in cell order, in blocks of many cells. An anchor is sent once to
+each block that holds a cell it visits, so what is sent grows with the number of blocks.
+
 Rows without a label or with a NULL, missing or non-finite component take no part.
 Shorter vectors count as padded with zeros. Exact repeats of a row count once. Rows that
 share an id but differ are separate candidates; of such anchors the least row counts.
@@ -23,42 +26,57 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.sinks.workspace import saved
 
-#: Rows of a block of the index, anchors that ask together, and rows that a first visit looks at.
-BLOCK_ROWS = 4096
-ASK_TOGETHER = 256
+#: Bytes of the vectors in a block of the index, anchors that ask together, and rows that a first visit looks at.
+BLOCK_BYTES = 1 << 22
+ASK_TOGETHER = 1024
 FIRST_ROWS = 2048
 
+#: Rows compared with the anchors at once, and results that a task holds before it drops all but the best.
+COMPARE_ROWS = 1024
+HELD_RESULTS = 1 << 20
+
 CELL_ROWS = 200
 MAX_CODES = 256
 
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Centres and radii of both halves' codes, and the rows of each cell."""
+    """Centres and radii of both halves' codes, the number of rows in each cell, and the cells in each block."""
 
     centres: tuple[np.ndarray, np.ndarray]
     radii: tuple[np.ndarray, np.ndarray]
     sizes: np.ndarray
+    blocks: dict[int, np.ndarray] = field(default_factory=dict)
 
     def visit(self, anchor: np.ndarray, low: float, high: float, rows: float = math.inf) -> Iterator[int]:
-        """Cells that may hold scores from ``low`` to ``high``, the greatest bound first, until they hold ``rows`` rows."""
+        """Cells that may hold scores from ``low`` to ``high``, the greatest bound first, until they hold ``rows`` rows.
+
+        Without such a limit the order does not matter, and all cells are looked at together.
+        """
         cut, codes, best, least = len(self.centres[0][0]), len(self.sizes), [], []
         for half, centres, radii in zip((anchor[:cut], anchor[cut:]), self.centres, self.radii):
             score, reach = centres @ half, np.linalg.norm(half) * radii * (1 + 1e-9) + 1e-3
+            if rows == math.inf:
+                best.append(score + reach)
+                least.append(score - reach)
+                continue
             order = np.argsort(-(score + reach), kind="stable")
             best.append([order.tolist(), (score + reach)[order].tolist()])
             least.append((score - reach)[order].tolist())
+        if rows == math.inf:
+            yield from np.flatnonzero((self.sizes > 0) & (np.add.outer(*best) >= low) & (np.add.outer(*least) <= high)).tolist()
+            return
         (codes1, top1), (codes2, top2) = best
         heap, seen = [(-top1[0] - top2[0], 0, 0)], 0
         while heap and seen < rows:
@@ -131,34 +149,57 @@ def build_index(rows: DataFrame, sample: int) -> tuple[DataFrame, MultiIndex, in
             vectors = pa.array([v.tobytes() for v in data.astype(np.int32)], pa.binary())
             yield pa.record_batch([i * codes + j, batch.column(0), batch.column(1), vectors, r1, r2], names=["cell", "vec_id", "label", "vector", "r1", "r2"])
 
+    def block(number: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        part = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        cells, r1, r2 = (part.column(k).to_numpy() for k in (0, 4, 5))
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        lists = [cells[starts], np.diff(starts, append=len(cells)), np.maximum.reduceat(r1, starts), np.maximum.reduceat(r2, starts), part.column(1), part.column(2)]
+        names = ["block", "cells", "sizes", "r1", "r2", "ids", "labels", "vectors"]
+        return pa.record_batch([[number], *map(as_list, lists), [b"".join(part.column(3).to_pylist())]], names=names)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, most = TaskContext.get().partitionId() << 32, [], max(1, BLOCK_BYTES // (4 * max(1, width)))
         for batch in batches:
-            cells = batch.column(0).to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(cells)]
-            for a, b in zip(edges, edges[1:]):
-                for at in range(a, b, BLOCK_ROWS):
-                    part = batch.slice(at, min(BLOCK_ROWS, b - at))
-                    radii = [part.column(k).to_numpy().max() for k in (4, 5)]
-                    vectors = b"".join(part.column(3).to_pylist())
-                    yield pa.record_batch([[int(cells[a])], [part.num_rows], *[[r] for r in radii], as_list(part.column(1)), as_list(part.column(2)), [vectors]], names=["cell", "n", "r1", "r2", "ids", "labels", "vectors"])
+            while batch.num_rows:
+                room = most - sum(b.num_rows for b in held)
+                held.append(batch.slice(0, room))
+                batch = batch.slice(room)
+                if held[-1].num_rows == room:
+                    yield block(number, held)
+                    number, held = number + 1, []
+        if held:
+            yield block(number, held)
 
     placed = rows.mapInArrow(assign, "cell long, vec_id long, label int, vector binary, r1 double, r2 double")
     in_order = placed.repartitionByRange("cell", "vec_id").dropDuplicates(["cell", "vec_id", "label", "vector"]).sortWithinPartitions("cell", "vec_id")
-    blocks = saved(in_order.mapInArrow(pack, "cell long, n long, r1 double, r2 double, ids array<long>, labels array<int>, vectors binary"), "vector-blocks")
-    radii, sizes = (np.zeros(codes), np.zeros(codes)), np.zeros((codes, codes), dtype=np.int64)
-    for r in blocks.groupBy("cell").agg(F.sum("n").alias("n"), F.max("r1").alias("r1"), F.max("r2").alias("r2")).collect():
-        i, j = divmod(r["cell"], codes)
-        sizes[i, j] = r["n"]
-        radii[0][i], radii[1][j] = max(radii[0][i], r["r1"]), max(radii[1][j], r["r2"])
-    return blocks, MultiIndex(centres, radii, sizes), width
+    shape = "block long, cells array<long>, sizes array<long>, r1 array<double>, r2 array<double>, ids array<long>, labels array<int>, vectors binary"
+    blocks = saved(in_order.mapInArrow(pack, shape), "vector-blocks")
+    index = MultiIndex(centres, (np.zeros(codes), np.zeros(codes)), np.zeros((codes, codes), dtype=np.int64))
+    for number, *lists in blocks.select("block", "cells", "sizes", "r1", "r2").collect():
+        cells, sizes, r1, r2 = map(np.array, lists)
+        i, j = np.divmod(cells, codes)
+        index.blocks[number] = cells
+        index.sizes[i, j] += sizes
+        np.maximum.at(index.radii[0], i, r1)
+        np.maximum.at(index.radii[1], j, r2)
+    return blocks, index, width
 
 
 def _numbers(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
     return batch.column(name)[row].values.to_numpy()
 
 
+def _best(found: list[np.ndarray], best: int) -> list[np.ndarray]:
+    """Of results as (group, id, score), the ``best`` of each group: the greatest scores, ties by the least id."""
+    group, ids, scores = found
+    order = np.lexsort((ids, -scores, group))
+    group = group[order]
+    keep = np.arange(len(group)) - np.searchsorted(group, group) < best
+    return [group[keep], ids[order][keep], scores[order][keep]]
+
+
 def _visit(asked: DataFrame, blocks: DataFrame, index: MultiIndex, width: int, best: int, same_label: bool, rows: float) -> DataFrame:
-    """For each anchor and window the ``best`` rows of each visited block: ``anchor_id``, ``place``, ``vec_id``, ``score``."""
+    """For each anchor and window the ``best`` rows of the visited cells: ``anchor_id``, ``place``, ``vec_id``, ``score``, ``rank``."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -166,39 +207,51 @@ def _visit(asked: DataFrame, blocks: DataFrame, index: MultiIndex, width: int, b
                 batch = whole.slice(at, ASK_TOGETHER)
                 vectors = matrix(batch.column("vector"), width)
                 low, high = (np.array(batch.column(c).to_pylist()) for c in ("low", "high"))
-                wanted = defaultdict(list)
+                wanted = np.zeros((len(vectors), index.sizes.size), dtype=bool)
                 for k, vector in enumerate(vectors):
-                    for cell in index.visit(vector, low[k].min(), high[k].max(), rows):
-                        wanted[cell].append(k)
+                    wanted[k, list(index.visit(vector, low[k].min(), high[k].max(), rows))] = True
                 ids, labels = (batch.column(c).to_numpy() for c in ("anchor_id", "label"))
-                for cell, who in wanted.items():
-                    yield pa.record_batch(
-                        [[cell], as_list(ids[who]), as_list(labels[who]), [vectors[who].astype(np.int32).tobytes()], as_list(low[who].ravel()), as_list(high[who].ravel())],
-                        names=["cell", "anchors", "own", "asking", "low", "high"],
-                    )
+                for number, cells in index.blocks.items():
+                    visits = wanted[:, cells]
+                    who = np.flatnonzero(visits.any(axis=1))
+                    if len(who):
+                        yield pa.record_batch(
+                            [[number], as_list(ids[who]), as_list(labels[who]), [vectors[who].astype(np.int32).tobytes()], as_list(low[who].ravel()), as_list(high[who].ravel()), [np.packbits(visits[who]).tobytes()]],
+                            names=["block", "anchors", "own", "asking", "low", "high", "visits"],
+                        )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                anchors, ids = _numbers(batch, "anchors", row), _numbers(batch, "ids", row)
-                one, two = (np.frombuffer(batch.column(c)[row].as_buffer(), np.int32).reshape(len(x), width).astype(float) for c, x in (("asking", anchors), ("vectors", ids)))
-                scores = one @ two.T
-                alike = _numbers(batch, "own", row)[:, None] == _numbers(batch, "labels", row)
-                fit = (alike == same_label) & (anchors[:, None] != ids)
+                anchors, own, ids, labels, sizes = (_numbers(batch, c, row) for c in ("anchors", "own", "ids", "labels", "sizes"))
+                one, two = (np.frombuffer(batch.column(c)[row].as_buffer(), np.int32).reshape(len(x), width) for c, x in (("asking", anchors), ("vectors", ids)))
+                one = one.astype(float)
                 low, high = (_numbers(batch, c, row).reshape(len(anchors), -1) for c in ("low", "high"))
-                for place in range(low.shape[1]):
-                    who, which = np.nonzero(fit & (scores >= low[:, place, None]) & (scores <= high[:, place, None]))
-                    order = np.lexsort((ids[which], -scores[who, which], who))
-                    who, which = who[order], which[order]
-                    keep = np.arange(len(who)) - np.searchsorted(who, who) < best
-                    who, which = who[keep], which[keep]
-                    yield pa.record_batch(
-                        [anchors[who], np.full(len(who), place, np.int32), ids[which], scores[who, which].astype(np.int64)],
-                        names=["anchor_id", "place", "vec_id", "score"],
-                    )
-
-    requests = asked.mapInArrow(ask, "cell long, anchors array<long>, own array<int>, asking binary, low array<double>, high array<double>")
-    pairs = requests.join(blocks.select("cell", "ids", "labels", "vectors"), "cell")
+                places = low.shape[1]
+                visits = np.unpackbits(np.frombuffer(batch.column("visits")[row].as_buffer(), np.uint8), count=len(anchors) * len(sizes)).reshape(len(anchors), -1)
+                found, held = [[np.empty(0, np.int64)] * 3], 0
+                for cell, end in enumerate(np.cumsum(sizes).tolist()):
+                    asking = np.flatnonzero(visits[:, cell])
+                    for a in range(end - int(sizes[cell]), end, COMPARE_ROWS) if len(asking) else ():
+                        part = slice(a, min(a + COMPARE_ROWS, end))
+                        scores = one[asking] @ two[part].astype(float).T
+                        near = (scores >= low[asking].min(axis=1)[:, None]) & (scores <= high[asking].max(axis=1)[:, None])
+                        near &= (own[asking][:, None] == labels[part]) == same_label
+                        who, which = np.nonzero(near)
+                        value, who, which = scores[who, which], asking[who], ids[part][which]
+                        fit = (value[:, None] >= low[who]) & (value[:, None] <= high[who]) & (anchors[who] != which)[:, None]
+                        pair, place = np.nonzero(fit)
+                        found.append([who[pair] * places + place, which[pair], value[pair].astype(np.int64)])
+                        held += len(pair)
+                        if held > HELD_RESULTS:
+                            found = [_best([np.concatenate(c) for c in zip(*found)], best)]
+                            held = 0
+                group, which, value = _best([np.concatenate(c) for c in zip(*found)], best)
+                yield pa.record_batch([anchors[group // places], (group % places).astype(np.int32), which, value], names=["anchor_id", "place", "vec_id", "score"])
+
+    requests = asked.mapInArrow(ask, "block long, anchors array<long>, own array<int>, asking binary, low array<double>, high array<double>, visits binary")
+    # The requests are far larger than the table of anchors they are made from, by which Spark would judge whether to broadcast them.
+    pairs = requests.hint("merge").join(blocks.select("block", "sizes", "ids", "labels", "vectors"), "block")
     found = pairs.mapInArrow(score, "anchor_id long, place int, vec_id long, score long")
     order = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)

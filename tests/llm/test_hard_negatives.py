@@ -80,6 +80,28 @@ def test_visit_leaves_out_far_cells():
     assert len(visited) < np.count_nonzero(sizes)
 
 
+def test_anchors_meet_blocks_of_many_cells(spark, monkeypatch):
+    """Anchors are not copied for each cell, and the copies that blocks need are never broadcast."""
+    monkeypatch.setattr(hard, "CELL_ROWS", 5)
+    rows = hard.usable(_table(spark, _vectors(4, 600, 8, 5)), 256)
+    blocks, index, width = hard.build_index(rows, 100)
+    assert blocks.count() * 2 < np.count_nonzero(index.sizes)
+    window = {"low": F.array(F.lit(-math.inf)), "high": F.array(F.lit(math.inf))}
+    asked = rows.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "anchor_id").withColumns(window)
+    found = hard._visit(asked, blocks, index, width, 3, True, math.inf)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 6 * 3
+
+
+def test_results_held_by_a_task_are_cut_to_the_best(spark, monkeypatch):
+    rows = _vectors(9, 400, 6, 4)
+    table = _table(spark, rows)
+    monkeypatch.setattr(hard, "HELD_RESULTS", 20)
+    monkeypatch.setattr(hard, "COMPARE_ROWS", 16)
+    got = hard.hard_negatives(table, F.col("vec_id") % 25 == 0, positives=3, negatives=4).collect()
+    assert set(map(tuple, got)) == _brute(rows, lambda i: i % 25 == 0, 3, 4)
+
+
 def test_no_rows(spark):
     assert hard.hard_negatives(_table(spark, []), F.col("vec_id") % 2 == 0).count() == 0
     assert hard.hard_negatives(_table(spark, [(1, None, [1.0])]), F.col("vec_id") % 2 == 1).count() == 0
