@@ -11,6 +11,8 @@ slots meet for each client, however busy it is.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from linetally.sinks.workspace import saved
 
 SECONDS_OF_DAY = 86_400
 
+#: Links between pages that a task follows, and rounds of ranking between two looks at how much the ranks change.
+LINKS_TOGETHER = 500_000
+ROUNDS_TOGETHER = 4
+
 
 def peak_sessions(sessions: DataFrame) -> DataFrame:
     """For each UTC day the greatest number of sessions open in one second, and the first such second.
@@ -140,34 +146,43 @@ def page_importance(requests: DataFrame, follow: float = 0.85, precision: float
     """The share of time that a visitor spends on each page who follows all visitors' moves, and starts anew now and then.
 
     With chance ``follow`` the visitor moves on as others did from the page; otherwise, and
-    where nobody moved on, any page comes next. Ranks are repeated until the sum of
-    all changes shows that each is within ``precision`` of the solution.
+    where nobody moved on, any page comes next. A round sends the ranks along all moves. Once
+    no rank changes by more than ``precision`` times the least possible rank, what further
+    rounds would add is at most ``precision`` of each rank.
+
+    Pages are numbered, and the links stay where their source is, so that a round
+    shuffles little more than a number and a rank for each link.
     """
     slots = saved(page_slots(requests, gap_seconds), "page-slots")
-    moves = page_moves(slots, gap_seconds)
-    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("source"))
-    links = saved(moves.select("source", "target", share.alias("share")), "page-links")
-    pages = saved(slots.select(F.explode("pages").alias("page")).distinct(), "pages")
+    named = slots.select(F.explode("pages").alias("page")).distinct()
+    pages = saved(named.select(F.monotonically_increasing_id().alias("id"), "page"), "pages")
     count = pages.count()
     if not count:
-        return pages.withColumn("rank", F.lit(0.0))
-    ranks, even = pages.select("page", F.lit(0.0).alias("part"), F.lit(0.0).alias("old")), 1 / count
-    while True:
-        rank = F.col("part") + F.lit(even)
-        sent = links.join(ranks.select(F.col("page").alias("source"), rank.alias("rank")), "source").select(
-            F.col("target").alias("page"), (F.lit(follow) * F.col("share") * F.col("rank")).alias("part"), F.lit(0.0).alias("old"), F.lit(0.0).alias("older")
-        )
-        both = sent.unionByName(ranks.select("page", F.lit(0.0).alias("part"), rank.alias("old"), F.col("old").alias("older")))
-        step = both.groupBy("page").agg(*[F.sum(c).alias(c) for c in ("part", "old", "older")])
-        # Both sums are taken while the ranks are written, so a round is a single job.
-        sums = Observation()
-        step = step.observe(sums, F.sum("part").alias("carried"), F.sum(F.abs(F.col("old") - F.col("older"))).alias("change"))
-        ranks = saved(step.select("page", "part", "old"), "page-ranks")
-        # What no link carries on is spread evenly, so that the ranks add up to 1.
-        even = (1 - sums.get["carried"]) / count
-        # The change is that of the round before; this round has shrunk what was left by ``follow``.
-        if sums.get["change"] * follow**2 / (1 - follow) <= precision * (1 - follow) / count:
-            return ranks.select("page", (F.col("part") + F.lit(even)).alias("rank"))
+        return pages.select("page", F.lit(0.0).alias("rank"))
+    source, target = (pages.select(F.col("id").alias(f"{end}_id"), F.col("page").alias(end)) for end in ("source", "target"))
+    moves = page_moves(slots, gap_seconds).join(source, "source").join(target, "target")
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("source_id"))
+    links = saved(moves.select(F.col("source_id").alias("source"), F.col("target_id").alias("target"), share.alias("share")), "page-links")
+    placed = links.repartition(-(-links.count() // LINKS_TOGETHER) or 1, "source").persist()
+    try:
+        # A rank is what the links bring (``part``, none for pages without links to them) and an ``even`` share of the rest.
+        ranks, even = pages.select("id", F.lit(0.0).alias("part")), 1 / count
+        for number in itertools.count(1):
+            rank = F.coalesce("part", F.lit(0.0)) + F.lit(even)
+            sent = placed.join(ranks.withColumnRenamed("id", "source"), "source", "left").select(F.col("target").alias("id"), (F.lit(follow) * F.col("share") * rank).alias("part"))
+            sums = Observation()
+            step = sent.groupBy("id").agg(F.sum("part").alias("part")).observe(sums, F.coalesce(F.sum("part"), F.lit(0.0)).alias("carried"))
+            before, ranks = (ranks, even), saved(step, "page-ranks")
+            # What no link carries on is spread evenly, so that the ranks add up to 1.
+            even = (1 - sums.get["carried"]) / count
+            if number % ROUNDS_TOGETHER == 0:
+                # After the first round the same pages have a part in each.
+                both = ranks.join(before[0].withColumnRenamed("part", "old"), "id")
+                change = both.agg(F.max(F.abs(F.col("part") - F.col("old") + F.lit(even - before[1])))).first()[0] or 0.0
+                if max(change, abs(even - before[1])) <= precision * (1 - follow) / count:
+                    return pages.join(ranks, "id", "left").select("page", (F.coalesce("part", F.lit(0.0)) + F.lit(even)).alias("rank"))
+    finally:
+        placed.unpersist()
 
 
 def endpoints(pages: DataFrame, limit: int = 20) -> DataFrame:

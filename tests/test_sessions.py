@@ -86,6 +86,23 @@ def test_page_importance(spark):
     assert np.allclose([got[p] for p in pages], ranks, rtol=1e-3, atol=0)
 
 
+def test_page_ranks_travel_as_numbers(spark, monkeypatch):
+    """What each round of the ranking saves and sends holds no page names, also when links are dealt to many tasks."""
+    table, _ = _requests(spark, 6, pages=12)
+    whole, rounds, save = {r["page"]: r["rank"] for r in sessions.page_importance(table).collect()}, [], sessions.saved
+
+    def noted(df, name):
+        if name == "page-ranks":
+            rounds.append({kind for _, kind in df.dtypes})
+        return save(df, name)
+
+    monkeypatch.setattr(sessions, "saved", noted)
+    monkeypatch.setattr(sessions, "LINKS_TOGETHER", 20)
+    got = {r["page"]: r["rank"] for r in sessions.page_importance(table).collect()}
+    assert rounds and all(kinds == {"bigint", "double"} for kinds in rounds)
+    assert got == pytest.approx(whole, rel=1e-9)
+
+
 def _endpoints(pages, limit, done=""):
     """Endpoint of each page, given its remaining segments."""
     found = {page: done for page, rest in pages.items() if not rest}
