@@ -86,6 +86,12 @@ def test_page_importance(spark):
     assert np.allclose([got[p] for p in pages], ranks, rtol=1e-3, atol=0)
 
 
+def test_pages_without_moves_rank_alike(spark):
+    rows = [("f", i, f"client{i}", START, f"GET /{i % 2} HTTP/1.1", 200, 1) for i in range(4)]
+    got = {r["page"]: r["rank"] for r in sessions.page_importance(spark.createDataFrame(rows, REQUESTS)).collect()}
+    assert got == {"/0": 0.5, "/1": 0.5}
+
+
 def test_page_ranks_travel_as_numbers(spark, monkeypatch):
     """What each round of the ranking saves and sends holds no page names, also when links are dealt to many tasks."""
     table, _ = _requests(spark, 6, pages=12)
