@@ -6,6 +6,11 @@ one container for each next word. A full trie spills whole subtrees as sorted ru
 which Spark merges by phrase. (Runs are dealt by the whole phrase, because a few
 first words begin a large share of all phrases.)
 
+Every trie reports most frequent phrases, so there is one trie for each core and not
+for each part of the input: more input then adds no further reports of a phrase. Each
+place in a text enters only the longest phrase that begins there. The shorter ones
+get their counts from it once the runs are merged.
+
 Almost all long phrases are rare, so two scans count hashes first: of words and word
 pairs, then of triples of frequent pairs. The last scan leaves out phrases with a word,
 pair or triple below the least frequency: none of them can reach it. The frequent
@@ -232,22 +237,24 @@ class Counts:
         number = np.zeros(len(found.words), dtype=np.int32)
         number[found.known] = [self.ids.setdefault(w, len(self.ids) + 1) for w in found.words.filter(pa.array(found.known)).to_pylist()]
         ids = np.concatenate((number[found.places], np.zeros(MAX_WORDS, dtype=np.int32)))
-        seen, counts = np.unique(ids[ids > 0], return_counts=True)
+        pair, triple = np.zeros((2, len(ids)), dtype=bool)
+        pair[np.flatnonzero(found.pair)] = True
+        triple[found.triple_at[in_bitmap(self.cells, found.triple)]] = True
+        seen, counts = np.unique(ids[(ids > 0) & ~pair], return_counts=True)
         alone = np.zeros((len(seen), MAX_WORDS), dtype=np.int32)
         alone[:, 0] = seen
         self.trie.add(alone, counts.tolist())
-        at = np.flatnonzero(found.pair)
-        triple = np.zeros(len(ids), dtype=bool)
-        triple[found.triple_at[in_bitmap(self.cells, found.triple)]] = True
-        for length in range(2, MAX_WORDS + 1):
-            phrases = np.zeros((len(at), MAX_WORDS), dtype=np.int32)
-            for k in range(length):
-                phrases[:, k] = ids[at + k]
-            self.trie.add(phrases)
-            at = at[triple[at + length - 2]]
+        at = np.flatnonzero(pair)
+        phrases = np.zeros((len(at), MAX_WORDS), dtype=np.int32)
+        phrases[:, 0] = ids[at]
+        longer = np.arange(len(at))
+        for k in range(1, MAX_WORDS):
+            phrases[longer, k] = ids[at[longer] + k]
+            longer = longer[triple[at[longer] + k - 1]]
+        self.trie.add(phrases)
 
     def runs(self, entries: int) -> Iterator[pa.RecordBatch]:
-        """Spill subtrees until ``entries`` are left; each run is sorted by phrase."""
+        """Spill subtrees until ``entries`` are left; each run is sorted by phrase. An empty trie forgets its vocabulary."""
         rows, counts, held = [], [], 0
         names = pa.array([b"", *self.ids], pa.large_binary())
         for ids, n in self.trie.take(entries):
@@ -259,6 +266,8 @@ class Counts:
                 rows, counts, held = [], [], 0
         if held:
             yield self._run(names, rows, counts)
+        if not self.trie.size:
+            self.ids = {}
 
     def _run(self, names: pa.Array, rows: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         ids = np.concatenate(rows)
@@ -269,13 +278,14 @@ class Counts:
         return run.sort_by("phrase")
 
 
-def phrase_counts(texts: DataFrame, least: int, entries: int = 1 << 18) -> DataFrame:
-    """Every phrase of up to five words with at least ``least`` occurrences: ``lang``, ``phrase``, ``n``.
+def phrase_runs(texts: DataFrame, least: int, entries: int) -> DataFrame:
+    """The sorted runs of all tries, at most one trie for each core: ``lang``, ``phrase``, ``n``.
 
-    One more row for each language, with a NULL phrase, has the number of all its
-    words. ``entries`` bounds the phrases that a task holds in memory.
+    Each place counts once, for the longest phrase there that may be frequent. A NULL
+    phrase has the number of all words.
     """
-    cells = texts.sparkSession.sparkContext.broadcast(frequent_bitmap(texts, least))
+    spark = texts.sparkSession.sparkContext
+    cells = spark.broadcast(frequent_bitmap(texts, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs: dict[str, Counts] = {}
@@ -283,15 +293,31 @@ def phrase_counts(texts: DataFrame, least: int, entries: int = 1 << 18) -> DataF
             for lang, part in by_lang(batch):
                 held = langs.setdefault(lang, Counts(lang, cells.value))
                 held.add(part)
-                if sum(x.trie.size for x in langs.values()) > entries:
+                words = sum(len(x.ids) for x in langs.values())
+                if max(words, sum(x.trie.size for x in langs.values())) > entries:
                     for x in langs.values():
-                        yield from x.runs(x.trie.size // 4)
+                        yield from x.runs(0 if words > entries else x.trie.size // 4)
         for lang, held in langs.items():
             yield from held.runs(0)
             yield pa.record_batch([[lang], pa.array([None], pa.string()), [held.total]], schema=RUN)
 
-    runs = texts.mapInArrow(count, "lang string, phrase string, n long").repartition("lang", "phrase")
-    merged = runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # The bitmap's scans have run, so a cluster that grows with its work has its cores by now.
+    return texts.coalesce(spark.defaultParallelism).mapInArrow(count, "lang string, phrase string, n long")
+
+
+def phrase_counts(texts: DataFrame, least: int, entries: int = 1 << 20) -> DataFrame:
+    """Every phrase of up to five words with at least ``least`` occurrences: ``lang``, ``phrase``, ``n``.
+
+    One more row for each language, with a NULL phrase, has the number of all its
+    words. ``entries`` bounds the phrases, and the words in them, that a task holds in
+    memory; a million take about 100 MB.
+    """
+    runs = phrase_runs(texts, least, entries).repartition("lang", "phrase")
+    longest = runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.split("phrase", " ")
+    begun = F.transform(F.sequence(F.lit(1), F.size(words)), lambda k: F.array_join(F.slice(words, F.lit(1), k), " "))
+    phrases = longest.select("lang", F.explode_outer(F.when(F.col("phrase").isNotNull(), begun)).alias("phrase"), "n")
+    merged = phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return merged.where(F.col("phrase").isNull() | (F.col("n") >= least))
 
 

@@ -70,6 +70,29 @@ def test_spilled_runs_give_the_same_counts(spark):
     assert whole == spilled and len(whole) > 50
 
 
+def test_subtrees_spilled_in_part_give_the_same_counts(spark):
+    table = _table(spark, _texts(3, 400)).select("lang", "text").where("lang is not null").coalesce(1)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.set(rows, "40")
+    try:
+        whole, spilled = (sorted(map(tuple, mining.phrase_counts(table, 4, entries).collect()), key=str) for entries in (1 << 19, 400))
+        runs = [mining.phrase_runs(table, 4, entries).count() for entries in (1 << 19, 400)]
+    finally:
+        spark.conf.set(rows, before)
+    assert whole == spilled and len(whole) > 50
+    assert runs[0] < runs[1]
+
+
+def test_more_parts_of_input_add_no_reports_of_a_phrase(spark):
+    cores = spark.sparkContext.defaultParallelism
+    texts = [("en", "one two three four five six. one two")] * (40 * cores)
+    runs = mining.phrase_runs(_table(spark, texts).select("lang", "text").repartition(8 * cores), 5, 1 << 19)
+    reports = Counter(r.phrase for r in runs.collect())
+    assert set(reports) == {None, "one two three four five", "two three four five six", "three four five six", "four five six", "five six", "six", "one two", "two"}
+    assert max(reports.values()) <= cores
+
+
 def test_trie_bursts_and_keeps_counts():
     pick = np.random.default_rng(5)
     trie, expected = mining.HatTrie(burst=8), Counter()
