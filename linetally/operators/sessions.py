error_lead_ups: deal out requests by client and hour once

Symptom: The job shuffled about seven times as much as it read, and parsed every log line twice.
Evidence: Errors and hourly summaries each parsed and shuffled the log. The errors' side carried each request twice, and every hour of every client went into the last join.
Fix: Both steps now read one shuffle by client and hour, which holds each request once. Only hours with an error go into the join. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 940 -> 626 s, shuffle 4.59 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 4072 -> 2558 s, shuffle 28.17 -> 16.45 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 895 -> 584 s, shuffle 4.59 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -72,20 +72,24 @@ def error_lead_ups(requests: DataFrame, slot_seconds: int = 3600) -> DataFrame:
 
     An error first looks back within its own hour of its client. One summary row for
     each earlier hour answers for all the rest, so a busy client's log is never put in
-    order as a whole.
+    order as a whole. Both steps read the same rows, dealt out once by client and hour.
     """
-    at = F.unix_seconds("requested")
-    worked = F.when(F.col("status") < 400, F.struct("requested", "path", "offset", "request"))
+    seen = F.struct("requested", "path", "offset", "request")
+    # Requests without a time count as earlier than all others.
+    slot = F.coalesce(F.floor(F.unix_seconds("requested") / slot_seconds), F.lit(-(2**63)))
     rows = requests.where((F.col("status") < 400) | F.col("status").between(500, 599)).select(
-        "path", "offset", "ip", "requested", "request", "status", at.alias("at"), F.floor(at / slot_seconds).alias("slot"), worked.alias("worked")
-    )
-    sooner = Window.partitionBy("ip", "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    errors = rows.withColumn("near", F.max("worked").over(sooner)).where("status >= 500")
-    slots = rows.groupBy("ip", "slot").agg(F.max("worked").alias("worked"))
+        "ip", slot.alias("slot"), F.when(F.col("status") < 400, seen).alias("worked"),
+        F.when((F.col("status") >= 500) & F.col("requested").isNotNull(), seen).alias("error"),
+    ).repartition("ip", "slot")
+    at = F.unix_seconds(F.coalesce("worked", "error")["requested"])
+    sooner = Window.partitionBy("ip", "slot").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    errors = rows.withColumn("near", F.max("worked").over(sooner)).where("error is not null")
+    slots = rows.groupBy("ip", "slot").agg(F.max("worked").alias("worked"), F.max(F.col("error").isNotNull()).alias("failed"))
     before = Window.partitionBy("ip").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = slots.withColumn("far", F.max("worked").over(before)).where("failed").select("ip", "slot", "far")
     last = F.coalesce("near", "far")
-    return errors.join(slots.select("ip", "slot", F.max("worked").over(before).alias("far")), ["ip", "slot"]).select(
-        "path", "offset", "ip", "requested", "request", last["requested"].alias("last_requested"), last["request"].alias("last_request")
+    return errors.join(earlier, ["ip", "slot"]).select(
+        "error.path", "error.offset", "ip", "error.requested", "error.request", last["requested"].alias("last_requested"), last["request"].alias("last_request")
     )
 
 

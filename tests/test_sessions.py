@@ -156,6 +156,24 @@ def test_lead_up_is_strictly_earlier_and_the_last_of_its_second(spark):
     assert got == {3: "rg2", 6: "rf4", 7: None}
 
 
+def test_lead_ups_of_odd_rows(spark):
+    """Errors without client or time are left out, repeated ones stay, and a request that worked counts even without text or time."""
+    hour = timedelta(hours=1)
+    rows = [
+        ("f", 1, "c", START, None, 200, 1), ("f", 2, "c", START + hour, "e", 500, 1), ("f", 2, "c", START + hour, "e", 500, 1), ("f", 3, None, START, "r", 200, 1),
+        ("f", 4, None, START + hour, "e", 500, 1), ("f", 5, "c", None, "e", 500, 1), ("f", 6, "d", None, "r", 200, 1), (None, None, "d", START, None, 599, 1), ("f", 7, "d", START, "e", None, 1),
+    ]
+    got = [tuple(r)[:3] + tuple(r)[4:] for r in sessions.error_lead_ups(spark.createDataFrame(rows, REQUESTS)).collect()]
+    assert Counter(got) == {("f", 2, "c", "e", START.replace(tzinfo=None), None): 2, (None, None, "d", None, None, "r"): 1}
+
+
+def test_lead_ups_parse_and_deal_out_the_log_once(spark, small):
+    found = site_jobs.error_lead_ups(spark, small)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Generate explode(array(split(line") == 1
+
+
 def test_busy_blocks_leave_out_busy_members(spark):
     keys = ["10.0.3.7"] * 50 + [f"10.0.3.{k}" for k in range(100, 130)] + ["::FFFF:10.9.0.1"] * 9 + ["10.8.0.1"] * 9 + ["10.1.1.01", "256.1.1.1", "x"] * 5 + ["99.0.0.1"] * 2
     got = {tuple(r) for r in addresses.busy_address_blocks(lines_df(spark, [f"{k} -" for k in keys]), percent=10).collect()}
