@@ -23,6 +23,9 @@ from linetally.sinks.workspace import saved
 
 SECONDS_OF_DAY = 86_400
 
+#: Slots of a client that are put in order together: a day of half hours.
+SLOTS_TOGETHER = 48
+
 #: Links between pages that a task follows, and rounds of ranking between two looks at how much the ranks change.
 LINKS_TOGETHER = 500_000
 ROUNDS_TOGETHER = 4
@@ -101,30 +104,46 @@ def addresses(requests: DataFrame) -> DataFrame:
 
 
 def page_slots(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """The pages that a client requested in each slot, in order: ``ip``, ``slot``, ``pages``, ``first``, ``last`` and ``session``.
+    """The pages that a client requested in each slot, in order: ``ip``, ``span``, ``slot``, ``pages``, ``first`` and ``last``.
 
-    ``session`` numbers the sessions of a client.
+    The slots of a client in the same ``span`` of ``SLOTS_TOGETHER`` slots lie in one partition.
     """
-    at = F.unix_seconds("requested").alias("at")
-    rows = addresses(requests).select("ip", F.floor(F.unix_seconds("requested") / gap_seconds).alias("slot"), F.struct(at, "path", "offset", "page").alias("visit"))
-    slots = rows.groupBy("ip", "slot").agg(F.array_sort(F.collect_list("visit")).alias("visits")).select(
-        "ip", "slot", F.transform("visits", lambda v: v["page"]).alias("pages"),
+    at = F.unix_seconds("requested")
+    span = F.floor(at / (gap_seconds * SLOTS_TOGETHER))
+    rows = addresses(requests).select("ip", span.alias("span"), at.alias("at"), "path", "offset", "page").repartition("ip", "span")
+    slot = F.floor(F.col("at") / gap_seconds).alias("slot")
+    return rows.groupBy("ip", "span", slot).agg(F.array_sort(F.collect_list(F.struct("at", "path", "offset", "page"))).alias("visits")).select(
+        "ip", "span", "slot", F.transform("visits", lambda v: v["page"]).alias("pages"),
         F.get("visits", F.lit(0))["at"].alias("first"), F.element_at("visits", -1)["at"].alias("last"),
     )
-    in_order = Window.partitionBy("ip").orderBy("slot")
+
+
+def joined_pages(parts: DataFrame, gap_seconds: int, *keys: str) -> DataFrame:
+    """``parts`` of sessions (``pages``, ``first``, ``last``) with equal ``keys``, put together where no longer pause lies between them."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
     pause = F.col("first") - F.lag("last").over(in_order)
-    return slots.withColumn("starts", F.when(pause <= gap_seconds, 0).otherwise(1)).withColumn("session", F.sum("starts").over(in_order)).drop("starts")
+    numbered = parts.withColumn("starts", F.when(pause <= gap_seconds, 0).otherwise(1)).withColumn("session", F.sum("starts").over(in_order))
+    ordered = F.array_sort(F.collect_list(F.struct("first", "pages")))
+    return numbered.groupBy(*keys, "session").agg(
+        F.flatten(F.transform(ordered, lambda p: p["pages"])).alias("pages"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
 
 
 def click_paths(requests: DataFrame, percent: int = 1, least: int = 5, gap_seconds: int = 1800) -> DataFrame:
     """Sequences of two or more pages that at least ``percent`` of all sessions, and ``least`` of them, request in this order.
 
     Other pages may come in between. Only sessions with two or more requests count.
+
+    Sessions are put together span by span. Only those that reach the first or last slot
+    of a span can go on in the next one, so only they are shuffled again, by client.
     """
-    slots = page_slots(requests, gap_seconds)
-    ordered = F.array_sort(F.collect_list(F.struct("slot", "pages")))
-    pages = slots.groupBy("ip", "session").agg(F.flatten(F.transform(ordered, lambda s: s["pages"])).alias("pages"))
-    sessions = saved(pages.where(F.size("pages") > 1).select(F.transform("pages", lambda p: F.array(p)).alias("sequence")), "page-sequences")
+    parts = joined_pages(page_slots(requests, gap_seconds), gap_seconds, "ip", "span")
+    first, last = (F.pmod(F.floor(F.col(end) / gap_seconds), F.lit(SLOTS_TOGETHER)) for end in ("first", "last"))
+    cut = F.coalesce((first == 0) | (last == SLOTS_TOGETHER - 1), F.lit(False))
+    parts = saved(parts.withColumn("cut", cut).where("cut or size(pages) > 1"), "session-parts")
+    rejoined = saved(joined_pages(parts.where("cut"), gap_seconds, "ip").where(F.size("pages") > 1).select("pages"), "rejoined-sessions")
+    pages = parts.where("not cut").select("pages").unionByName(rejoined)
+    sessions = pages.select(F.transform("pages", lambda p: F.array(p)).alias("sequence"))
     count = sessions.count()
     if not count:
         return sessions.sparkSession.createDataFrame([], "pages string, sessions long")
@@ -137,8 +156,8 @@ def click_paths(requests: DataFrame, percent: int = 1, least: int = 5, gap_secon
 
 def page_moves(slots: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """How often visitors went from one page to another within a session: ``source``, ``target``, ``moves``."""
-    before = F.lag(F.struct(F.col("session"), F.element_at("pages", -1).alias("page"))).over(Window.partitionBy("ip").orderBy("slot"))
-    carried = F.when(before["session"] == F.col("session"), F.array(before["page"])).otherwise(F.array().cast("array<string>"))
+    before = F.lag(F.struct("last", F.element_at("pages", -1).alias("page"))).over(Window.partitionBy("ip").orderBy("slot"))
+    carried = F.when(F.col("first") - before["last"] <= gap_seconds, F.array(before["page"])).otherwise(F.array().cast("array<string>"))
     walks = slots.select(F.concat(carried, "pages").alias("walk"))
     steps = F.zip_with(
         F.slice("walk", F.lit(1), F.size("walk") - 1), F.slice("walk", F.lit(2), F.size("walk")), lambda a, b: F.struct(a.alias("source"), b.alias("target"))

@@ -70,6 +70,42 @@ def test_click_paths(spark, percent, least):
     assert got == expected
 
 
+def test_sessions_go_on_over_midnight(spark):
+    """Made-up visits: over one midnight, through two whole days, and with a pause of a second too much at midnight."""
+    def visits(client, *seconds):
+        midnight = START + timedelta(hours=1)
+        return [("f", k, client, midnight + timedelta(seconds=s), f"GET /{k} HTTP/1.1", 200, 1) for k, s in enumerate(seconds)]
+
+    over = visits("a", -900, 900) + visits("b", -900, 901) + visits("c", -900, 900)
+    got = {r["pages"]: r["sessions"] for r in sessions.click_paths(spark.createDataFrame(over, REQUESTS), least=1).collect()}
+    assert got == {"/0 /1": 2}
+    slots = sessions.page_slots(spark.createDataFrame(visits("d", *range(-900, 2 * 86_400 + 901, 1800)), REQUESTS))
+    whole = sessions.joined_pages(sessions.joined_pages(slots, 1800, "ip", "span"), 1800, "ip").collect()
+    assert [r["pages"] for r in whole] == [[f"/{k}" for k in range(98)]]
+
+
+def test_click_paths_of_odd_rows(spark):
+    """Requests without a client belong to one unnamed client, those without a time are one session, and repeated rows count each."""
+    rows = [("f", 1, None, START, "GET /a HTTP/1.1", 200, 1), ("f", 2, None, START, "GET /b HTTP/1.1", 200, 1), ("f", 3, "c", None, "GET /c HTTP/1.1", 200, 1)]
+    rows += [(None, None, "c", None, "GET /d HTTP/1.1", 200, 1), ("f", 5, "c", START, None, 200, 1)] + [("f", 6, "c", START, "GET /e HTTP/1.1", 200, 1)] * 2
+    got = {r["pages"]: r["sessions"] for r in sessions.click_paths(spark.createDataFrame(rows, REQUESTS), least=1).collect()}
+    assert got == {"/a /b": 1, "/d /c": 1, "/e /e": 1}
+
+
+def test_click_paths_shuffle_whole_sessions_once(spark, monkeypatch):
+    """Requests are dealt out once; only sessions cut by the end of a span are shuffled again."""
+    table, _ = _requests(spark, 5)
+    shuffles, save = [], sessions.saved
+
+    def noted(df, name):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return save(df, name)
+
+    monkeypatch.setattr(sessions, "saved", noted)
+    sessions.click_paths(table)
+    assert shuffles == [1, 1]
+
+
 def test_page_importance(spark):
     table, rows = _requests(spark, 6, pages=12)
     rows.append(("f", 10_000, "new", START, "GET /alone HTTP/1.1", 200, 1))
