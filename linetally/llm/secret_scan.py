@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +30,15 @@ from linetally.sources.tables import read_table
 #: kind: pattern, the group that holds the secret, its least length. The runs in the
 #: last two patterns are maximal, so the length can be part of the pattern.
 FORMS = {
-    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (r"""(?i)(?=[apst])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 KINDS = [*FORMS, "random"]
 
+#: The names that values are assigned to, in small letters.
+NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
+
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_-]{9,}"
@@ -66,6 +71,14 @@ def running_ends(lengths: Column) -> Column:
     return let(lengths, lambda x: let(block_starts(x), lambda starts: ends(x, starts)))
 
 
+def holds(text: Column, kind: str, pattern: str) -> Column:
+    """Whether ``pattern`` matches anywhere in the text. Most texts hold none of ``NAMES`` and are not searched for assigned values."""
+    if kind != "assign":
+        return text.rlike(pattern)
+    small = F.lower(text)
+    return reduce(or_, [small.contains(name) for name in NAMES]) & text.rlike(pattern)
+
+
 def spans(text: Column, kind: str, pattern: str, group: int, accept: Callable[[Column], Column]) -> Column:
     """Where ``pattern`` matches and ``accept`` holds for the group's value: an array of (start, end, kind number).
 
@@ -82,21 +95,21 @@ def spans(text: Column, kind: str, pattern: str, group: int, accept: Callable[[C
         return let(x["values"], lambda ok: F.filter(each, lambda _, i: F.get(ok, i)))
 
     result = let(F.struct(found.alias("found"), values.alias("values"), gaps.alias("gaps")), placed)
-    return F.when(text.rlike(pattern), result).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,kind:int>>"))
+    return F.when(holds(text, kind, pattern), result).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,kind:int>>"))
 
 
 def form_values(text: Column) -> Column:
     """The secrets that the fixed forms find, as strings."""
-    def of(pattern: str, group: int, least: int) -> Column:
+    def of(kind: str, pattern: str, group: int, least: int) -> Column:
         all_values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-        return F.when(text.rlike(pattern), F.filter(all_values, lambda v: F.char_length(v) >= least)).otherwise(F.array().cast("array<string>"))
+        return F.when(holds(text, kind, pattern), F.filter(all_values, lambda v: F.char_length(v) >= least)).otherwise(F.array().cast("array<string>"))
 
-    return F.concat(*[of(*form) for form in FORMS.values()])
+    return F.concat(*[of(kind, *form) for kind, form in FORMS.items()])
 
 
 def neighbours(value: Column) -> Column:
-    """The pairs of neighbouring characters of a string."""
-    return let(F.split(value, ""), lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c)), lambda a, b: F.concat(a, b)))
+    """The pairs of neighbouring characters of an ASCII string."""
+    return F.regexp_extract_all(value, F.lit("(?s)(?=(..))"), F.lit(1))
 
 
 def randomness(docs: DataFrame, text: str = "text") -> dict[str, float]:
@@ -111,8 +124,8 @@ def randomness(docs: DataFrame, text: str = "text") -> dict[str, float]:
         )).alias("s")
     ).select("s.random", F.explode("s.values").alias("value"))
     pairs = samples.select("random", F.explode(neighbours(F.col("value"))).alias("pair"))
-    inside = F.col("pair").rlike(f"^[{ALPHABET.replace('-', '')}-]{{2}}$")
-    counts = {(r["random"], r["pair"]): r["n"] for r in pairs.where(inside).groupBy("random", "pair").agg(F.count("*").alias("n")).collect()}
+    # All samples are ASCII, so there are few different pairs. Those with characters outside the alphabet are not looked up.
+    counts = {(r["random"], r["pair"]): r["n"] for r in pairs.groupBy("random", "pair").agg(F.count("*").alias("n")).collect()}
     size = len(ALPHABET)
     ratio = {}
     for a in ALPHABET:

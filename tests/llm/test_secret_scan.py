@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from linetally.llm import secret_scan as scan
 
@@ -69,6 +70,21 @@ def test_plan_has_no_python(spark, ratio):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_names_in_any_case_and_texts_without_names(spark, ratio):
+    """Only texts that hold a name are searched for assigned values, whatever its case and the letters around it."""
+    texts = [f"{before}{name} = abc{i}defg" for before in ("", "x", "\u0130\u212a\U0001f600") for i, name in enumerate(("PassWord", "PASSWD", "sEcret", "tokeN", "ApiKey", "api_KEY", "api__key", "\u017fecret"))]
+    found = scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ratio)
+    assert "Contains(lower(" in found._jdf.queryExecution().executedPlan().toString()
+    for row in found.collect():
+        assert [(s.start, s.kind, s.end) for s in row.secrets if s.kind < 3] == _spans(row.text)
+
+
+def test_neighbours(spark):
+    texts = [None, "", "a", "ab", "a\nb-/", "=" * 5000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i long, t string").select("t", scan.neighbours(F.col("t"))).collect()
+    assert all(pairs == (None if t is None else [t[i : i + 2] for i in range(len(t) - 1)]) for t, pairs in rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert set(scan.randomness(docs).values()) == {0.0}
